@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sesong.config import MISSING_TOKENS
 
@@ -44,7 +45,7 @@ def _normalize_name(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", s).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normal_form(names: pd.Series) -> pd.Series:
     """NFC form, trimmed of white space at both ends, lower-cased.
 
