@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTHS = tuple(range(1, 13))
-_ZERO = F.lit(0).cast("decimal(28,2)")
+def _zero():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def monthly_profile(base: DataFrame, key: str = "Product_en") -> DataFrame:
@@ -20,7 +21,7 @@ def monthly_profile(base: DataFrame, key: str = "Product_en") -> DataFrame:
     (0.00 for a month without rows), and ``total``, over 'Normal' rows with a
     non-null price and key."""
     rows = base.where((F.col("PeriodType") == "Normal") & F.col("Price").isNotNull() & F.col(key).isNotNull())
-    sums = [F.coalesce(F.sum(F.when(F.col("Month") == m, F.col("Price"))), _ZERO).alias(f"m{m}") for m in MONTHS]
+    sums = [F.coalesce(F.sum(F.when(F.col("Month") == m, F.col("Price"))), _zero()).alias(f"m{m}") for m in MONTHS]
     prof = rows.groupBy(key).agg(*sums)
     total = sum((F.col(f"m{m}") for m in MONTHS[1:]), F.col("m1"))
     return prof.withColumn("total", total.cast("decimal(28,2)"))

@@ -10,7 +10,8 @@ from sesong.operators import profiles as P
 from sesong.operators.warehouse import date_dimension
 from sesong.plans.inputs import Inputs
 
-_ZERO = F.lit(0).cast("decimal(28,2)")
+def _zero():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def monthly_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = {}
     for p in ("normal", "pandemic"):
         n, total, seasonal = F.col(f"_{p}_n"), F.col(f"_{p}_total"), F.col(f"_{p}_seasonal")
-        cols[f"{p}_revenue"] = F.when(n == 0, _ZERO).otherwise(total).cast("decimal(28,2)")
+        cols[f"{p}_revenue"] = F.when(n == 0, _zero()).otherwise(total).cast("decimal(28,2)")
         cols[f"{p}_share"] = F.when(n == 0, F.lit(None).cast("double")).otherwise(safe_share(seasonal, total))
     out = agg.withColumns(cols)
     return out.select("Product_en", "Product_cz", "normal_revenue", "normal_share", "pandemic_revenue",
@@ -78,7 +79,7 @@ def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds.groupBy("Product_en", F.year("Date").alias("year")).agg(
         F.count(F.lit(1)).alias("refund_lines"),
         F.sum(F.when(pcs < 0, pcs)).alias("refund_pieces"),
-        F.coalesce(F.sum(F.when(price < 0, price)), _ZERO).alias("refund_amount"))
+        F.coalesce(F.sum(F.when(price < 0, price)), _zero()).alias("refund_amount"))
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = date_dimension(spark, inputs.calendar)
     return calendar.join(per_day, "Date", "left").select(
         "Date", "Year", "Month", "IsSeason", "PeriodType",
-        F.coalesce("_rev", _ZERO).alias("revenue"), F.coalesce("_n", F.lit(0).cast("bigint")).alias("lines"))
+        F.coalesce("_rev", _zero()).alias("revenue"), F.coalesce("_n", F.lit(0).cast("bigint")).alias("lines"))
 
 
 def daily_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
