@@ -16,10 +16,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_missing(c, tokens=MISSING_TOKENS) -> Column:
+    """True for an empty cell or a missing-value token (exact match, no trimming); null stays null."""
+    return F.array_contains(F.array(*[F.lit(t) for t in ("", *tokens)]), _col(c))
+
+
 def null_tokens(c, tokens=MISSING_TOKENS) -> Column:
     """Null for an empty cell or a missing-value token (exact match, no trimming)."""
     c = _col(c)
-    return F.when(c.isin("", *tokens), F.lit(None).cast("string")).otherwise(c)
+    return F.when(is_missing(c, tokens), F.lit(None).cast("string")).otherwise(c)
 
 
 def empty_as_null(c) -> Column:

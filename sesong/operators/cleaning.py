@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sesong.config import (
     EXPORT_HEADER,
-    MISSING_TOKENS,
     RAW_COLUMNS,
     RAW_TO_WAREHOUSE,
     RULE_BAD_AMOUNT,
@@ -21,7 +20,7 @@ from sesong.config import (
 )
 from sesong.functions.dates import assemble_date, whole_number
 from sesong.functions.numbers import parse_amount, parse_quantity
-from sesong.functions.text import null_tokens
+from sesong.functions.text import is_missing, null_tokens
 from sesong.session import bounded_broadcast
 
 DATE_PARTS = ("ar", "maned", "dag")
@@ -56,9 +55,8 @@ def null_missing(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
 
 def complete_date(prefix: str = "") -> F.Column:
     """True when year, month and day are all present (not null, empty or a token)."""
-    return (null_tokens(F.col(prefix + "ar")).isNotNull()
-            & null_tokens(F.col(prefix + "maned")).isNotNull()
-            & null_tokens(F.col(prefix + "dag")).isNotNull())
+    present = [F.col(prefix + c).isNotNull() & ~is_missing(F.col(prefix + c)) for c in DATE_PARTS]
+    return present[0] & present[1] & present[2]
 
 
 def drop_incomplete_dates(lines: DataFrame) -> DataFrame:
@@ -94,26 +92,25 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
     and ``reason``: null for a loadable line, else one of incomplete_date,
     impossible_date, bad_quantity, bad_amount, checked in that order.
 
-    Each raw cell is referenced once or twice, because the optimizer inlines
-    these expressions into the filters that follow."""
+    The fields come out of a one-row generator per line.  Filters on them
+    (the loading rule, the period of the sale date) then test columns instead
+    of re-expanding the parsing expressions into the scan filter, which keeps
+    every generated method small enough for the JIT compiler."""
     belop = null_tokens(F.col("belop_m_mva"))
-    df = lines.withColumns({
-        "y": whole_number("ar"),
-        "m": whole_number("maned"),
-        "d": whole_number("dag"),
-        "pieces": parse_quantity(null_tokens(F.col("antall"))),
-        "amount": parse_amount(belop),
-        "name": null_tokens(F.col("varegruppe")),
-    })
-    df = df.withColumn("sale_date", assemble_date("y", "m", "d"))
+    y, m, d = whole_number("ar"), whole_number("maned"), whole_number("dag")
+    sale_date = assemble_date(y, m, d)
+    pieces = parse_quantity(null_tokens(F.col("antall")))
+    amount = parse_amount(belop)
     reason = (
         F.when(~complete_date(), F.lit(RULE_INCOMPLETE_DATE))
-        .when(F.col("sale_date").isNull(), F.lit(RULE_IMPOSSIBLE_DATE))
-        .when(F.col("pieces").isNull(), F.lit(RULE_BAD_QUANTITY))
-        .when(F.col("belop_m_mva").isNotNull() & ~F.col("belop_m_mva").isin("", *MISSING_TOKENS)
-              & F.col("amount").isNull(), F.lit(RULE_BAD_AMOUNT))
+        .when(sale_date.isNull(), F.lit(RULE_IMPOSSIBLE_DATE))
+        .when(pieces.isNull(), F.lit(RULE_BAD_QUANTITY))
+        .when(belop.isNotNull() & amount.isNull(), F.lit(RULE_BAD_AMOUNT))
     )
-    return df.withColumn("reason", reason)
+    fields = F.struct(y.alias("y"), m.alias("m"), d.alias("d"), pieces.alias("pieces"), amount.alias("amount"),
+                      null_tokens(F.col("varegruppe")).alias("name"), sale_date.alias("sale_date"),
+                      reason.alias("reason"))
+    return lines.select(*lines.columns, F.inline(F.array(fields)))
 
 
 def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

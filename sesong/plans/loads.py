@@ -124,7 +124,10 @@ def fact_revision_upsert(spark: SparkSession, data_dir: str, waves: int = 3,
     target = target or run_folder(spark, "fact_revision_upsert")
     inputs = Inputs(spark, data_dir)
     seconds = F.unix_timestamp(F.col("exported_at").cast("timestamp"))
-    cuts = inputs.files.select(F.percentile_approx(seconds, [w / waves for w in range(1, waves)], 10000)).first()[0]
+    cuts = []
+    if waves > 1:
+        # Wave boundaries: export-time quantiles, a few numbers to the driver.
+        cuts = inputs.files.select(F.percentile_approx(seconds, [w / waves for w in range(1, waves)], 10000)).first()[0]
     wave = sum((F.when(seconds > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
     for w in range(waves):
         merge_revisions(spark, inputs, inputs.files.where(wave == w), target)

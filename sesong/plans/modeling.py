@@ -42,16 +42,34 @@ def seasonality_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> Da
 
 
 def forecast_monthly(monthly: DataFrame, target_year: int, months=(5, 6, 7, 8),
-                     history_years: int = 3) -> DataFrame:
-    """Seasonal forecast: each month of ``target_year`` is the mean revenue of
-    the same month over the ``history_years`` years before it that have sales
-    for that product (a seasonal moving average)."""
+                     history_years: int = 3, prior_lines: float = 50.0) -> DataFrame:
+    """Level-times-season forecast of each month of ``target_year``.
+
+    The level is the product's average month over the ``history_years``
+    before the target year.  Its seasonal index for a month (that month's
+    average over the level) is shrunk toward the index of all products pooled,
+    weighted by the product's lines in that month against ``prior_lines``, so
+    thinly sold products borrow the common season shape.  Input columns:
+    Product_en, year, month, revenue, lines."""
     hist = monthly.where(F.col("year").between(target_year - history_years, target_year - 1)
-                         & F.col("month").isin(*months) & F.col("revenue").isNotNull())
-    return hist.groupBy("Product_en", "month").agg(
-        F.avg(F.col("revenue").cast("double")).alias("forecast_revenue"),
-        F.count(F.lit(1)).alias("years_used"),
-    ).select("Product_en", F.lit(target_year).alias("year"), "month", "forecast_revenue", "years_used")
+                         & F.col("revenue").isNotNull() & F.col("Product_en").isNotNull())
+    n_years = hist.select(F.count_distinct("year")).scalar()
+    rev = F.col("revenue").cast("double")
+    level = hist.groupBy("Product_en").agg((F.sum(rev) / (F.lit(12.0) * n_years)).alias("level"))
+    pooled_total = hist.select((F.sum(rev) / F.lit(12.0)).alias("t")).scalar()
+    pooled = hist.groupBy("month").agg((F.sum(rev) / pooled_total).alias("pooled_index"))
+    per_month = hist.groupBy("Product_en", "month").agg((F.sum(rev) / n_years).alias("avg"),
+                                                       F.sum("lines").alias("n"))
+    season = F.explode(F.array(*[F.lit(int(m)) for m in months])).alias("month")
+    grid = (level.where(F.col("level") > 0).select("Product_en", "level", season)
+            .join(F.broadcast(pooled), "month"))
+    joined = grid.join(per_month, ["Product_en", "month"], "left")
+    own = F.coalesce(F.col("avg") / F.col("level"), F.lit(0.0))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
+    index = (n * own + F.lit(prior_lines) * F.col("pooled_index")) / (n + F.lit(prior_lines))
+    return joined.select("Product_en", F.lit(target_year).alias("year"), F.col("month").cast("int"),
+                         (F.col("level") * index).alias("forecast_revenue"),
+                         F.lit(n_years).cast("bigint").alias("years_used"))
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str, target_year: int = 2026) -> DataFrame:
