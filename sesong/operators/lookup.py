@@ -118,3 +118,20 @@ def normalized_translation(names: DataFrame, dictionary: DataFrame) -> DataFrame
            .join(bounded_broadcast(by_form), "_form", "left"))
     rescued = F.col("_exact").isNull() & F.col("_normal").isNotNull()
     return out.select("varegruppe", "exact_en", "normal_en", rescued.alias("rescued"))
+
+
+def translate_columns(df: DataFrame, dictionary: DataFrame, columns=None) -> DataFrame:
+    """Replace whole cells by their current English name in each of ``columns``
+    (default: every string column), each column matched once on its own
+    original value; unmatched cells stay, null never matches."""
+    lookup = bounded_broadcast(current_translation(dictionary).select(
+        F.col("NO").alias("_no"), F.col("EN").alias("_en")))
+    if columns is None:
+        columns = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    out = df
+    for c in columns:
+        hit = lookup.select(F.col("_no").alias(f"_no_{c}"), F.col("_en").alias(f"_en_{c}"))
+        out = out.join(hit, F.col(c) == F.col(f"_no_{c}"), "left")
+        out = out.withColumn(c, F.when(F.col(f"_no_{c}").isNotNull(), F.col(f"_en_{c}")).otherwise(F.col(c)))
+        out = out.drop(f"_no_{c}", f"_en_{c}")
+    return out

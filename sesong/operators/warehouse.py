@@ -85,3 +85,8 @@ def sales_base_with_calendar(fact: DataFrame, dictionary: DataFrame, calendar: D
     joined = fact.join(bounded_broadcast(english_lookup(dictionary)), "Product_en", "left")
     cal = calendar.select("Date", "Year", "Month", "Day", "IsSeason", "PeriodType")
     return joined.join(bounded_broadcast(cal), "Date", "left").select(*BASE_COLUMNS)
+
+
+def filter_month(calendar: DataFrame, month: int) -> DataFrame:
+    """The calendar days of one month, across all years."""
+    return calendar.where(F.col("Month") == month)

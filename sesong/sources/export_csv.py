@@ -114,3 +114,15 @@ def read_export_folder(spark: SparkSession, folder: str, pattern: str = "Data*.c
     lines, headers = read_export_lines(spark, os.path.join(folder, pattern))
     return ExportTables(lines=lines, files=manifest_from_headers(headers),
                         dictionary=read_dictionary_csv(spark, os.path.join(folder, dictionary)))
+
+
+def union_exports(frames) -> DataFrame:
+    """Union export frames by column name, keeping repeats; a column missing
+    from a frame is null there."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("no export frames to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
