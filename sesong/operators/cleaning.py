@@ -21,7 +21,7 @@ from sesong.config import (
 from sesong.functions.dates import assemble_date, whole_number
 from sesong.functions.numbers import parse_amount, parse_quantity
 from sesong.functions.text import is_missing, null_tokens
-from sesong.session import bounded_broadcast
+from sesong.session import bounded_broadcast, spread_rows
 
 DATE_PARTS = ("ar", "maned", "dag")
 
@@ -45,7 +45,7 @@ def listed_lines(lines: DataFrame, files: DataFrame, require_valid_header: bool
     if require_valid_header:
         files = files.where(valid_header("header_line"))
     names = files.select(F.col("file_name").alias("export_file"))
-    return lines.join(bounded_broadcast(names), "export_file", "left_semi")
+    return lines.join(bounded_broadcast(names, bound=files), "export_file", "left_semi")
 
 
 def null_missing(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
@@ -92,30 +92,40 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
     and ``reason``: null for a loadable line, else one of incomplete_date,
     impossible_date, bad_quantity, bad_amount, checked in that order.
 
-    The fields come out of a one-row generator per line.  Filters on them
-    (the loading rule, the period of the sale date) then test columns instead
+    The text fields are parsed once each, inside a one-row generator; the date
+    and the rule outcome are then derived from those typed columns.  Filters on
+    them (the loading rule, the period of the sale date) test columns instead
     of re-expanding the parsing expressions into the scan filter, which keeps
-    every generated method small enough for the JIT compiler."""
+    every generated method small enough for the JIT compiler and parses each
+    field once per line."""
     belop = null_tokens(F.col("belop_m_mva"))
-    y, m, d = whole_number("ar"), whole_number("maned"), whole_number("dag")
-    sale_date = assemble_date(y, m, d)
-    pieces = parse_quantity(null_tokens(F.col("antall")))
     amount = parse_amount(belop)
+    fields = F.struct(whole_number("ar").alias("y"), whole_number("maned").alias("m"),
+                      whole_number("dag").alias("d"),
+                      parse_quantity(null_tokens(F.col("antall"))).alias("pieces"), amount.alias("amount"),
+                      null_tokens(F.col("varegruppe")).alias("name"),
+                      complete_date().alias("_complete"), (belop.isNotNull() & amount.isNull()).alias("_bad_amount"))
+    parsed = lines.select(*lines.columns, F.inline(F.array(fields)))
+    sale_date = assemble_date(F.col("y"), F.col("m"), F.col("d"))
     reason = (
-        F.when(~complete_date(), F.lit(RULE_INCOMPLETE_DATE))
+        F.when(~F.col("_complete"), F.lit(RULE_INCOMPLETE_DATE))
         .when(sale_date.isNull(), F.lit(RULE_IMPOSSIBLE_DATE))
-        .when(pieces.isNull(), F.lit(RULE_BAD_QUANTITY))
-        .when(belop.isNotNull() & amount.isNull(), F.lit(RULE_BAD_AMOUNT))
+        .when(F.col("pieces").isNull(), F.lit(RULE_BAD_QUANTITY))
+        .when(F.col("_bad_amount"), F.lit(RULE_BAD_AMOUNT))
     )
-    fields = F.struct(y.alias("y"), m.alias("m"), d.alias("d"), pieces.alias("pieces"), amount.alias("amount"),
-                      null_tokens(F.col("varegruppe")).alias("name"), sale_date.alias("sale_date"),
-                      reason.alias("reason"))
-    return lines.select(*lines.columns, F.inline(F.array(fields)))
+    return parsed.select(*lines.columns, "y", "m", "d", "pieces", "amount", "name",
+                         sale_date.alias("sale_date"), reason.alias("reason"))
 
 
 def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of listed files with their parsed fields and rule outcome."""
-    return with_parsed_fields(listed_lines(lines, files))
+    """Lines of listed files with their parsed fields and rule outcome.
+
+    The parsing is the costly per-line step, so the lines are spread over all
+    cores first when their scan alone would not use them (see ``spread_rows``).
+    The spread hashes the file name and the six fields, which every job reads
+    anyway, so jobs that do not need ``line_no`` still prune it from the scan;
+    only exact copies of a line share a hash."""
+    return with_parsed_fields(spread_rows(listed_lines(lines, files), ("export_file", *RAW_COLUMNS)))
 
 
 def quarantine(checked: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def translate(lines: DataFrame, dictionary: DataFrame, name_col: str = "name") -
     name that equals another Norwegian name is not translated again, and a
     null name never matches."""
     lookup = bounded_broadcast(current_translation(dictionary).select(
-        F.col("NO").alias("_no"), F.col("EN").alias("_en")))
+        F.col("NO").alias("_no"), F.col("EN").alias("_en")), bound=dictionary)
     joined = lines.join(lookup, F.col(name_col) == F.col("_no"), "left")
     matched = F.col("_no").isNotNull()
     return (joined.withColumn("Product_en", F.when(matched, F.col("_en")).otherwise(F.col(name_col)))
@@ -55,7 +55,7 @@ def translate(lines: DataFrame, dictionary: DataFrame, name_col: str = "name") -
 def untranslated(lines: DataFrame, dictionary: DataFrame, name_col: str = "name") -> DataFrame:
     """Lines whose name no dictionary entry has.  Null matches null here: a null
     name is known when the dictionary holds a row without a Norwegian name."""
-    names = bounded_broadcast(dictionary.select(F.col("name_no").alias("_no")).distinct())
+    names = bounded_broadcast(dictionary.select(F.col("name_no").alias("_no")).distinct(), bound=dictionary)
     return lines.join(names, F.col(name_col).eqNullSafe(F.col("_no")), "left_anti")
 
 
@@ -125,7 +125,7 @@ def translate_columns(df: DataFrame, dictionary: DataFrame, columns=None) -> Dat
     (default: every string column), each column matched once on its own
     original value; unmatched cells stay, null never matches."""
     lookup = bounded_broadcast(current_translation(dictionary).select(
-        F.col("NO").alias("_no"), F.col("EN").alias("_en")))
+        F.col("NO").alias("_no"), F.col("EN").alias("_en")), bound=dictionary)
     if columns is None:
         columns = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     out = df

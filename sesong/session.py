@@ -38,12 +38,31 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/sesong/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it below ``max_rows``.
 
+    ``bound`` is a table that ``df`` is derived from by filters, projections
+    and groupings, so it has at least as many rows; counting that raw table
+    instead answers from Parquet footers rather than running the derivation.
     The count runs on the (small) dimension, never on the fact.  Larger inputs
     are returned unchanged, so the planner picks a shuffle join instead."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if (df if bound is None else bound).count() <= max_rows else df
+
+
+def spread_rows(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread ``df`` over all cores when its scan yields fewer tasks than cores.
+
+    A few large files whose Parquet row groups are big scan in one or two
+    tasks, and every narrow step fused into that scan (the line parsing) runs
+    on those few cores.  Hash-partitioning on ``keys`` (columns that identify
+    a row, so a hot value of any other column cannot skew it) spreads the rows
+    evenly and deterministically, so a recomputed task receives the same rows.
+    An input that already scans in at least as many tasks as there are cores,
+    as any large table does, is returned unchanged and never shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -25,3 +25,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     columns = scan.split("FileScan parquet [")[1].split("]")[0]
     assert "line_no" not in columns
     assert "DataFilters: [isnotnull(export_file" in scan
+
+
+def test_spread_only_when_scan_is_narrow(spark):
+    from sesong.session import spread_rows
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1).selectExpr("id", "cast(id % 7 as string) AS k")
+    spread = spread_rows(narrow, ("id", "k"))
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(spread.collect()) == sorted(narrow.collect())
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread_rows(wide, ("id",)) is wide
