@@ -47,6 +47,35 @@ def seasonal_share(base: DataFrame, exclude: bool = True, measure: str = "Price"
     return split.withColumn("Seasonal_Share", safe_share(names[1], names[0]))
 
 
+def seasonal_share_both(base: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS,
+                        keys=KEYS) -> DataFrame:
+    """The excluded and the all-years split of each product from one aggregation.
+
+    Per key: ``in_excluded`` (the product has a 'Normal' row, so it appears in
+    the pandemic-excluded report), then Total_Revenue, Seasonal_Share and
+    Seasonality_Class of each variant, suffixed ``_excluded`` and ``_all``.
+    The excluded sums add only 'Normal' rows, so each equals the sum of
+    ``seasonal_share(base, True)``; one pass over the base replaces two."""
+    m, flag, normal, zero = F.col("Price"), F.col("IsSeason"), F.col("PeriodType") == "Normal", F.lit(0)
+    seasonal = F.when(flag == 1, m).otherwise(zero)
+    agg = base.groupBy(*keys).agg(
+        F.count(F.when(normal, 1)).alias("_normal_rows"),
+        F.sum(m).alias("Total_Revenue_all"),
+        F.sum(seasonal).alias("_seasonal_all"),
+        F.sum(F.when(normal, m)).alias("Total_Revenue_excluded"),
+        F.sum(F.when(normal, seasonal)).alias("_seasonal_excluded"),
+    )
+    in_excluded = F.col("_normal_rows") > 0
+    cols = {"in_excluded": in_excluded}
+    for v in ("excluded", "all"):
+        share = safe_share(f"_seasonal_{v}", f"Total_Revenue_{v}")
+        present = in_excluded if v == "excluded" else F.lit(True)
+        cols[f"Seasonal_Share_{v}"] = F.when(present, share)
+        cols[f"Seasonality_Class_{v}"] = F.when(present, classify_share(share, thresholds))
+        cols[f"Total_Revenue_{v}"] = F.when(present, F.col(f"Total_Revenue_{v}"))
+    return agg.withColumns(cols).drop("_normal_rows", "_seasonal_all", "_seasonal_excluded")
+
+
 def report_order(class_col: str = "Seasonality_Class", share_col: str = "Seasonal_Share",
                  total_col: str = "Total_Revenue", keys=KEYS) -> list:
     """Class ascending, unrounded share descending (nulls last), total descending, keys ascending."""

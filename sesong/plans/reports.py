@@ -108,15 +108,20 @@ def _class_frame(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and revenue per class, with and without the pandemic exclusion;
-    every class listed, also when empty."""
-    base = Inputs(spark, data_dir).base()
-    parts = []
-    for excluded in (True, False):
-        report = S.classify(S.seasonal_share(base, excluded))
-        parts.append(report.groupBy(F.col("Seasonality_Class").alias("class"))
-                     .agg(F.count(F.lit(1)).alias("products"), F.sum("Total_Revenue").alias("revenue"))
-                     .withColumn("excluded", F.lit(excluded)))
-    counted = parts[0].unionByName(parts[1])
+    every class listed, also when empty.
+
+    Both reports come from one aggregation of the base; each product then
+    yields one row per report it appears in, and those rows are counted."""
+    both = S.seasonal_share_both(Inputs(spark, data_dir).base())
+    variants = F.array(
+        F.when(F.col("in_excluded"), F.struct(F.lit(True).alias("excluded"),
+                                              F.col("Seasonality_Class_excluded").alias("class"),
+                                              F.col("Total_Revenue_excluded").alias("revenue"))),
+        F.struct(F.lit(False).alias("excluded"), F.col("Seasonality_Class_all").alias("class"),
+                 F.col("Total_Revenue_all").alias("revenue")))
+    rows = both.select(F.explode(F.filter(variants, lambda v: v.isNotNull())).alias("v")).select("v.*")
+    counted = rows.groupBy("excluded", "class").agg(F.count(F.lit(1)).alias("products"),
+                                                    F.sum("revenue").alias("revenue"))
     grid = _class_frame(spark, [(e, c) for e in (True, False) for c in ("Seasonal", "NonSeasonal", "Mixed")],
                         "excluded boolean, class string")
     out = grid.join(counted, ["excluded", "class"], "left")
@@ -127,21 +132,13 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_change_by_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose class differs between the excluded and the all-years report,
-    or that appear in only one of them."""
-    base = Inputs(spark, data_dir).base()
-    ex = S.classify(S.seasonal_share(base, True)).select(
-        F.col("Product_en").alias("e_en"), F.col("Product_cz").alias("e_cz"),
-        F.col("Seasonality_Class").alias("class_excluded"))
-    al = S.classify(S.seasonal_share(base, False)).select(
-        F.col("Product_en").alias("a_en"), F.col("Product_cz").alias("a_cz"),
-        F.col("Seasonality_Class").alias("class_all"))
-    cond = F.col("e_en").eqNullSafe(F.col("a_en")) & F.col("e_cz").eqNullSafe(F.col("a_cz"))
-    joined = ex.join(al, cond, "full_outer")
-    differs = ~F.col("class_excluded").eqNullSafe(F.col("class_all"))
-    return joined.where(differs).select(
-        F.when(F.col("class_excluded").isNotNull(), F.col("e_en")).otherwise(F.col("a_en")).alias("Product_en"),
-        F.when(F.col("class_excluded").isNotNull(), F.col("e_cz")).otherwise(F.col("a_cz")).alias("Product_cz"),
-        "class_excluded", "class_all")
+    or that appear in only one of them (no 'Normal' row: absent when excluded).
+
+    Both classes come from one aggregation of the base, so no join is needed."""
+    both = S.seasonal_share_both(Inputs(spark, data_dir).base())
+    excluded, every = F.col("Seasonality_Class_excluded"), F.col("Seasonality_Class_all")
+    return both.where(~excluded.eqNullSafe(every)).select(
+        "Product_en", "Product_cz", excluded.alias("class_excluded"), every.alias("class_all"))
 
 
 def threshold_grid(high_from="0.50", high_to="0.90", low_from="0.10", low_to="0.50", step="0.05"):
