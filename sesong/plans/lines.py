@@ -16,7 +16,7 @@ from sesong.functions.text import iso_date_text, null_tokens
 from sesong.operators import cleaning
 from sesong.operators.lookup import translate, untranslated
 from sesong.plans.inputs import Inputs
-from sesong.session import bounded_broadcast
+from sesong.session import bounded_broadcast, spread_rows
 
 
 def read_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,8 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed file: lines read, loaded, dropped and rejected, and the revenue loaded."""
     i = Inputs(spark, data_dir)
     reason = F.col("reason")
-    per_file = (cleaning.with_parsed_fields(i.lines)
+    spread = spread_rows(i.lines, ("export_file", *RAW_COLUMNS))
+    per_file = (cleaning.with_parsed_fields(spread)
                 .groupBy("export_file")
                 .agg(F.count(F.lit(1)).alias("lines_read"),
                      F.count(F.when(reason.isNull(), 1)).alias("lines_loaded"),
