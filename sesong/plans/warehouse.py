@@ -14,6 +14,7 @@ from sesong.config import DEFAULT_CALENDAR, RAW_COLUMNS, RULE_INCOMPLETE_DATE, D
 from sesong.functions.dates import date_parts
 from sesong.operators import seasonality as S
 from sesong.operators.lookup import product_dimension, translate, untranslated
+from sesong.operators.ordering import first_rows, last_rows
 from sesong.operators.warehouse import FACT_COLUMNS, date_dimension, sales_base
 from sesong.plans.inputs import Inputs
 from sesong.session import run_folder
@@ -113,16 +114,13 @@ FACT_PREVIEW_ORDER = ("Date", "export_file", "line_no", "Product_en", "Amount_pc
 def first_fact_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` fact rows by date, file, line and values, nulls first."""
     fact = Inputs(spark, data_dir).fact_lineage()
-    order = [F.col(c).asc_nulls_first() for c in FACT_PREVIEW_ORDER]
-    return fact.select(*FACT_PREVIEW_ORDER).orderBy(*order).limit(n)
+    return first_rows(fact.select(*FACT_PREVIEW_ORDER), FACT_PREVIEW_ORDER, n)
 
 
 def last_fact_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The last ``n`` fact rows of the preview order, returned in that order."""
     fact = Inputs(spark, data_dir).fact_lineage()
-    reverse = [F.col(c).desc_nulls_last() for c in FACT_PREVIEW_ORDER]
-    forward = [F.col(c).asc_nulls_first() for c in FACT_PREVIEW_ORDER]
-    return fact.select(*FACT_PREVIEW_ORDER).orderBy(*reverse).limit(n).orderBy(*forward)
+    return last_rows(fact.select(*FACT_PREVIEW_ORDER), FACT_PREVIEW_ORDER, n)
 
 
 def export_fact_by_year(fact: DataFrame, path: str) -> None:

@@ -33,3 +33,15 @@ def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Exp
         files=read_table(spark, data_dir, "export_files", fmt),
         dictionary=read_table(spark, data_dir, "product_dictionary", fmt),
     )
+
+
+def register_view(df: DataFrame, name: str) -> None:
+    """Publish ``df`` as a session temporary view, so SQL can read it by name."""
+    df.createOrReplaceTempView(name)
+
+
+def scan_view(spark: SparkSession, name: str, alias: str | None = None) -> DataFrame:
+    """Read a registered view or catalog table by name, optionally under an alias
+    for qualified column references (``b.Price``)."""
+    df = spark.table(name)
+    return df.alias(alias) if alias else df
