@@ -122,10 +122,12 @@ def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     The parsing is the costly per-line step, so the lines are spread over all
     cores first when their scan alone would not use them (see ``spread_rows``).
-    The spread hashes the file name and the six fields, which every job reads
-    anyway, so jobs that do not need ``line_no`` still prune it from the scan;
-    only exact copies of a line share a hash."""
-    return with_parsed_fields(spread_rows(listed_lines(lines, files), ("export_file", *RAW_COLUMNS)))
+    The spread hashes the six raw fields, which the parsing reads anyway, so
+    jobs that need neither ``export_file`` (past the manifest check) nor
+    ``line_no`` prune both from the exchange.  Only lines equal in all six
+    fields share a hash: a hot product still spreads over its dates, pieces
+    and amounts."""
+    return with_parsed_fields(spread_rows(listed_lines(lines, files), RAW_COLUMNS))
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
