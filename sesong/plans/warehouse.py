@@ -25,19 +25,24 @@ QUARANTINE_COLUMNS = ("export_file", "line_no", *RAW_COLUMNS, "reason")
 
 
 def stage_checked_lines(inputs: Inputs, path: str) -> DataFrame:
-    """Check, translate and write every listed line once, partitioned by outcome
-    ('loaded', 'rejected', 'dropped').  The fact, the quarantine and the audit
-    then read only their partition of this table, so the raw lines are scanned
-    once, and the written table cuts the lineage for the steps that follow."""
+    """Check and translate every listed line once and write the dated ones,
+    partitioned by outcome ('loaded', 'rejected').  The fact, the quarantine
+    and the audit then read only their partition of this table, so the raw
+    lines are scanned once, and the written table cuts the lineage for the
+    steps that follow.
+
+    Rejected lines keep all raw text for correction; loaded lines keep only
+    the product name (for the audit of untranslated names) next to their
+    typed fields, so the bulk of the table is not written twice over.  Lines
+    without a complete date are left out: no output reads them."""
     checked = translate(inputs.checked(), inputs.dictionary)
     reason = F.col("reason")
-    outcome = (F.when(reason.isNull(), F.lit("loaded"))
-               .when(reason == RULE_INCOMPLETE_DATE, F.lit("dropped"))
-               .otherwise(F.lit("rejected")))
-    staged = checked.select(
-        "export_file", "line_no", *RAW_COLUMNS, "reason", "Product_en",
+    loaded = reason.isNull()
+    raw = [c if c == "varegruppe" else F.when(~loaded, F.col(c)).alias(c) for c in RAW_COLUMNS]
+    staged = checked.where(loaded | (reason != RULE_INCOMPLETE_DATE)).select(
+        "export_file", "line_no", *raw, "reason", "Product_en",
         F.col("pieces").alias("Amount_pcs"), F.col("amount").alias("Price"), F.col("sale_date").alias("Date"),
-        outcome.alias("outcome"))
+        F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"))
     staged.write.mode("overwrite").partitionBy("outcome").parquet(path)
     return inputs.spark.read.parquet(path)
 
@@ -53,8 +58,7 @@ def load_sales_fact(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     write_locale_csv(staged.where(F.col("outcome") == "loaded").select(*FACT_COLUMNS), paths["sales_fact"])
     (staged.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
      .write.mode("overwrite").parquet(paths["quarantine"]))
-    dated = staged.where(F.col("outcome") != "dropped")
-    (untranslated(dated, inputs.dictionary, "varegruppe")
+    (untranslated(staged, inputs.dictionary, "varegruppe")
      .groupBy(F.col("varegruppe").alias("Category")).agg(F.count(F.lit(1)).alias("line_count"))
      .write.mode("overwrite").parquet(paths["missing_products"]))
     return paths
