@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sesong.config import DEFAULT_THRESHOLDS
-from sesong.functions.numbers import classify_share, safe_share, share_percent
+from sesong.functions.numbers import MONEY_SUM, classify_share, safe_share, share_percent
 from sesong.operators import seasonality as S
 from sesong.operators.cleaning import checked_lines
 from sesong.operators.warehouse import fact_from_checked, sales_base
@@ -103,9 +103,16 @@ def bootstrap_share_interval(spark: SparkSession, data_dir: str, replicates: int
     block = F.pmod(F.xxhash64("export_file", "line_no"), F.lit(blocks))
     flag, price = F.col("IsSeason"), F.col("Price")
     per_block = base.groupBy(*S.KEYS, block.alias("block")).agg(
-        F.sum(price).cast("double").alias("t"),
-        F.sum(F.when(flag == 1, price).otherwise(F.lit(0))).cast("double").alias("s"))
-    reps = per_block.select(*S.KEYS, "block", "t", "s", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
+        F.sum(price).alias("t_exact"),
+        F.sum(F.when(flag == 1, price).otherwise(F.lit(0))).alias("s_exact"))
+    # The point estimate adds up the exact block sums, so it reads the same
+    # aggregation (and its shuffle) as the replicates: the lines are read once.
+    point = per_block.groupBy(*S.KEYS).agg(F.sum("t_exact").cast(MONEY_SUM).alias("Total_Revenue"),
+                                           F.sum("s_exact").cast(MONEY_SUM).alias("_seasonal"))
+    point = point.select(*S.KEYS, "Total_Revenue", safe_share("_seasonal", "Total_Revenue").alias("Seasonal_Share"))
+    blocks_d = per_block.select(*S.KEYS, "block", F.col("t_exact").cast("double").alias("t"),
+                                F.col("s_exact").cast("double").alias("s"))
+    reps = blocks_d.select(*S.KEYS, "block", "t", "s", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
     weight = _poisson_one(_uniform("Product_en", "Product_cz", "block", "rep"))
     weighted = reps.withColumn("w", weight)
     per_rep = weighted.groupBy(*S.KEYS, "rep").agg(
@@ -117,7 +124,6 @@ def bootstrap_share_interval(spark: SparkSession, data_dir: str, replicates: int
         F.percentile_approx("share", alpha, 10000).alias("share_low"),
         F.percentile_approx("share", 1.0 - alpha, 10000).alias("share_high"),
         F.count("share").alias("replicates"))
-    point = S.seasonal_share(Inputs(spark, data_dir).base(), True).select(*S.KEYS, "Seasonal_Share", "Total_Revenue")
     cond = F.col("Product_en").eqNullSafe(F.col("_en")) & F.col("Product_cz").eqNullSafe(F.col("_cz"))
     interval = interval.select(F.col("Product_en").alias("_en"), F.col("Product_cz").alias("_cz"),
                                "share_low", "share_high", "replicates")
