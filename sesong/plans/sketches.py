@@ -40,11 +40,12 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
 
     Counting per product is exact here: partial aggregation in the scan tasks
     sends one row per product and task, so even the hottest product costs no
-    skewed shuffle.  The grand total is a scalar subquery."""
-    fact = Inputs(spark, data_dir).fact().where(F.col("Product_en").isNotNull())
-    total = Inputs(spark, data_dir).fact().select(F.count(F.lit(1))).scalar()
-    counts = fact.groupBy("Product_en").agg(F.count(F.lit(1)).alias("approx_lines"))
-    return counts.where(F.col("approx_lines") >= total * F.lit(share))
+    skewed shuffle.  The grand total is a scalar subquery summing the same
+    per-product counts (the null name included), so it reuses that
+    aggregation's shuffle and the lines are read once."""
+    counts = Inputs(spark, data_dir).fact().groupBy("Product_en").agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = counts.select(F.sum("approx_lines")).scalar()
+    return counts.where(F.col("Product_en").isNotNull() & (F.col("approx_lines") >= total * F.lit(share)))
 
 
 def sampled_seasonality_report(spark: SparkSession, data_dir: str, fraction: float = 0.1,
