@@ -185,6 +185,29 @@ SEASONAL_UNITS_REPORT_SQL = (
       '"Seasonal_Share_pct", "Seasonality_Class" FROM classed\n'
     + _REPORT_ORDER.format(total="Total_Units"))
 
+# Revenue split and in-season share per export header layout and product, normal years.
+SEASON_SHARE_BY_HEADER_LAYOUT_SQL = _with(_PARSED, _CURRENT, _FACT, _DIMENSION, _calendar()) + """,
+layout_base AS (
+    SELECT x.header_line, f."Product_en", p."Product_cz", f."Price", c."IsSeason", c."PeriodType"
+    FROM fact_lineage f
+    JOIN export_files x ON f.export_file = x.file_name
+    LEFT JOIN lookup_en p ON f."Product_en" = p."Product_en"
+    LEFT JOIN calendar c ON f."Date" = c."Date"
+),
+layout_split AS (
+    SELECT header_line, "Product_en", "Product_cz",
+           CAST(SUM("Price") AS DECIMAL(28,2)) AS "Total_Revenue",
+           CAST(SUM(CASE WHEN "IsSeason" = 1 THEN "Price" ELSE 0 END) AS DECIMAL(28,2)) AS "Seasonal_Revenue",
+           CAST(SUM(CASE WHEN "IsSeason" = 0 THEN "Price" ELSE 0 END) AS DECIMAL(28,2)) AS "Offseason_Revenue"
+    FROM layout_base WHERE "PeriodType" = 'Normal'
+    GROUP BY header_line, "Product_en", "Product_cz"
+)
+SELECT header_line, "Product_en", "Product_cz", "Total_Revenue", "Seasonal_Revenue", "Offseason_Revenue",
+       CASE WHEN "Total_Revenue" = 0 THEN CAST(0.0 AS DOUBLE)
+            ELSE CAST("Seasonal_Revenue" AS DOUBLE) / CAST("Total_Revenue" AS DOUBLE) END AS "Seasonal_Share"
+FROM layout_split
+"""
+
 PRODUCT_REVENUE_SQL = _base_ctes() + """
 SELECT "Product_en", "Product_cz", CAST(SUM("Price") AS DECIMAL(28,2)) AS "Total_Revenue"
 FROM base WHERE "PeriodType" = 'Normal' GROUP BY "Product_en", "Product_cz"

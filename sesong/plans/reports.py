@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sesong.config import DEFAULT_CALENDAR, Thresholds
 from sesong.operators import seasonality as S
 from sesong.plans.inputs import Inputs
+from sesong.session import bounded_broadcast
 
 
 def seasonal_share_report(spark: SparkSession, data_dir: str, exclude: bool = True) -> DataFrame:
@@ -58,6 +59,25 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.groupBy(*S.KEYS).agg(F.sum("Price").alias("Total_Revenue"))
 
 
+def season_share_by_header_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export header layout and product: total, in-season and off-season
+    revenue and the in-season share, pandemic years left out.
+
+    Lines are read by column name, so a product's share should not depend on
+    the order of its files' columns; a layout whose shares stand apart points
+    at misaligned columns (or at layouts used only in some months).  The
+    manifest supplies each line's header through a size-checked broadcast, so
+    the lines are not shuffled for it, and the grouping aggregates partially
+    in the scan tasks."""
+    inputs = Inputs(spark, data_dir)
+    base = inputs.base(keep=("export_file",))
+    layouts = bounded_broadcast(inputs.files.select(F.col("file_name").alias("export_file"), "header_line"),
+                                bound=inputs.files)
+    keys = ("header_line", *S.KEYS)
+    return S.seasonal_share(base.join(layouts, "export_file"), True, keys=keys).select(
+        *keys, *S.REVENUE_NAMES, "Seasonal_Share")
+
+
 # The seasonality report as Spark SQL with typed parameter markers, over the
 # sales base bound as {base}.  The exclusion switch keeps rows whose period is
 # not 'Pandemic'; a null period fails the comparison and is dropped as well.
