@@ -127,7 +127,7 @@ def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``line_no`` prune both from the exchange.  Only lines equal in all six
     fields share a hash: a hot product still spreads over its dates, pieces
     and amounts."""
-    return with_parsed_fields(spread_rows(listed_lines(lines, files), RAW_COLUMNS))
+    return with_parsed_fields(spread_rows(listed_lines(lines, files), RAW_COLUMNS, scan=lines))
 
 
 def quarantine(checked: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     return F.broadcast(df) if (df if bound is None else bound).count() <= max_rows else df
 
 
-def spread_rows(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def spread_rows(df: DataFrame, keys: tuple[str, ...], scan: DataFrame | None = None) -> DataFrame:
     """Spread ``df`` over all cores when its scan yields fewer tasks than cores.
 
     A few large files whose Parquet row groups are big scan in one or two
@@ -58,9 +58,13 @@ def spread_rows(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     a row, so a hot value of any other column cannot skew it) spreads the rows
     evenly and deterministically, so a recomputed task receives the same rows.
     An input that already scans in at least as many tasks as there are cores,
-    as any large table does, is returned unchanged and never shuffled."""
+    as any large table does, is returned unchanged and never shuffled.
+
+    ``scan`` is the table ``df`` reads through narrow steps (filters,
+    projections, broadcast joins), whose task count ``df`` shares; measuring
+    it avoids building the broadcasts of ``df`` just to count its tasks."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (df if scan is None else scan).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
 
