@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sesong.llm import fingerprints, mixing, packing, personal_data, quality_rules, simhash
+from sesong.llm import (
+    fingerprints, language_model, mixing, packing, personal_data, quality_model, quality_rules, simhash,
+)
 from sesong.llm.storage import checkpointed
 
 
@@ -101,3 +103,26 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.withColumn("all", F.concat("spans", "learned")).select(
         "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed("spans"), 256).alias("base_sha256"), listed("all").alias("spans"))
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality of every document; a quarter of the labels is held out to measure it."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(_fold(4) != 2)
+    model = quality_model.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return quality_model.score_documents(docs, model, keep=["doc_id"]).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a bigram model; a seventh of the documents is held out."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    model = language_model.train(docs.filter(_fold(7) != 2))
+    return language_model.score_documents(docs, model, keep=["doc_id"]).select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity")
