@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sesong.llm import mixing, packing, personal_data, quality_rules, queries, simhash
 from sesong.llm.storage import checkpointed
@@ -23,7 +24,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by their kind."""
-    return personal_data.redact_documents(docs)
+    redacted = personal_data.redact_documents(docs)
+    return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

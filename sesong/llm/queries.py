@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sesong.llm import (
-    fingerprints, language_model, mixing, packing, personal_data, quality_model, quality_rules, simhash,
+    fingerprints, language_model, licenses, mixing, packing, personal_data, quality_model, quality_rules, simhash,
+    url_filter,
 )
 from sesong.llm.storage import checkpointed
 
@@ -126,3 +127,36 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_documents(docs, model, keep=["doc_id"]).select(
         "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "perplexity")
+
+
+#: Verdicts for parts of the web, by domain and beginning of the path.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+#: Words in host names that tell of gambling, adult and pharmacy spam.
+SPAM_WORDS = "bets|casino|poker|slots|porn|xxx|adult|pills|viagra|loans"
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep every page, by the rules for its url or else by a list of spam domains."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    labels = F.split(url_filter.url_host(), r"\.")
+    spam = F.filter(F.sequence(F.lit(1), F.size(labels)), lambda i: F.get(labels, i - 1).rlike(SPAM_WORDS))
+    domains = pages.select(F.explode(F.transform(spam, lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
+                           .alias("key")).distinct()
+    return url_filter.judge_urls(pages, URL_RULES, domains).select("page_id", "host", "path", "rule", "verdict")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences every document names or states."""
+    found = licenses.find_licenses(_documents(spark, folder, "doc_id", "text"))
+    labels = F.array_sort(F.array_union("phrase_labels", "template_labels"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"), "score")
