@@ -10,6 +10,8 @@ from sesong.functions.text import _col
 
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
+# Wide enough for every bigint; unlike a double it takes no suffixes ("5d") and loses no digits.
+EXACT = "decimal(38,18)"
 
 
 def parse_amount(c) -> Column:
@@ -18,15 +20,9 @@ def parse_amount(c) -> Column:
     return F.replace(_col(c), F.lit(","), F.lit(".")).try_cast(MONEY)
 
 
-def amount_readable(c) -> Column:
-    """True when the amount is null or parses as a number."""
-    c = _col(c)
-    return c.isNull() | parse_amount(c).isNotNull()
-
-
 def parse_quantity(c) -> Column:
     """Piece count: the text read as a number and truncated toward zero; null if unreadable."""
-    return _col(c).try_cast("double").try_cast("bigint")
+    return _col(c).try_cast(EXACT).try_cast("bigint")
 
 
 def format_amount(c, decimal_mark: str = ",") -> Column:

@@ -21,7 +21,6 @@ from sesong.config import (
 from sesong.functions.dates import assemble_date, whole_number
 from sesong.functions.numbers import parse_amount, parse_quantity
 from sesong.functions.text import is_missing, null_tokens
-from sesong.session import bounded_broadcast, spread_rows
 
 DATE_PARTS = ("ar", "maned", "dag")
 
@@ -35,17 +34,35 @@ def valid_header(header) -> F.Column:
             & (F.size(F.array_except(parts, expected)) == 0))
 
 
-def listed_lines(lines: DataFrame, files: DataFrame, require_valid_header: bool = True) -> DataFrame:
-    """Lines whose ``export_file`` is listed in the manifest (a semi join).
+# So many file names still fit into a filter; beyond them the lines are joined with the manifest.
+MAX_NAMED_FILES = 1_000
 
-    With ``require_valid_header`` the lines of a file whose header does not
-    hold the six expected names are skipped, since they cannot be read by
-    name.  The manifest holds one row per file, so it is broadcast after a
-    size check; a manifest beyond the limit is joined by a shuffle instead."""
-    if require_valid_header:
-        files = files.where(valid_header("header_line"))
-    names = files.select(F.col("file_name").alias("export_file"))
-    return lines.join(bounded_broadcast(names, bound=files), "export_file", "left_semi")
+
+def readable_files(files: DataFrame) -> DataFrame:
+    """``export_file`` of the manifest's files whose header holds the six expected names.
+
+    The lines of other files cannot be read by name."""
+    return files.where(valid_header("header_line")).select(F.col("file_name").alias("export_file"))
+
+
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the readable ones among ``files``."""
+    return lines.join(readable_files(files), "export_file", "left_semi")
+
+
+def listed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines whose file the manifest lists with a valid header.
+
+    Nearly all files are, so the few others are looked up first, from the
+    column of file names alone, and left out by a filter.  The manifest, which
+    grows with the lines, then never meets every line."""
+    names = lines.select("export_file").distinct()
+    others = names.join(readable_files(files), "export_file", "left_anti").limit(MAX_NAMED_FILES + 1).collect()
+    if len(others) > MAX_NAMED_FILES:
+        return lines_of(lines, files)
+    known = F.col("export_file").isNotNull()
+    left_out = [row["export_file"] for row in others if row["export_file"] is not None]
+    return lines.where(known & ~F.col("export_file").isin(left_out) if left_out else known)
 
 
 def null_missing(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
@@ -118,16 +135,8 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
 
 
 def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of listed files with their parsed fields and rule outcome.
-
-    The parsing is the costly per-line step, so the lines are spread over all
-    cores first when their scan alone would not use them (see ``spread_rows``).
-    The spread hashes the six raw fields, which the parsing reads anyway, so
-    jobs that need neither ``export_file`` (past the manifest check) nor
-    ``line_no`` prune both from the exchange.  Only lines equal in all six
-    fields share a hash: a hot product still spreads over its dates, pieces
-    and amounts."""
-    return with_parsed_fields(spread_rows(listed_lines(lines, files), RAW_COLUMNS, scan=lines))
+    """Lines of listed files with their parsed fields and rule outcome."""
+    return with_parsed_fields(listed_lines(lines, files))
 
 
 def quarantine(checked: DataFrame) -> DataFrame:

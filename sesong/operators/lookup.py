@@ -1,8 +1,7 @@
 """Dictionary lookups: the current translation, translation of lines and audits.
 
-The dictionary has one row per file line and is small and bounded (it lists
-products, not sales), so each lookup is broadcast to the line scan after a
-size check and the lines are never shuffled for it.
+The dictionary lists products, not sales, so it is small beside the lines:
+Spark sees its size and broadcasts it to the line scan by itself.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sesong.functions.text import empty_as_null, normal_form
-from sesong.session import bounded_broadcast
 
 
 def read_dictionary(dictionary: DataFrame) -> DataFrame:
@@ -43,8 +41,8 @@ def translate(lines: DataFrame, dictionary: DataFrame, name_col: str = "name") -
     unmatched name stays as it is.  Replacement happens once, so a translated
     name that equals another Norwegian name is not translated again, and a
     null name never matches."""
-    lookup = bounded_broadcast(current_translation(dictionary).select(
-        F.col("NO").alias("_no"), F.col("EN").alias("_en")), bound=dictionary)
+    lookup = current_translation(dictionary).select(
+        F.col("NO").alias("_no"), F.col("EN").alias("_en"))
     joined = lines.join(lookup, F.col(name_col) == F.col("_no"), "left")
     matched = F.col("_no").isNotNull()
     return (joined.withColumn("Product_en", F.when(matched, F.col("_en")).otherwise(F.col(name_col)))
@@ -55,7 +53,7 @@ def translate(lines: DataFrame, dictionary: DataFrame, name_col: str = "name") -
 def untranslated(lines: DataFrame, dictionary: DataFrame, name_col: str = "name") -> DataFrame:
     """Lines whose name no dictionary entry has.  Null matches null here: a null
     name is known when the dictionary holds a row without a Norwegian name."""
-    names = bounded_broadcast(dictionary.select(F.col("name_no").alias("_no")).distinct(), bound=dictionary)
+    names = dictionary.select(F.col("name_no").alias("_no")).distinct()
     return lines.join(names, F.col(name_col).eqNullSafe(F.col("_no")), "left_anti")
 
 
@@ -94,7 +92,7 @@ def shared_english_names(dictionary: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("name_no").alias("no_names"),
                  F.count_distinct("name_cz").alias("cz_names"),
-                 F.min("name_cz").alias("chosen_cz"))
+                 F.min(empty_as_null("name_cz")).alias("chosen_cz"))
             .where(F.col("rows") > 1))
 
 
@@ -114,8 +112,8 @@ def normalized_translation(names: DataFrame, dictionary: DataFrame) -> DataFrame
                .agg(F.max(F.struct("row_no", "en")).getField("en").alias("normal_en"))
                .withColumn("_normal", F.lit(True)))
     out = (distinct.withColumn("_form", normal_form(F.col("varegruppe")))
-           .join(bounded_broadcast(exact), "varegruppe", "left")
-           .join(bounded_broadcast(by_form), "_form", "left"))
+           .join(exact, "varegruppe", "left")
+           .join(by_form, "_form", "left"))
     rescued = F.col("_exact").isNull() & F.col("_normal").isNotNull()
     return out.select("varegruppe", "exact_en", "normal_en", rescued.alias("rescued"))
 
@@ -124,8 +122,8 @@ def translate_columns(df: DataFrame, dictionary: DataFrame, columns=None) -> Dat
     """Replace whole cells by their current English name in each of ``columns``
     (default: every string column), each column matched once on its own
     original value; unmatched cells stay, null never matches."""
-    lookup = bounded_broadcast(current_translation(dictionary).select(
-        F.col("NO").alias("_no"), F.col("EN").alias("_en")), bound=dictionary)
+    lookup = current_translation(dictionary).select(
+        F.col("NO").alias("_no"), F.col("EN").alias("_en"))
     if columns is None:
         columns = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     out = df

@@ -104,8 +104,3 @@ def seasonality_report(base: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
 def filter_class(report: DataFrame, label: str) -> DataFrame:
     """Only the products of one class, in the report's order."""
     return report.where(F.col("Seasonality_Class") == label)
-
-
-def prioritize(report: DataFrame, by: str, keys=KEYS) -> DataFrame:
-    """Products ordered by one measure descending, keys ascending as the tie break."""
-    return report.orderBy(F.col(by).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys])

@@ -16,7 +16,6 @@ from sesong.config import DEFAULT_CALENDAR, CalendarSpec
 from sesong.functions.dates import calendar_columns, date_parts, period_type, season_flag
 from sesong.operators.cleaning import checked_lines
 from sesong.operators.lookup import product_dimension, product_lookup_by_english, translate
-from sesong.session import bounded_broadcast
 
 FACT_COLUMNS = ("Product_en", "Amount_pcs", "Price", "Date")
 BASE_COLUMNS = ("Product_en", "Product_cz", "Amount_pcs", "Price", "Date",
@@ -74,17 +73,17 @@ def sales_base(fact: DataFrame, dictionary: DataFrame, spec: CalendarSpec = DEFA
     One row per fact row: the lookup has one row per English name, and the
     calendar attributes are computed from the date (null outside the
     calendar).  ``keep`` names extra fact columns to carry along."""
-    joined = fact.join(bounded_broadcast(english_lookup(dictionary), bound=dictionary), "Product_en", "left")
+    joined = fact.join(english_lookup(dictionary), "Product_en", "left")
     return joined.select(*keep, "Product_en", "Product_cz", "Amount_pcs", "Price", "Date",
                          *calendar_columns("Date", spec))
 
 
 def sales_base_with_calendar(fact: DataFrame, dictionary: DataFrame, calendar: DataFrame) -> DataFrame:
     """The star join against an explicit calendar table (for calendars that are
-    not a rule of the date, such as holiday calendars), broadcast after a size check."""
-    joined = fact.join(bounded_broadcast(english_lookup(dictionary), bound=dictionary), "Product_en", "left")
+    not a rule of the date, such as holiday calendars)."""
+    joined = fact.join(english_lookup(dictionary), "Product_en", "left")
     cal = calendar.select("Date", "Year", "Month", "Day", "IsSeason", "PeriodType")
-    return joined.join(bounded_broadcast(cal), "Date", "left").select(*BASE_COLUMNS)
+    return joined.join(cal, "Date", "left").select(*BASE_COLUMNS)
 
 
 def filter_month(calendar: DataFrame, month: int) -> DataFrame:

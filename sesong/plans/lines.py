@@ -16,7 +16,6 @@ from sesong.functions.text import iso_date_text, null_tokens
 from sesong.operators import cleaning
 from sesong.operators.lookup import translate, untranslated
 from sesong.plans.inputs import Inputs
-from sesong.session import bounded_broadcast, spread_rows
 
 
 def read_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +100,6 @@ def export_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("line_count")))
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines the fact load rejects, raw columns and the reason (not written)."""
-    return cleaning.quarantine(Inputs(spark, data_dir).checked())
-
-
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """(file, line) pairs stored more than once, with the number of copies."""
     lines = Inputs(spark, data_dir).lines
@@ -117,7 +111,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with a valid date outside the month their file covers."""
     i = Inputs(spark, data_dir)
     dated = _dated(cleaning.listed_lines(i.lines, i.files)).where(F.col("sale_date").isNotNull())
-    periods = bounded_broadcast(i.files.select(F.col("file_name").alias("export_file"), "period_start", "period_end"))
+    periods = i.files.select(F.col("file_name").alias("export_file"), "period_start", "period_end")
     joined = dated.join(periods, "export_file")
     late = joined.where((F.col("sale_date") < F.col("period_start")) | (F.col("sale_date") > F.col("period_end")))
     return late.select("export_file", "line_no", "sale_date", "period_start",
@@ -128,8 +122,7 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed file: lines read, loaded, dropped and rejected, and the revenue loaded."""
     i = Inputs(spark, data_dir)
     reason = F.col("reason")
-    spread = spread_rows(i.lines, ("export_file", *RAW_COLUMNS))
-    per_file = (cleaning.with_parsed_fields(spread)
+    per_file = (cleaning.with_parsed_fields(i.lines)
                 .groupBy("export_file")
                 .agg(F.count(F.lit(1)).alias("lines_read"),
                      F.count(F.when(reason.isNull(), 1)).alias("lines_loaded"),
@@ -156,29 +149,16 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines changed, removed or added between a batch's revision 1 and revision 2.
 
-    Lines are matched by (batch, line_no) in a full outer join; each side is
-    taken once, exact repeats collapsed."""
+    One grouping by batch and line number keeps a line of each revision side by
+    side.  Of lines that a file holds more than once, all copies are equal."""
     i = Inputs(spark, data_dir)
-    files = i.files.select(F.col("file_name").alias("export_file"), "batch", "revision")
-    both = (files.groupBy("batch")
-            .agg(F.count_if(F.col("revision") == 1).alias("_r1"), F.count_if(F.col("revision") == 2).alias("_r2"))
-            .where((F.col("_r1") > 0) & (F.col("_r2") > 0)).select("batch"))
-    pair_files = bounded_broadcast(files.where(F.col("revision").isin(1, 2)).join(both, "batch"))
-    lines = (i.lines.join(pair_files, "export_file")
-             .select("batch", "revision", "line_no", *RAW_COLUMNS).distinct())
-
-    def side(revision: int, prefix: str) -> DataFrame:
-        return (lines.where(F.col("revision") == revision)
-                .select("batch", "line_no", F.lit(True).alias(prefix),
-                        *[F.col(c).alias(prefix + c) for c in RAW_COLUMNS]))
-
-    joined = side(1, "o_").join(side(2, "n_"), ["batch", "line_no"], "full_outer")
-    differs = F.lit(False)
-    for c in RAW_COLUMNS:
-        differs = differs | ~F.col("o_" + c).eqNullSafe(F.col("n_" + c))
-    change = (F.when(F.col("n_").isNull(), F.lit("removed"))
-              .when(F.col("o_").isNull(), F.lit("added"))
-              .when(differs, F.lit("changed")))
-    return (joined.withColumn("change", change).where(F.col("change").isNotNull())
-            .select("batch", "line_no", "change",
-                    F.col("o_belop_m_mva").alias("old_amount"), F.col("n_belop_m_mva").alias("new_amount")))
+    files = i.files.where(F.col("revision").isin(1, 2)).select(F.col("file_name").alias("export_file"), "batch", "revision")
+    twice = files.groupBy("batch").agg(F.count_distinct("revision").alias("n")).where("n = 2").select("batch")
+    line = F.struct(*RAW_COLUMNS)
+    sides = (i.lines.join(files.join(twice, "batch", "left_semi"), "export_file").groupBy("batch", "line_no")
+             .agg(*(F.max(F.when(F.col("revision") == r, line)).alias(name) for r, name in ((1, "old"), (2, "new")))))
+    change = (F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return sides.withColumn("change", change).where("change is not null").select(
+        "batch", "line_no", "change", F.col("old.belop_m_mva").alias("old_amount"),
+        F.col("new.belop_m_mva").alias("new_amount"))

@@ -1,23 +1,26 @@
 """Repeatable loads into a fact table folder: incremental appends and revision merges.
 
-Both write each unit of work to its own partition with dynamic partition
-overwrite, and record progress only after that write has committed.  A run
-that stops midway leaves at worst a partition that the next run rewrites, so
-no file is lost or loaded twice.
+Every run writes its rows to a partition of its own, named by a new id, and
+records that id only after all writes have committed.  Readers take the recorded
+runs alone.  What a stopped run leaves behind is therefore never read, and the
+next run may be cut differently.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sesong.operators.cleaning import checked_lines, quarantine
+from sesong.operators.cleaning import lines_of, quarantine, with_parsed_fields
 from sesong.operators.warehouse import fact_from_checked
 from sesong.plans.inputs import Inputs
-from sesong.session import bounded_broadcast, run_folder
+from sesong.session import run_folder
 
 LINEAGE_FACT = ("export_file", "line_no", "Product_en", "Amount_pcs", "Price", "Date")
+MERGED_FACT = ("export_file", "batch", "revision", "line_no", "Product_en", "Amount_pcs", "Price", "Date")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -27,94 +30,78 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_partition(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+def _write_run(df: DataFrame, path: str, run: str) -> None:
+    df.withColumn("load_run", F.lit(run)).write.mode("append").partitionBy("load_run").parquet(path)
 
 
 def load_increment(spark: SparkSession, inputs: Inputs, target: str, max_files: int | None = None) -> int:
-    """Load the next export files not loaded before into ``target``.
+    """Load the export files not loaded before into ``target``, at most ``max_files`` of them.
 
     Files are taken in order of (exported_at, file_name) after the last file
     recorded in ``target/_progress``.  Their fact rows go to ``target/fact``
-    and their rejected lines to ``target/quarantine``, both under a partition
-    named after the first file of the run; the progress rows are appended only
-    after both writes.  Returns the number of files loaded (0 when none are
-    left)."""
-    key = F.struct("exported_at", "file_name")
+    and their rejected lines to ``target/quarantine``.  Returns the number of
+    files loaded (0 when none are left)."""
     progress = _read_or_none(spark, f"{target}/_progress")
     pending = inputs.files
     if progress is not None:
         last = progress.select(F.max(F.struct("exported_at", "file_name"))).scalar()
-        pending = pending.where(key > last)
-    pending = pending.orderBy("exported_at", "file_name")
+        pending = pending.where(F.struct("exported_at", "file_name") > last)
     if max_files is not None:
-        pending = pending.limit(max_files)
-    batch = pending.select("file_name", "exported_at", "header_line")
-    first = batch.select("file_name").first()
-    if first is None:
-        return 0
-    run = first["file_name"]
-    batch_files = bounded_broadcast(batch)
-    checked = checked_lines(inputs.lines, batch_files)
-    fact = fact_from_checked(checked, inputs.dictionary).select(*LINEAGE_FACT).withColumn("load_run", F.lit(run))
-    _write_partition(fact, f"{target}/fact", "load_run")
-    _write_partition(quarantine(checked).withColumn("load_run", F.lit(run)), f"{target}/quarantine", "load_run")
-    recorded = batch.select("file_name", "exported_at", F.lit(run).alias("load_run"))
-    n = recorded.count()
-    recorded.write.mode("append").parquet(f"{target}/_progress")
+        pending = pending.orderBy("exported_at", "file_name").limit(max_files)
+    n = pending.count()
+    if n:
+        run = uuid.uuid4().hex
+        checked = with_parsed_fields(lines_of(inputs.lines, pending))
+        _write_run(fact_from_checked(checked, inputs.dictionary).select(*LINEAGE_FACT), f"{target}/fact", run)
+        _write_run(quarantine(checked), f"{target}/quarantine", run)
+        pending.select("file_name", "exported_at", F.lit(run).alias("load_run")).write.mode("append").parquet(
+            f"{target}/_progress")
     return n
 
 
-def incremental_fact_load(spark: SparkSession, data_dir: str, files_per_run: int = 100,
+def incremental_fact_load(spark: SparkSession, data_dir: str, files_per_run: int | None = None,
                           target: str | None = None) -> DataFrame:
-    """Load all export files in runs of ``files_per_run``, then return the fact
-    with export_file and line_no of each source line."""
+    """Load all pending export files, in one run or in runs of ``files_per_run``, then
+    return the fact with export_file and line_no of each source line."""
     target = target or run_folder(spark, "incremental_fact_load")
     inputs = Inputs(spark, data_dir)
-    while load_increment(spark, inputs, target, files_per_run) > 0:
+    while load_increment(spark, inputs, target, files_per_run) and files_per_run:
         pass
-    return read_loaded_fact(spark, target)
+    return read_loaded(spark, target).select(*LINEAGE_FACT)
 
 
-def read_loaded_fact(spark: SparkSession, target: str) -> DataFrame:
-    fact = _read_or_none(spark, f"{target}/fact")
-    if fact is None:
-        return spark.createDataFrame([], "export_file string, line_no bigint, Product_en string, "
-                                         "Amount_pcs bigint, Price decimal(18,2), Date date")
-    return fact.select(*LINEAGE_FACT)
+def read_loaded(spark: SparkSession, target: str, table: str = "fact") -> DataFrame:
+    """The rows of ``fact`` or ``quarantine`` that recorded runs have written."""
+    runs = spark.read.parquet(f"{target}/_progress").select("load_run").distinct()
+    return spark.read.parquet(f"{target}/{table}").join(runs, "load_run", "left_semi").drop("load_run")
 
 
-def latest_revisions(files: DataFrame) -> DataFrame:
-    """Per batch, the file with the highest revision."""
-    best = F.max_by(F.struct("file_name", "revision", "exported_at"), "revision")
-    return files.groupBy("batch").agg(best.alias("_b")).select(
-        "batch", F.col("_b.file_name").alias("file_name"), F.col("_b.revision").alias("revision"),
-        F.col("_b.exported_at").alias("exported_at"))
+def current_revisions(files: DataFrame) -> DataFrame:
+    """Per batch, the row with the highest revision; among equal ones the last recorded."""
+    order = F.struct("revision", *(["recorded_at"] if "recorded_at" in files.columns else []))
+    return files.groupBy("batch").agg(F.max_by(F.struct(*files.columns), order).alias("f")).select("f.*")
 
 
 def merge_revisions(spark: SparkSession, inputs: Inputs, files: DataFrame, target: str) -> None:
-    """Merge the given export files into the fact at ``target``, one partition
-    per batch: a batch's partition is replaced by the lines of its newest
-    revision, unless the fact already holds a higher revision of that batch.
-    The batch state in ``target/_state`` is rewritten after the fact."""
-    incoming = latest_revisions(files)
+    """Merge the given export files into the tables at ``target``.
+
+    The newest revision of each batch is loaded, unless a higher one already
+    is.  ``target/_state`` then points the batch to this run, which takes the
+    rows of its earlier revisions, good and rejected, out of both tables."""
+    incoming = current_revisions(files)
     state = _read_or_none(spark, f"{target}/_state")
     if state is not None:
-        current = state.select("batch", F.col("revision").alias("_current"))
-        incoming = (incoming.join(current, "batch", "left")
-                    .where(F.col("_current").isNull() | (F.col("revision") >= F.col("_current")))
-                    .drop("_current"))
-    winners = incoming.select("batch", "file_name", "revision", "exported_at")
-    winners_b = bounded_broadcast(winners)
-    manifest = inputs.files.join(winners_b.select("file_name"), "file_name", "left_semi")
-    checked = checked_lines(inputs.lines, manifest)
-    tags = winners_b.select(F.col("file_name").alias("export_file"), "batch", "revision")
-    fact = fact_from_checked(checked, inputs.dictionary).join(tags, "export_file").select(
-        "export_file", "batch", "revision", "line_no", "Product_en", "Amount_pcs", "Price", "Date")
-    _write_partition(fact, f"{target}/fact", "batch")
-    _write_partition(quarantine(checked).join(tags, "export_file"), f"{target}/quarantine", "batch")
-    _write_partition(winners.select("batch", "file_name", "revision"), f"{target}/_state", "batch")
+        higher = state.select("batch", F.col("revision").alias("loaded"))
+        incoming = incoming.join(higher, (incoming["batch"] == higher["batch"]) & (higher["loaded"] > incoming["revision"]),
+                                 "left_anti")
+    run = uuid.uuid4().hex
+    checked = with_parsed_fields(lines_of(inputs.lines, incoming))
+    tags = incoming.select(F.col("file_name").alias("export_file"), "batch", "revision")
+    fact = fact_from_checked(checked, inputs.dictionary).join(tags, "export_file").select(*MERGED_FACT)
+    _write_run(fact, f"{target}/fact", run)
+    _write_run(quarantine(checked).join(tags, "export_file"), f"{target}/quarantine", run)
+    incoming.select("batch", "revision", F.current_timestamp().alias("recorded_at"), F.lit(run).alias("load_run")) \
+        .write.mode("append").parquet(f"{target}/_state")
 
 
 def fact_revision_upsert(spark: SparkSession, data_dir: str, waves: int = 3,
@@ -131,15 +118,10 @@ def fact_revision_upsert(spark: SparkSession, data_dir: str, waves: int = 3,
     wave = sum((F.when(seconds > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
     for w in range(waves):
         merge_revisions(spark, inputs, inputs.files.where(wave == w), target)
-    return read_current_fact(spark, target)
-
-
-def read_current_fact(spark: SparkSession, target: str) -> DataFrame:
-    """The merged fact: rows of each batch's current revision only.  A newer
-    revision without lines leaves no partition to overwrite, so reads go
-    through the batch state rather than trusting the folders alone."""
-    fact = spark.read.parquet(f"{target}/fact").withColumn("batch", F.col("batch").cast("string"))
-    state = (spark.read.parquet(f"{target}/_state").withColumn("batch", F.col("batch").cast("string"))
-             .select("batch", "revision"))
-    current = fact.join(bounded_broadcast(state), ["batch", "revision"], "left_semi")
-    return current.select("export_file", "batch", "revision", "line_no", "Product_en", "Amount_pcs", "Price", "Date")
+    return read_current(spark, target).select(*MERGED_FACT)
+
+
+def read_current(spark: SparkSession, target: str, table: str = "fact") -> DataFrame:
+    """The rows of ``fact`` or ``quarantine`` that belong to each batch's current revision."""
+    state = current_revisions(spark.read.parquet(f"{target}/_state")).select("batch", "load_run")
+    return spark.read.parquet(f"{target}/{table}").join(state, ["batch", "load_run"], "left_semi").drop("load_run")

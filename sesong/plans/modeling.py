@@ -42,17 +42,17 @@ def seasonality_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> Da
 
 
 def forecast_monthly(monthly: DataFrame, target_year: int, months=(5, 6, 7, 8),
-                     history_years: int = 3, prior_lines: float = 50.0) -> DataFrame:
+                     history_years: int | None = None, prior_lines: float = 50.0) -> DataFrame:
     """Level-times-season forecast of each month of ``target_year``.
 
-    The level is the product's average month over the ``history_years``
-    before the target year.  Its seasonal index for a month (that month's
+    The level is the product's average month over the years in ``monthly``
+    before the target year, or the last ``history_years`` of them.  Its seasonal index for a month (that month's
     average over the level) is shrunk toward the index of all products pooled,
     weighted by the product's lines in that month against ``prior_lines``, so
     thinly sold products borrow the common season shape.  Input columns:
     Product_en, year, month, revenue, lines."""
-    hist = monthly.where(F.col("year").between(target_year - history_years, target_year - 1)
-                         & F.col("revenue").isNotNull() & F.col("Product_en").isNotNull())
+    recent = F.col("year") >= target_year - history_years if history_years else F.lit(True)
+    hist = monthly.where((F.col("year") < target_year) & recent & F.col("revenue").isNotNull() & F.col("Product_en").isNotNull())
     n_years = hist.select(F.count_distinct("year")).scalar()
     rev = F.col("revenue").cast("double")
     level = hist.groupBy("Product_en").agg((F.sum(rev) / (F.lit(12.0) * n_years)).alias("level"))
@@ -76,7 +76,4 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str, target_year: in
     """Next season's (May to August) monthly revenue per product from the normal
     years before it; pandemic years are left out of the history."""
     base = Inputs(spark, data_dir).base().where(F.col("PeriodType") == "Normal")
-    monthly = P.monthly_revenue(base)
-    normal_years = [y for y in range(target_year - 6, target_year) if not 2020 <= y <= 2022]
-    monthly = monthly.where(F.col("year").isin(*normal_years))
-    return forecast_monthly(monthly, target_year, history_years=target_year - min(normal_years))
+    return forecast_monthly(P.monthly_revenue(base), target_year)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from sesong.config import DEFAULT_CALENDAR, RAW_COLUMNS, RULE_INCOMPLETE_DATE, DEFAULT_THRESHOLDS
 from sesong.functions.dates import date_parts
 from sesong.operators import seasonality as S
+from sesong.operators.cleaning import quarantine
 from sesong.operators.lookup import product_dimension, translate, untranslated
 from sesong.operators.ordering import first_rows, last_rows
 from sesong.operators.warehouse import FACT_COLUMNS, date_dimension, sales_base
 from sesong.plans.inputs import Inputs
-from sesong.session import run_folder
+from sesong.session import remove_folder, run_folder
 from sesong.sources.sinks import read_csv, read_locale_fact, write_csv, write_locale_csv
 
 DIMENSION_SCHEMA = "Product_no string, Product_en string, Product_cz string"
@@ -51,9 +52,11 @@ def load_sales_fact(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     """The full fact load: stage the checked lines, write the fact as locale CSV,
     the quarantine with its reasons, and the audit of untranslated names.
 
-    Returns the folder of each output."""
+    Returns the folder of each output.  ``staged_lines`` is a new folder that
+    only serves this run; the caller removes it."""
     inputs = Inputs(spark, data_dir)
-    paths = {name: f"{out_dir}/{name}" for name in ("staged_lines", "sales_fact", "quarantine", "missing_products")}
+    paths = {name: f"{out_dir}/{name}" for name in ("sales_fact", "quarantine", "missing_products")}
+    paths["staged_lines"] = run_folder(spark, "staged_lines")
     staged = stage_checked_lines(inputs, paths["staged_lines"])
     write_locale_csv(staged.where(F.col("outcome") == "loaded").select(*FACT_COLUMNS), paths["sales_fact"])
     (staged.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
@@ -68,18 +71,15 @@ def sales_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fact load into a fresh run folder and return the fact read back
     from its locale CSV: Product_en, Amount_pcs, Price, Date."""
     paths = load_sales_fact(spark, data_dir, run_folder(spark, "sales_fact_load"))
+    remove_folder(spark, paths["staged_lines"])
     return read_locale_fact(spark, paths["sales_fact"])
 
 
-def sales_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact as a lazy plan, without writing it."""
-    return Inputs(spark, data_dir).fact()
-
-
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine of rejected lines and return it read back."""
-    paths = load_sales_fact(spark, data_dir, run_folder(spark, "quarantine_bad_lines"))
-    return spark.read.parquet(paths["quarantine"])
+    path = f"{run_folder(spark, 'quarantine_bad_lines')}/quarantine"
+    quarantine(Inputs(spark, data_dir).checked()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def locale_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +129,9 @@ def last_fact_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def export_fact_by_year(fact: DataFrame, path: str) -> None:
     """Write the fact with one folder per sale year; a rerun replaces only the
-    years present in it (dynamic partition overwrite)."""
-    (fact.withColumn("year", F.year("Date"))
+    years present in it (dynamic partition overwrite).  Rows are gathered by
+    year first, large years in several parts, so a year gets few files."""
+    (fact.withColumn("year", F.year("Date")).hint("rebalance", "year")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(path))
 
@@ -173,6 +174,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     fact = staged.where(F.col("outcome") == "loaded").select(*FACT_COLUMNS)
     report = S.seasonality_report(sales_base(fact, inputs.dictionary, inputs.calendar), DEFAULT_THRESHOLDS)
     report.write.mode("overwrite").parquet(f"{out_dir}/seasonality_report")
+    remove_folder(spark, paths["staged_lines"])
     counts = [
         ("sales_fact", read_locale_fact(spark, paths["sales_fact"]).count()),
         ("product_dimension", read_csv(spark, f"{out_dir}/product_dimension", DIMENSION_SCHEMA).count()),

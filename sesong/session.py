@@ -1,18 +1,11 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the work folder that the cluster's machines share."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a dimension may have to be broadcast to every executor.
-# Beyond it the join falls back to a shuffle join, which adaptive execution
-# re-plans at run time (including its skew-join split of hot keys).
-BROADCAST_MAX_ROWS = 1_000_000
-
+from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -29,7 +22,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="sesong-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -38,40 +30,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/sesong/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
-
-    ``bound`` is a table that ``df`` is derived from by filters, projections
-    and groupings, so it has at least as many rows; counting that raw table
-    instead answers from Parquet footers rather than running the derivation.
-    The count runs on the (small) dimension, never on the fact.  Larger inputs
-    are returned unchanged, so the planner picks a shuffle join instead."""
-    return F.broadcast(df) if (df if bound is None else bound).count() <= max_rows else df
-
-
-def spread_rows(df: DataFrame, keys: tuple[str, ...], scan: DataFrame | None = None) -> DataFrame:
-    """Spread ``df`` over all cores when its scan yields fewer tasks than cores.
-
-    A few large files whose Parquet row groups are big scan in one or two
-    tasks, and every narrow step fused into that scan (the line parsing) runs
-    on those few cores.  Hash-partitioning on ``keys`` (columns that identify
-    a row, so a hot value of any other column cannot skew it) spreads the rows
-    evenly and deterministically, so a recomputed task receives the same rows.
-    An input that already scans in at least as many tasks as there are cores,
-    as any large table does, is returned unchanged and never shuffled.
-
-    ``scan`` is the table ``df`` reads through narrow steps (filters,
-    projections, broadcast joins), whose task count ``df`` shares; measuring
-    it avoids building the broadcasts of ``df`` just to count its tasks."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (df if scan is None else scan).rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext.checkpoint`` has a folder, and return the root."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/sesong/rdd-{uuid.uuid4().hex}")
-    return root
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself, in whatever store it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

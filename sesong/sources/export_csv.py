@@ -21,10 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sesong.config import HEADER_TO_COLUMN
-from sesong.session import bounded_broadcast
 from sesong.sources.tables import ExportTables
 
-_WIDTH = len(HEADER_TO_COLUMN)
 _CSV = {"sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
 
@@ -40,7 +38,7 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
     splits = df.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    joined = df.join(bounded_broadcast(offsets.select("_path", "_block", "_first", "_offset")), ["_path", "_block"])
+    joined = df.join(offsets.select("_path", "_block", "_first", "_offset"), ["_path", "_block"])
     return joined.withColumn("line_no", F.col("_offset") + F.col("_rid") - F.col("_first") + 1)
 
 
@@ -62,16 +60,23 @@ def file_headers(spark: SparkSession, paths) -> DataFrame:
                         F.regexp_replace("header_line", "^\ufeff", "").alias("header_line"), "_mtime")
 
 
+def header_names(header: str) -> F.Column:
+    """The column names of a header line, with or without quotes around them."""
+    return F.transform(F.split(header, ","), lambda name: F.regexp_replace(F.trim(name), '^"|"$', ""))
+
+
 def read_export_lines(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     """The lines of export CSV files, each aligned by its own header, and the
-    headers.  Returns (lines, headers); lines have the line-table columns."""
-    raw_cols = [f"_c{i}" for i in range(_WIDTH)]
-    rows = with_line_numbers(_scan(spark, paths, ", ".join(f"{c} string" for c in raw_cols)))
+    headers.  Columns may be quoted, in any order, and more than the six; one
+    that a file lacks is null.  Returns (lines, headers); lines have the line-table columns."""
     headers = file_headers(spark, paths)
-    names = F.split(F.col("header_line"), ",")
+    names = header_names("header_line")
+    width = headers.select(F.max(F.size(names))).first()[0] or len(HEADER_TO_COLUMN)
+    raw_cols = [f"_c{i}" for i in range(width)]
+    rows = with_line_numbers(_scan(spark, paths, ", ".join(f"{c} string" for c in raw_cols)))
     positions = headers.select("_path", "file_name", *[
         F.array_position(names, h).cast("int").alias(f"_pos_{col}") for h, col in HEADER_TO_COLUMN.items()])
-    joined = rows.where(F.col("line_no") > 1).join(bounded_broadcast(positions), "_path")
+    joined = rows.where(F.col("line_no") > 1).join(positions, "_path")
     values = F.array(*[F.col(c) for c in raw_cols])
     picked = [F.when(F.col(f"_pos_{col}") > 0, F.element_at(values, F.col(f"_pos_{col}"))).alias(col)
               for col in HEADER_TO_COLUMN.values()]
@@ -97,12 +102,12 @@ def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
     """The dictionary CSV (``ID, NO, EN, CZ`` by header name) with ``row_no`` in file order."""
     rows = with_line_numbers(_scan(spark, path, "_c0 string, _c1 string, _c2 string, _c3 string"))
     headers = file_headers(spark, path)
-    names = F.split(F.col("header_line"), ",")
+    names = header_names("header_line")
     wanted = {"ID": "id", "NO": "name_no", "EN": "name_en", "CZ": "name_cz"}
     positions = headers.select("_path", *[F.array_position(names, h).cast("int").alias(f"_pos_{c}")
                                           for h, c in wanted.items()])
     values = F.array(F.col("_c0"), F.col("_c1"), F.col("_c2"), F.col("_c3"))
-    joined = rows.where(F.col("line_no") > 1).join(F.broadcast(positions), "_path")
+    joined = rows.where(F.col("line_no") > 1).join(positions, "_path")
     return joined.select((F.col("line_no") - 1).cast("bigint").alias("row_no"), *[
         F.when(F.col(f"_pos_{c}") > 0, F.element_at(values, F.col(f"_pos_{c}"))).alias(c) for c in wanted.values()])
 

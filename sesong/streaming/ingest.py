@@ -1,8 +1,7 @@
 """Streaming fact ingest and running revenue totals.
 
-Export lines arrive as a stream (here a Parquet folder read file by file);
-the manifest and the dictionary are static and joined to each micro-batch
-by broadcast.  Sinks are exactly-once:
+Export lines arrive as a stream (here a growing Parquet folder);
+the manifest and the dictionary are static and joined to each micro-batch.  Sinks are exactly-once:
 
 * the fact and the quarantine use the file sink, whose commit log in the
   checkpoint makes a restarted query neither lose nor repeat a micro-batch;
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from sesong.config import DEFAULT_CALENDAR
 from sesong.functions.numbers import safe_share
 from sesong.operators import seasonality as S
-from sesong.operators.cleaning import quarantine, with_parsed_fields
+from sesong.operators.cleaning import lines_of, quarantine, with_parsed_fields
 from sesong.operators.warehouse import english_lookup, fact_from_checked
 from sesong.functions.dates import calendar_columns
 from sesong.plans.inputs import Inputs
@@ -29,23 +28,23 @@ from sesong.session import run_folder
 from sesong.sources.tables import read_table
 
 
-def line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, data_dir: str, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """The export lines as a stream of the Parquet files named ``export_lines*.parquet``
-    in ``data_dir`` (a single file or a folder of part files both match)."""
-    schema = read_table(spark, data_dir, "export_lines").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(f"{data_dir.rstrip('/')}/export_lines*.parquet"))
-
+    in ``data_dir`` (a single file or a folder of part files both match).
 
-def _listed(stream: DataFrame, files: DataFrame) -> DataFrame:
-    names = F.broadcast(files.select(F.col("file_name").alias("export_file")))
-    return stream.join(names, "export_file", "left_semi")
+    A micro-batch takes all files that have arrived, or about
+    ``max_bytes_per_trigger`` of them."""
+    schema = read_table(spark, data_dir, "export_lines").schema
+    reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader.parquet(f"{data_dir.rstrip('/')}/export_lines*.parquet")
 
 
 def start_fact_ingest(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True):
     """Start the two ingest queries (fact rows, rejected lines); returns them."""
     inputs = Inputs(spark, data_dir)
-    checked = with_parsed_fields(_listed(line_stream(spark, data_dir), inputs.files))
+    checked = with_parsed_fields(lines_of(line_stream(spark, data_dir), inputs.files))
     fact = fact_from_checked(checked, inputs.dictionary).select(*LINEAGE_FACT)
     rejected = quarantine(checked)
     queries = []
@@ -68,9 +67,9 @@ def streaming_fact_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def _revenue_state(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    checked = with_parsed_fields(_listed(line_stream(spark, data_dir), inputs.files))
+    checked = with_parsed_fields(lines_of(line_stream(spark, data_dir), inputs.files))
     fact = fact_from_checked(checked, inputs.dictionary)
-    base = fact.join(F.broadcast(english_lookup(inputs.dictionary)), "Product_en", "left").select(
+    base = fact.join(english_lookup(inputs.dictionary), "Product_en", "left").select(
         "Product_en", "Product_cz", "Price", *calendar_columns("Date", DEFAULT_CALENDAR))
     return S.seasonal_split(base.where(F.col("PeriodType") == "Normal"))
 

@@ -1,9 +1,11 @@
 """Repeatable loads: incremental appends that survive a stop, revision merges."""
 
 import datetime as dt
+import os
 
 import pytest
 
+from sesong.operators.cleaning import quarantine
 from sesong.plans import loads
 from sesong.plans.inputs import Inputs
 from tests.conftest import write_tables
@@ -59,22 +61,23 @@ def test_incremental_survives_a_stop_before_progress(spark, folder, scratch, mon
     target = f"{scratch}/t"
     inputs = Inputs(spark, folder)
     assert loads.load_increment(spark, inputs, target, 2) == 2
-    real = loads._write_partition
+    real = loads._write_run
     calls = []
 
-    def stop_after_writes(df, path, column):
-        real(df, path, column)
+    def stop_after_writes(df, path, run):
+        real(df, path, run)
         calls.append(path)
         if path.endswith("quarantine"):
             raise RuntimeError("stopped before recording progress")
 
-    monkeypatch.setattr(loads, "_write_partition", stop_after_writes)
+    monkeypatch.setattr(loads, "_write_run", stop_after_writes)
     with pytest.raises(RuntimeError):
         loads.load_increment(spark, inputs, target, 3)
-    monkeypatch.setattr(loads, "_write_partition", real)
+    monkeypatch.setattr(loads, "_write_run", real)
     while loads.load_increment(spark, inputs, target, 1) > 0:
         pass
-    assert rows(loads.read_loaded_fact(spark, target)) == rows(inputs.fact_lineage())
+    assert rows(loads.read_loaded(spark, target)) == rows(inputs.fact_lineage())
+    assert rows(loads.read_loaded(spark, target, "quarantine")) == rows(quarantine(inputs.checked()))
     progress = spark.read.parquet(f"{target}/_progress")
     assert progress.count() == len(FILES)  # the file without lines counts as loaded
 
@@ -89,6 +92,43 @@ def test_revision_upsert_keeps_latest_revision_only(spark, folder, scratch):
     assert {r.revision for r in got.where("batch = 'b1'").collect()} == {2}
 
 
+def test_stop_before_an_empty_file_and_other_run_size(spark, scratch, monkeypatch):
+    # The first pending file has no lines, and the restarted load takes fewer files per run.
+    folder = write_tables(spark, f"{scratch}/in", [r for r in LINES if r[0] != "f1_r1.csv"], FILES, DICT)
+    inputs, target = Inputs(spark, folder), f"{scratch}/t"
+    with monkeypatch.context() as patch:
+        patch.setattr("pyspark.sql.DataFrameWriter.parquet", _failing_progress(spark))
+        with pytest.raises(RuntimeError):
+            loads.load_increment(spark, inputs, target, 4)
+    loads.incremental_fact_load(spark, folder, files_per_run=1, target=target)
+    assert rows(loads.read_loaded(spark, target)) == rows(inputs.fact_lineage())
+
+
+def _failing_progress(spark):
+    from pyspark.sql import DataFrameWriter
+
+    real = DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if path.endswith("_progress"):
+            raise RuntimeError("stopped before recording progress")
+        return real(self, path, *args, **kwargs)
+
+    return parquet
+
+
+def test_first_load_takes_one_run(spark, folder, scratch):
+    loads.incremental_fact_load(spark, folder, target=f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t/_progress").select("load_run").distinct().count() == 1
+
+
+def test_superseded_rejects_leave_the_quarantine(spark, folder, scratch):
+    target = f"{scratch}/q"
+    loads.fact_revision_upsert(spark, folder, waves=3, target=target)
+    assert loads.read_current(spark, target, "quarantine").count() == 0  # revision 2 of b1 has no bad line
+    assert len([d for d in os.listdir(f"{target}/fact") if d.startswith("load_run=")]) <= 3
+
+
 def test_revision_upsert_wave_count_does_not_matter(spark, folder, scratch):
     one = rows(loads.fact_revision_upsert(spark, folder, waves=1, target=f"{scratch}/a"))
     many = rows(loads.fact_revision_upsert(spark, folder, waves=4, target=f"{scratch}/b"))

@@ -1,6 +1,8 @@
 """The physical plan of the flagship report is the one wanted at scale."""
 
 from sesong.plans import reports
+from sesong.plans.inputs import Inputs
+from sesong.plans.lines import revision_diff
 
 
 def plan_lines(df):
@@ -12,8 +14,8 @@ def test_report_plan(spark, data_root):
     text = "\n".join(lines)
     # No Python evaluation in the hot path.
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    # Dimensions and the manifest are broadcast; the lines are never sort-merge joined.
-    assert text.count("BroadcastHashJoin") >= 3 and "SortMergeJoin" not in text
+    # Dimensions are broadcast; the lines are never sort-merge joined.
+    assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
     # The exchange of line-derived rows sits directly on the partial aggregate.
     i = next(k for k, line in enumerate(lines) if "Exchange hashpartitioning(Product_en" in line)
     assert "partial_sum" in lines[i + 1]
@@ -27,13 +29,19 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     assert "DataFilters: [isnotnull(export_file" in scan
 
 
-def test_spread_only_when_scan_is_narrow(spark):
-    from sesong.session import spread_rows
+def test_large_manifest_never_meets_every_line(spark, data_root):
+    # With broadcasts switched off, a manifest of any size is too large for one.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = Inputs(spark, f"{data_root}/sf0.001").checked()
+        text = "\n".join(plan_lines(checked.groupBy("name").agg({"amount": "sum"})))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Join" not in text and text.count("Exchange") == 1
+    assert text.index("Exchange") < text.index("partial_sum")
 
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1).selectExpr("id", "cast(id % 7 as string) AS k")
-    spread = spread_rows(narrow, ("id", "k"))
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(spread.collect()) == sorted(narrow.collect())
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread_rows(wide, ("id",)) is wide
+
+def test_revision_diff_scans_lines_once(spark, data_root):
+    lines = plan_lines(revision_diff(spark, f"{data_root}/sf0.001"))
+    assert sum("FileScan parquet" in line and "belop_m_mva" in line for line in lines) == 1
