@@ -141,34 +141,37 @@ def compare_fingerprints(docs: DataFrame, one: str, other: str, name: str) -> Da
     return docs.withColumn(name, compare(one, other))
 
 
-def followed_by(docs: DataFrame, key: str, columns: list[str], prefix: str = "next_") -> DataFrame:
+def followed_by(docs: DataFrame, key: str, columns: list[str], prefix: str = "next_",
+                keys: DataFrame | None = None) -> DataFrame:
     """``docs`` with the ``columns`` of the row that follows by descending ``key``; the first follows the last.
 
     The range of keys is cut into many parts of like size, each ordered on its
     own; the first row of a part also joins the part before it, so no task has
     to see the whole order.  Null keys come last, and equal keys are ordered by
-    ``columns``.  A single row follows itself."""
+    ``columns``.  A single row follows itself.  ``keys`` may hold the same keys in
+    a table that is cheaper to read, where columns of ``docs`` are computed."""
+    keys = docs if keys is None else keys
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.select(F.percentile_approx(key, [i / parts for i in range(1, parts)], 100 * parts)).first()[0]
+    cuts = keys.select(F.percentile_approx(key, [i / parts for i in range(1, parts)], 100 * parts)).first()[0]
     cuts = np.unique(np.array(cuts or [], np.int64))
 
-    def part_of(keys: pd.Series) -> np.ndarray:
-        known = keys.notna().to_numpy()
-        values = keys.fillna(0).to_numpy(np.int64)
+    def part_of(values: pd.Series) -> np.ndarray:
+        known = values.notna().to_numpy()
+        values = values.fillna(0).to_numpy(np.int64)
         return np.where(known, len(cuts) - np.searchsorted(cuts, values), len(cuts) + 1)
 
     @F.pandas_udf("long")
-    def part(keys: pd.Series) -> pd.Series:
-        return pd.Series(part_of(keys))
+    def part(values: pd.Series) -> pd.Series:
+        return pd.Series(part_of(values))
 
-    rows = docs.select(key).groupBy(part(key).alias("part")).agg(F.max(key).alias("head")).orderBy("part").collect()
+    rows = keys.select(key).groupBy(part(key).alias("part")).agg(F.max(key).alias("head")).orderBy("part").collect()
     heads = {row["part"]: row["head"] for row in rows}
     before = {row["part"]: rows[i - 1]["part"] for i, row in enumerate(rows)}
 
     @F.pandas_udf("array<long>")
-    def places(keys: pd.Series) -> pd.Series:
-        own = part_of(keys)
-        return pd.Series([[p, before[p]] if pd.isna(k) or k == heads[p] else [p] for p, k in zip(own, keys)])
+    def places(values: pd.Series) -> pd.Series:
+        own = part_of(values)
+        return pd.Series([[p, before[p]] if pd.isna(k) or k == heads[p] else [p] for p, k in zip(own, values)])
 
     order = [F.col("_copy"), F.col(key).desc_nulls_last(), *columns]
     window = Window.partitionBy("_part").orderBy(*order)

@@ -26,8 +26,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The edited version ends with the beginning of the next document instead of
     its own last third.  ``near_edited`` should stay well above ``near_next``,
     the likeness to the unrelated next document."""
-    docs = fingerprints.fingerprint_documents(_documents(spark, folder, "doc_id", "text"))
-    docs = fingerprints.followed_by(docs, "doc_id", ["text", "fingerprint"])
+    texts = _documents(spark, folder, "doc_id", "text")
+    docs = fingerprints.fingerprint_documents(texts)
+    docs = fingerprints.followed_by(docs, "doc_id", ["text", "fingerprint"], keys=texts)
     n = F.char_length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
