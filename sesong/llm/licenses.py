@@ -64,6 +64,10 @@ def phrase_places(words: Column, phrase: list[str]) -> Column:
     return F.filter(starts, stands)
 
 
+def _finder(phrase: list[str]):
+    return lambda words: phrase_places(words, phrase)
+
+
 def _strings(values) -> Column:
     return F.array(*map(F.lit, values))
 
@@ -113,16 +117,18 @@ def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", p
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("doc_id", "text"))
     known = sorted({word for notice in (*phrases, *templates) for word in notice.split()})
-    scanned = docs.withColumn("words", words_of(F.lower("text"))).select(
-        "doc_id", "text_key", "text", F.size("words").cast("long").alias("n_words"),
-        F.array_intersect("words", _strings(known)).alias("common"))
+    # A text is split once: the lambda's argument stands for the words, and the generator for its results.
+    facts = F.transform(F.array(words_of(F.lower("text"))), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"), F.array_intersect(words, _strings(known)).alias("common")))
+    scanned = docs.select("doc_id", "text_key", "text", F.inline(facts))
     none = F.array().cast("array<int>")
     columns = []
     for i, phrase in enumerate(phrases):
         parts = phrase.split()
         possible = F.size(F.array_intersect("common", _strings(parts))) == len(set(parts))
-        exact = words_of(F.translate("text", CAPITALS, SMALL))
-        columns.append(F.when(possible, phrase_places(exact, parts)).otherwise(none).alias(f"places_{i}"))
+        exact = F.array(words_of(F.translate("text", CAPITALS, SMALL)))
+        places = F.flatten(F.transform(exact, _finder(parts)))
+        columns.append(F.when(possible, places).otherwise(none).alias(f"places_{i}"))
     scanned = checkpointed(scanned.select("doc_id", "text_key", "n_words", "common", *columns))
     matches = broadcast_if_small(matching_templates(docs, scanned, templates, share))
     names = [F.when(F.size(f"places_{i}") > 0, F.lit(label)) for i, label in enumerate(phrases.values())]
