@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from sesong.operators.warehouse import sales_fact
+from sesong.sources import export_csv
 from sesong.sources.export_csv import read_export_folder
 
 # Made-up export files: the second has reordered columns and float-like date
@@ -64,3 +65,15 @@ def test_fact_from_csv_files(spark, scratch):
         ("Ice cream", 1, D("30.00"), dt.date(2019, 4, 30)), ("Coffee", 2, D("1234.50"), dt.date(2020, 2, 29)),
         ("Vaffel", 1, D("45.00"), dt.date(2023, 8, 31)), ("Coffee", -1, D("-20.00"), dt.date(2023, 9, 1)),
         ("Coffee", 1, None, dt.date(2023, 9, 2))], key=str)
+
+
+def test_quoted_extra_and_missing_columns(spark, scratch):
+    # Made-up exports: a quoted header with a seventh column first, and one without the quantity.
+    with open(f"{scratch}/Data_a.csv", "w", encoding="utf-8") as out:
+        out.write('"Merknad","År","Måned","Dag","Varegruppe","Antall","Beløp m/mva"\n"a, b","2023","5","1","Iskrem","2","35,00"\n')
+    with open(f"{scratch}/Data_b.csv", "w", encoding="utf-8") as out:
+        out.write('År,Måned,Dag,Varegruppe,Beløp m/mva\n2023,6,2,Kaffe,"10,00"\n')
+    lines, _ = export_csv.read_export_lines(spark, f"{scratch}/Data_*.csv")
+    assert sorted(map(tuple, lines.collect())) == [
+        ("Data_a.csv", 2, "2023", "5", "1", "Iskrem", "2", "35,00"),
+        ("Data_b.csv", 2, "2023", "6", "2", "Kaffe", None, "10,00")]
