@@ -96,6 +96,13 @@ def shared_english_names(dictionary: DataFrame) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
+def translation_by_form(dictionary: DataFrame) -> DataFrame:
+    """``form`` and ``en``: the current English name for each normal form of a Norwegian name."""
+    return (dictionary.where(F.col("name_no").isNotNull())
+            .select(normal_form(F.col("name_no")).alias("form"), "row_no", empty_as_null("name_en").alias("en"))
+            .groupBy("form").agg(F.max(F.struct("row_no", "en")).getField("en").alias("en")))
+
+
 def normalized_translation(names: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Exact and normal-form translation of each distinct name.
 
@@ -105,12 +112,8 @@ def normalized_translation(names: DataFrame, dictionary: DataFrame) -> DataFrame
     distinct = names.where(F.col("varegruppe").isNotNull()).distinct()
     exact = current_translation(dictionary).select(
         F.col("NO").alias("varegruppe"), F.col("EN").alias("exact_en"), F.lit(True).alias("_exact"))
-    by_form = (dictionary.where(F.col("name_no").isNotNull())
-               .select(normal_form(F.col("name_no")).alias("_form"), "row_no",
-                       empty_as_null("name_en").alias("en"))
-               .groupBy("_form")
-               .agg(F.max(F.struct("row_no", "en")).getField("en").alias("normal_en"))
-               .withColumn("_normal", F.lit(True)))
+    by_form = translation_by_form(dictionary).select(
+        F.col("form").alias("_form"), F.col("en").alias("normal_en"), F.lit(True).alias("_normal"))
     out = (distinct.withColumn("_form", normal_form(F.col("varegruppe")))
            .join(exact, "varegruppe", "left")
            .join(by_form, "_form", "left"))
@@ -118,6 +121,35 @@ def normalized_translation(names: DataFrame, dictionary: DataFrame) -> DataFrame
     return out.select("varegruppe", "exact_en", "normal_en", rescued.alias("rescued"))
 
 
+# A dictionary row's number fits into so many bits, so a rank and the row share one long.
+ROW_BITS = 40
+
+
+def closest_entries(names: DataFrame, dictionary: DataFrame, name_col: str = "Category", blocks: int = 16) -> DataFrame:
+    """``names`` (one row per name) with the dictionary entry closest to each name.
+
+    Names compare in their normal form.  The longest dictionary name that is the
+    name, or its beginning up to a space, comes first; else the name with the
+    smallest edit distance; of equals the last row.  Adds ``suggested_no``,
+    ``suggested_en`` and ``distance``, null when the dictionary has no names.
+
+    Every name meets the dictionary block by block, and only the best rank of
+    each name is kept while the blocks stream by."""
+    entries = (dictionary.where(F.col("name_no").isNotNull())
+               .select("row_no", "name_no", empty_as_null("name_en").alias("name_en"),
+                       normal_form(F.col("name_no")).alias("_entry")).where("_entry <> ''"))
+    formed = names.withColumn("_form", normal_form(F.col(name_col)))
+    asked = formed.select(name_col, "_form", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    met = asked.join(entries.select("row_no", "_entry", F.pmod("row_no", F.lit(blocks)).cast("int").alias("_block")), "_block")
+    begins = (F.col("_form") == F.col("_entry")) | F.startswith("_form", F.concat("_entry", F.lit(" ")))
+    rank = F.when(begins, -F.length("_entry")).otherwise(F.levenshtein("_form", "_entry")).cast("bigint")
+    best = met.groupBy(name_col).agg(F.min(F.shiftleft(rank, ROW_BITS) - F.col("row_no")).alias("_best"))
+    chosen = best.select(name_col, F.pmod(-F.col("_best"), F.lit(1 << ROW_BITS)).alias("row_no")).join(entries, "row_no")
+    return formed.join(chosen, name_col, "left").select(
+        *names.columns, F.col("name_no").alias("suggested_no"), F.col("name_en").alias("suggested_en"),
+        F.levenshtein("_form", "_entry").alias("distance"))
+
+
 def translate_columns(df: DataFrame, dictionary: DataFrame, columns=None) -> DataFrame:
     """Replace whole cells by their current English name in each of ``columns``
     (default: every string column), each column matched once on its own

@@ -8,7 +8,9 @@ aggregate; the report sort then ranges over products, not sales lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sesong.config import DEFAULT_THRESHOLDS, Thresholds
@@ -25,18 +27,19 @@ def exclude_period(base: DataFrame, enabled: bool = True) -> DataFrame:
     return base.where(F.col("PeriodType") == "Normal") if enabled else base
 
 
-def seasonal_split(base: DataFrame, measure: str = "Price", keys=KEYS, names=REVENUE_NAMES) -> DataFrame:
+def seasonal_split(base: DataFrame, measure: str = "Price", keys=KEYS, names=REVENUE_NAMES, more=()) -> DataFrame:
     """Total, in-season and off-season sums of ``measure`` per key.
 
     A row adds to the in-season sum only when IsSeason is 1 and to the
     off-season sum only when it is 0; any other row adds 0 to both.  Sums
-    skip nulls and are null when only nulls are summed."""
+    skip nulls and are null when only nulls are summed.  ``more`` adds aggregates."""
     m, flag, zero = F.col(measure), F.col("IsSeason"), F.lit(0)
     total, seasonal, offseason = names
     return base.groupBy(*keys).agg(
         F.sum(m).alias(total),
         F.sum(F.when(flag == 1, m).otherwise(zero)).alias(seasonal),
         F.sum(F.when(flag == 0, m).otherwise(zero)).alias(offseason),
+        *more,
     )
 
 
@@ -104,3 +107,38 @@ def seasonality_report(base: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
 def filter_class(report: DataFrame, label: str) -> DataFrame:
     """Only the products of one class, in the report's order."""
     return report.where(F.col("Seasonality_Class") == label)
+
+
+def class_history(base: DataFrame, first_end: dt.date, last_end: dt.date, months: int = 12,
+                  thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Each product's class over trailing ``months`` months, as runs of month ends with the same class.
+
+    Columns Product_en, Seasonality_Class, valid_from, valid_to (the run's first
+    and last month end) and is_current (the run reaches ``last_end``).  A month
+    end whose months hold no row of the product ends the run.
+
+    The lines are summed per product and month once; only those sums are then
+    added up again for each month end that they count for."""
+    def number(d):
+        return d.year * 12 + d.month - 1
+
+    first, last = number(first_end), number(last_end)
+    month = F.year("Date") * 12 + F.month("Date") - 1
+    dated = base.where(F.col("Product_en").isNotNull()).withColumn("month", month)
+    monthly = seasonal_split(dated.where(F.col("month").between(first - months + 1, last)), keys=("Product_en", "month"))
+    ends = F.sequence(F.greatest("month", F.lit(first)), F.least(F.col("month") + (months - 1), F.lit(last)))
+    total, seasonal = REVENUE_NAMES[:2]
+    trailing = (monthly.withColumn("end", F.explode(ends)).groupBy("Product_en", "end")
+                .agg(F.sum(total).alias(total), F.sum(seasonal).alias(seasonal)))
+    classed = trailing.select("Product_en", "end", classify_share(safe_share(seasonal, total), thresholds)
+                              .alias("Seasonality_Class"))
+    # Within a run, the month's number and its place among the class's months grow alike.
+    place = F.row_number().over(Window.partitionBy("Product_en", "Seasonality_Class").orderBy("end"))
+    runs = (classed.withColumn("run", F.col("end") - place).groupBy("Product_en", "Seasonality_Class", "run")
+            .agg(F.min("end").alias("from"), F.max("end").alias("to")))
+
+    def month_end(n):
+        return F.last_day(F.make_date(F.floor(F.col(n) / 12).cast("int"), F.col(n) % 12 + 1, F.lit(1)))
+
+    return runs.select("Product_en", "Seasonality_Class", month_end("from").alias("valid_from"),
+                       month_end("to").alias("valid_to"), (F.col("to") == last).alias("is_current"))

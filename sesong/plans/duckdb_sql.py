@@ -703,3 +703,89 @@ LEFT JOIN (SELECT * FROM forms WHERE rn = 1) f ON lower(trim(nfc_normalize(n.var
 
 PARAMETERIZED_SEASONALITY_REPORT_SQL = SEASONALITY_REPORT_SQL
 STREAMING_PRODUCT_REVENUE_SQL = SEASONAL_SHARE_REPORT_SQL
+
+# Yearly control totals of the published sales base.
+SALES_BASE_TOTALS_SQL = _base_ctes() + """
+SELECT "Year", count(*) AS lines, count(DISTINCT "Product_en") AS products, CAST(sum("Amount_pcs") AS BIGINT) AS pieces,
+       CAST(coalesce(sum("Price"), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(CASE WHEN "IsSeason" = 1 THEN "Price" END), 0) AS DECIMAL(28,2)) AS season_revenue
+FROM base GROUP BY "Year"
+"""
+
+MONTH_TO_DATE_REVENUE_SQL = _DAILY + """,
+may AS (
+    SELECT d."Date", d."IsSeason", d.revenue,
+           (SELECT CAST(sum(e.revenue) AS DECIMAL(28,2)) FROM daily e
+            WHERE e."Date" BETWEEN date_trunc('month', d."Date") AND d."Date") AS month_to_date
+    FROM daily d WHERE month(d."Date") = 5
+)
+SELECT a.*, b.month_to_date AS prior_month_to_date,
+       CASE WHEN b.month_to_date <> 0
+            THEN CAST(a.month_to_date AS DOUBLE) / CAST(b.month_to_date AS DOUBLE) - 1 END AS growth
+FROM may a LEFT JOIN may b ON b."Date" = a."Date" - INTERVAL 1 YEAR
+"""
+
+# Month ends are joined with the sales of their twelve months; a run starts where the month end before has another class.
+SEASONALITY_CLASS_HISTORY_SQL = _base_ctes() + """,
+ends AS (
+    SELECT last_day(CAST(t.d AS DATE)) AS month_end, CAST(t.d AS DATE) - INTERVAL 11 MONTH AS since
+    FROM (SELECT unnest(generate_series(TIMESTAMP '2019-12-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS d) t
+),
+sums AS (
+    SELECT b."Product_en", e.month_end, sum(b."Price") AS t,
+           sum(CASE WHEN b."IsSeason" = 1 THEN b."Price" ELSE 0 END) AS s
+    FROM (SELECT "Product_en", "Date", "IsSeason", sum("Price") AS "Price" FROM base GROUP BY 1, 2, 3) b
+    JOIN ends e ON b."Date" BETWEEN e.since AND e.month_end
+    WHERE b."Product_en" IS NOT NULL GROUP BY 1, 2
+),
+classed AS (
+    SELECT "Product_en", month_end,
+           CASE WHEN t = 0 THEN 'NonSeasonal' WHEN CAST(s AS DOUBLE) / CAST(t AS DOUBLE) >= 0.70 THEN 'Seasonal'
+                WHEN CAST(s AS DOUBLE) / CAST(t AS DOUBLE) <= 0.30 THEN 'NonSeasonal' ELSE 'Mixed' END AS class
+    FROM sums
+),
+marked AS (
+    SELECT c.*, p.class IS NULL AS starts
+    FROM classed c LEFT JOIN classed p ON p."Product_en" = c."Product_en" AND p.class = c.class
+     AND p.month_end = last_day(CAST(date_trunc('month', c.month_end) - INTERVAL 1 DAY AS DATE))
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END) OVER (PARTITION BY "Product_en" ORDER BY month_end) AS run FROM marked
+)
+SELECT "Product_en", class AS "Seasonality_Class", min(month_end) AS valid_from, max(month_end) AS valid_to,
+       max(month_end) = DATE '2025-12-31' AS is_current
+FROM numbered GROUP BY "Product_en", class, run
+"""
+
+# Seasonality on the latest revisions without repeated lines, names in their normal form.
+CORRECTED_SEASONALITY_REPORT_SQL = _LINES + """,
+forms AS (
+    SELECT lower(trim(nfc_normalize(name_no))) AS form, arg_max(coalesce(name_en, ''), row_no) AS en
+    FROM product_dictionary WHERE name_no IS NOT NULL GROUP BY 1
+),
+sales AS (
+    SELECT CASE WHEN f.form IS NULL THEN lower(trim(nfc_normalize(c.n_varegruppe))) ELSE NULLIF(f.en, '') END AS product,
+           c.amount, month(c.sale_date) BETWEEN 5 AND 8 AS season,
+           x.revision = (SELECT max(y.revision) FROM export_files y WHERE y.batch = x.batch)
+             AND row_number() OVER (PARTITION BY c.export_file, c.line_no) = 1 AS counted
+    FROM checked c JOIN export_files x ON x.file_name = c.export_file
+    LEFT JOIN forms f ON f.form = lower(trim(nfc_normalize(c.n_varegruppe)))
+    WHERE c.reason IS NULL AND year(c.sale_date) IN (2019, 2023, 2024, 2025)
+),
+sums AS (
+    SELECT product AS "Product_en", CAST(sum(amount) FILTER (WHERE counted) AS DECIMAL(28,2)) AS "Total_Revenue",
+           CAST(sum(CASE WHEN season THEN amount ELSE 0 END) FILTER (WHERE counted) AS DECIMAL(28,2)) AS "Seasonal_Revenue",
+           CAST(sum(CASE WHEN season THEN 0 ELSE amount END) FILTER (WHERE counted) AS DECIMAL(28,2)) AS "Offseason_Revenue",
+           CAST(coalesce(sum(amount) FILTER (WHERE NOT counted), 0) AS DECIMAL(28,2)) AS "Removed_Revenue"
+    FROM sales GROUP BY product HAVING bool_or(counted)
+),
+shares AS (
+    SELECT *, CASE WHEN "Total_Revenue" = 0 THEN CAST(0.0 AS DOUBLE)
+                   ELSE CAST("Seasonal_Revenue" AS DOUBLE) / CAST("Total_Revenue" AS DOUBLE) END AS "Seasonal_Share"
+    FROM sums
+)
+SELECT "Product_en", "Total_Revenue", "Seasonal_Revenue", "Offseason_Revenue", "Seasonal_Share",
+       CASE WHEN "Seasonal_Share" >= 0.70 THEN 'Seasonal' WHEN "Seasonal_Share" <= 0.30 THEN 'NonSeasonal'
+            ELSE 'Mixed' END AS "Seasonality_Class", "Removed_Revenue"
+FROM shares
+"""

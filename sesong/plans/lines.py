@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sesong.config import RAW_COLUMNS, RULE_INCOMPLETE_DATE
+from sesong.config import RAW_COLUMNS, RAW_TO_WAREHOUSE, RULE_INCOMPLETE_DATE
 from sesong.functions.dates import assemble_date, whole_number
 from sesong.functions.numbers import parse_amount, parse_quantity
 from sesong.functions.text import iso_date_text, null_tokens
 from sesong.operators import cleaning
 from sesong.operators.lookup import translate, untranslated
 from sesong.plans.inputs import Inputs
+from sesong.session import run_folder
+from sesong.sources.export_csv import read_export_lines
 
 
 def read_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +164,24 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.withColumn("change", change).where("change is not null").select(
         "batch", "line_no", "change", F.col("old.belop_m_mva").alias("old_amount"),
         F.col("new.belop_m_mva").alias("new_amount"))
+
+
+def compare_export_files(spark: SparkSession, csv_folder: str, lines: DataFrame) -> DataFrame:
+    """Load the export CSV files of ``csv_folder`` into a table and compare each record with the line table.
+
+    One row per line that the files or ``lines`` hold for them, with the file's
+    six values.  ``comparison`` is 'same', 'different', 'text_only' (no such row
+    in ``lines``) or 'table_only' (no such record in the file)."""
+    path = f"{run_folder(spark, 'raw_export_load')}/export_lines"
+    cleaning.null_missing(read_export_lines(spark, csv_folder)[0]).write.parquet(path)
+    loaded = spark.read.parquet(path)
+    files = spark.read.format("binaryFile").load(csv_folder).select(F.element_at(F.split("path", "/"), -1).alias("export_file"))
+    table = cleaning.null_missing(lines.join(files, "export_file", "left_semi")).select(loaded.columns)
+    values, in_file = F.struct(*RAW_COLUMNS), F.col("in_file")
+    both = (loaded.withColumn("in_file", F.lit(True)).unionByName(table.withColumn("in_file", F.lit(False)))
+            .groupBy("export_file", "line_no")
+            .agg(F.max(F.when(in_file, values)).alias("text"), F.max(F.when(~in_file, values)).alias("row")))
+    comparison = (F.when(F.col("row").isNull(), "text_only").when(F.col("text").isNull(), "table_only")
+                  .when(F.col("text") == F.col("row"), "same").otherwise("different"))
+    return both.select("export_file", "line_no", *[F.col(f"text.{c}").alias(RAW_TO_WAREHOUSE[c]) for c in RAW_COLUMNS],
+                       comparison.alias("comparison"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sesong.functions.numbers import safe_share
 from sesong.operators import profiles as P
-from sesong.operators.warehouse import date_dimension
+from sesong.operators.warehouse import date_dimension, filter_month
 from sesong.plans.inputs import Inputs
 
 def _zero():
@@ -107,6 +107,22 @@ def rolling_28_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.count(F.lit(1)).over(w).cast("int").alias("days_in_window"))
 
 
+def month_to_date_revenue(spark: SparkSession, data_dir: str, month: int = 5) -> DataFrame:
+    """Revenue of each day of one month, and so far in that month, against the same day a year earlier.
+
+    29 February compares with 28 February.  As in the rolling revenue, the
+    windows run over calendar days only."""
+    daily = filter_month(_daily(spark, data_dir), month)
+    so_far = Window.partitionBy("Year").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    # Numbered 100 to a year, the day a year earlier lies 100 back, or 101 where that year lacks it.
+    a_year_back = Window.orderBy(F.col("Year") * 100 + F.dayofmonth("Date")).rangeBetween(-101, -100)
+    sums = daily.withColumn("month_to_date", F.sum("revenue").over(so_far).cast("decimal(28,2)"))
+    both = sums.withColumn("prior_month_to_date", F.last("month_to_date").over(a_year_back))
+    now, prior = F.col("month_to_date").cast("double"), F.col("prior_month_to_date").cast("double")
+    return both.select("Date", "IsSeason", "revenue", "month_to_date", "prior_month_to_date",
+                       F.when(prior != 0, now / prior - 1).alias("growth"))
+
+
 def calendar_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days on which no fact row records a sale."""
     inputs = Inputs(spark, data_dir)

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sesong.config import DEFAULT_CALENDAR, Thresholds
-from sesong.functions.numbers import share_percent
+from sesong.functions.dates import calendar_columns
+from sesong.functions.numbers import classify_share, safe_share, share_percent
+from sesong.functions.text import normal_form
 from sesong.operators import seasonality as S
+from sesong.operators.lookup import translation_by_form
 from sesong.plans.inputs import Inputs
 
 
@@ -74,6 +77,50 @@ def season_share_by_header_layout(spark: SparkSession, data_dir: str) -> DataFra
         *keys, *S.REVENUE_NAMES, "Seasonal_Share")
 
 
+def seasonality_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product was in which seasonality class, judged at every month end by its last twelve months."""
+    calendar = DEFAULT_CALENDAR
+    return S.class_history(Inputs(spark, data_dir).base(), calendar.start.replace(month=12, day=31), calendar.end)
+
+
+def corrected_seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonality of each product on corrected sales, and the revenue that the corrections remove.
+
+    Only the latest revision of a batch counts, copies of a line count once, and
+    spellings that differ in case, outer spaces or Unicode form are one product.
+
+    Lines are reduced to one row per file and name before they meet the
+    revisions, and to one row per name before the names are normalised."""
+    inputs = Inputs(spark, data_dir)
+    loaded = inputs.checked().where(F.col("reason").isNull())
+    sales = S.exclude_period(loaded.select("export_file", "line_no", "name", F.col("amount").alias("Price"),
+                                           *calendar_columns("sale_date", inputs.calendar)))
+    # Copies are equal in all columns, so grouping by all of them leaves each line once.
+    once = (sales.groupBy("export_file", "line_no", "name", "Price", "IsSeason")
+            .agg((F.count("*") - 1).alias("repeats")))
+    repeated = once.withColumn("repeated", (F.col("Price") * F.col("repeats")).cast("decimal(28,2)"))
+    per_file = S.seasonal_split(repeated, keys=("export_file", "name"), more=[F.sum("repeated").alias("repeated")])
+
+    newest = inputs.files.groupBy("batch").agg(F.max("revision").alias("newest"))
+    superseded = (inputs.files.join(newest, "batch").where("revision < newest")
+                  .select(F.col("file_name").alias("export_file"), F.lit(True).alias("superseded")))
+    counted = F.col("superseded").isNull()
+    removed = F.coalesce("repeated", F.lit(0)) + F.when(counted, 0).otherwise(F.coalesce("Total_Revenue", F.lit(0)))
+    per_name = per_file.join(superseded, "export_file", "left").groupBy("name").agg(
+        F.max(counted).alias("counted"), F.sum(removed).alias("removed"),
+        *[F.sum(F.when(counted, F.col(c))).alias(c) for c in S.REVENUE_NAMES])
+
+    forms = translation_by_form(inputs.dictionary).withColumn("known", F.lit(True))
+    named = per_name.withColumn("form", normal_form("name")).join(forms, "form", "left")
+    product = F.when(F.col("known"), F.col("en")).otherwise(F.col("form")).alias("Product_en")
+    totals = named.groupBy(product).agg(
+        F.max("counted").alias("counted"), F.sum("removed").cast("decimal(28,2)").alias("Removed_Revenue"),
+        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in S.REVENUE_NAMES]).where("counted")
+    share = safe_share("Seasonal_Revenue", "Total_Revenue")
+    return totals.select("Product_en", *S.REVENUE_NAMES, share.alias("Seasonal_Share"),
+                         classify_share(share).alias("Seasonality_Class"), "Removed_Revenue")
+
+
 # The caller's choices, bound as typed parameters: which sales count, and where the classes begin.
 COUNTED_SALES_SQL = "SELECT * FROM {base} WHERE PeriodType = 'Normal' OR NOT :exclude"
 CLASSED_SHARES_SQL = """

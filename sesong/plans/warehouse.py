@@ -20,6 +20,7 @@ from sesong.operators.warehouse import FACT_COLUMNS, date_dimension, sales_base
 from sesong.plans.inputs import Inputs
 from sesong.session import remove_folder, run_folder
 from sesong.sources.sinks import read_csv, read_locale_fact, write_csv, write_locale_csv
+from sesong.sources.tables import register_view
 
 DIMENSION_SCHEMA = "Product_no string, Product_en string, Product_cz string"
 QUARANTINE_COLUMNS = ("export_file", "line_no", *RAW_COLUMNS, "reason")
@@ -148,6 +149,21 @@ def sales_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).base()
 
 
+# Control totals per year, read from the published sales base by its name.
+YEARLY_TOTALS_SQL = """
+SELECT Year, count(*) AS lines, count(DISTINCT Product_en) AS products, sum(Amount_pcs) AS pieces,
+       CAST(coalesce(sum(Price), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(Price) FILTER (WHERE IsSeason = 1), 0) AS DECIMAL(28,2)) AS season_revenue
+FROM v_Sales_Base GROUP BY Year
+"""
+
+
+def sales_base_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales base as the view ``v_Sales_Base``, replacing an earlier one; returns its yearly totals."""
+    register_view(sales_base_build(spark, data_dir), "v_Sales_Base")
+    return spark.sql(YEARLY_TOTALS_SQL)
+
+
 def pandemic_excluded_base(spark: SparkSession, data_dir: str, exclude: bool = True) -> DataFrame:
     """Sales-base rows left once the pandemic years (and dates off the calendar) are excluded."""
     base = Inputs(spark, data_dir).base()

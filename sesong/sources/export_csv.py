@@ -2,51 +2,57 @@
 
 Each export file carries its own header, and files come in several column
 orders, so one multi-file CSV scan (which aligns columns by position) would
-silently swap values.  Here every file is scanned once without a header; the
-header of each file (its first line) comes from a text scan of the files'
-first splits; the values are then picked by name per file with
-``array_position`` on that header.  Nothing but aggregates of file names
-reaches the driver.
-
-Line numbers count records from 1 (the header) within a file.  They are
-computed without a global window: per input split, its first row id and row
-count; per file, the running offset of its splits; then offset plus position.
+silently swap values.  Quoted fields may hold line breaks, so a file is read
+whole by one task, its values are picked by its own header's names, and its
+records are numbered as they are read; files spread over the tasks and no
+shuffle is needed.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sesong.config import HEADER_TO_COLUMN
 from sesong.sources.tables import ExportTables
 
-_CSV = {"sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8",
-        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
+ROWS_PER_BATCH = 10_000
 
 
 def _base_name(path_col) -> F.Column:
     return F.element_at(F.split(path_col, "/"), -1)
 
 
-def with_line_numbers(df: DataFrame) -> DataFrame:
-    """Add ``line_no`` (1-based record number within each file) to rows that
-    carry ``_path``, ``_block`` (split start) and ``_rid`` (row id increasing
-    in read order within a task)."""
-    splits = df.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    joined = df.join(offsets.select("_path", "_block", "_first", "_offset"), ["_path", "_block"])
-    return joined.withColumn("line_no", F.col("_offset") + F.col("_rid") - F.col("_first") + 1)
+def read_records(spark: SparkSession, paths, columns: dict[str, str]) -> DataFrame:
+    """``file_name``, ``line_no`` and the chosen columns of every data record of comma CSV files.
 
+    ``columns`` maps header names to column names.  A column that a file lacks
+    and an empty field are null; other columns are left out.  ``line_no`` counts
+    records, the header being 1; a byte-order mark and blank lines don't count."""
+    names = ["file_name", "line_no", *columns.values()]
+    types = [pa.string(), pa.int64(), *[pa.string()] * len(columns)]
 
-def _scan(spark: SparkSession, paths, schema: str) -> DataFrame:
-    df = spark.read.schema(schema).options(header="false", **_CSV).csv(paths)
-    return df.select("*", F.col("_metadata.file_path").alias("_path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_rid"))
+    def parse(batches):
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for name, text in zip(*batch.columns):
+                content = io.StringIO(text.as_py().removeprefix("\ufeff"), newline="")
+                records = filter(None, csv.reader(content))
+                header = next(records, [])
+                places = [header.index(h) if h in header else len(header) for h in columns]
+                rows = ((name.as_py(), line_no, *(r[i] or None if i < min(len(r), len(header)) else None for i in places))
+                        for line_no, r in enumerate(records, 2))
+                for part in batched(rows, ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names)
+
+    texts = spark.read.text(paths, wholetext=True).select("_metadata.file_name", "value")
+    return texts.mapInArrow(parse, ", ".join(f"{n} {'bigint' if n == 'line_no' else 'string'}" for n in names))
 
 
 def file_headers(spark: SparkSession, paths) -> DataFrame:
@@ -69,19 +75,8 @@ def read_export_lines(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]
     """The lines of export CSV files, each aligned by its own header, and the
     headers.  Columns may be quoted, in any order, and more than the six; one
     that a file lacks is null.  Returns (lines, headers); lines have the line-table columns."""
-    headers = file_headers(spark, paths)
-    names = header_names("header_line")
-    width = headers.select(F.max(F.size(names))).first()[0] or len(HEADER_TO_COLUMN)
-    raw_cols = [f"_c{i}" for i in range(width)]
-    rows = with_line_numbers(_scan(spark, paths, ", ".join(f"{c} string" for c in raw_cols)))
-    positions = headers.select("_path", "file_name", *[
-        F.array_position(names, h).cast("int").alias(f"_pos_{col}") for h, col in HEADER_TO_COLUMN.items()])
-    joined = rows.where(F.col("line_no") > 1).join(positions, "_path")
-    values = F.array(*[F.col(c) for c in raw_cols])
-    picked = [F.when(F.col(f"_pos_{col}") > 0, F.element_at(values, F.col(f"_pos_{col}"))).alias(col)
-              for col in HEADER_TO_COLUMN.values()]
-    lines = joined.select(F.col("file_name").alias("export_file"), F.col("line_no").cast("bigint"), *picked)
-    return lines, headers
+    lines = read_records(spark, paths, HEADER_TO_COLUMN).withColumnRenamed("file_name", "export_file")
+    return lines, file_headers(spark, paths)
 
 
 def manifest_from_headers(headers: DataFrame) -> DataFrame:
@@ -95,21 +90,13 @@ def manifest_from_headers(headers: DataFrame) -> DataFrame:
         F.regexp_extract(name, r"_(b[0-9A-Za-z]+)_", 1).alias("batch"),
         F.regexp_extract(name, r"_r(\d+)\.csv$", 1).try_cast("int").alias("revision"),
         period.alias("period_start"), F.last_day(period).alias("period_end"),
-        "header_line", F.col("_mtime").cast("timestamp_ntz").alias("exported_at"))
+        F.array_join(header_names("header_line"), ",").alias("header_line"), F.col("_mtime").cast("timestamp_ntz").alias("exported_at"))
 
 
 def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
     """The dictionary CSV (``ID, NO, EN, CZ`` by header name) with ``row_no`` in file order."""
-    rows = with_line_numbers(_scan(spark, path, "_c0 string, _c1 string, _c2 string, _c3 string"))
-    headers = file_headers(spark, path)
-    names = header_names("header_line")
-    wanted = {"ID": "id", "NO": "name_no", "EN": "name_en", "CZ": "name_cz"}
-    positions = headers.select("_path", *[F.array_position(names, h).cast("int").alias(f"_pos_{c}")
-                                          for h, c in wanted.items()])
-    values = F.array(F.col("_c0"), F.col("_c1"), F.col("_c2"), F.col("_c3"))
-    joined = rows.where(F.col("line_no") > 1).join(positions, "_path")
-    return joined.select((F.col("line_no") - 1).cast("bigint").alias("row_no"), *[
-        F.when(F.col(f"_pos_{c}") > 0, F.element_at(values, F.col(f"_pos_{c}"))).alias(c) for c in wanted.values()])
+    rows = read_records(spark, path, {"ID": "id", "NO": "name_no", "EN": "name_en", "CZ": "name_cz"})
+    return rows.select((F.col("line_no") - 1).alias("row_no"), "id", "name_no", "name_en", "name_cz")
 
 
 def read_export_folder(spark: SparkSession, folder: str, pattern: str = "Data*.csv",

@@ -4,8 +4,10 @@ import datetime as dt
 from decimal import Decimal as D
 
 from sesong.operators.warehouse import sales_fact
+from sesong.plans.lines import compare_export_files
 from sesong.sources import export_csv
 from sesong.sources.export_csv import read_export_folder
+from tests.conftest import LINE_SCHEMA
 
 # Made-up export files: the second has reordered columns and float-like date
 # parts; the first has both decimal marks, a repeated line, a partial date and
@@ -77,3 +79,21 @@ def test_quoted_extra_and_missing_columns(spark, scratch):
     assert sorted(map(tuple, lines.collect())) == [
         ("Data_a.csv", 2, "2023", "5", "1", "Iskrem", "2", "35,00"),
         ("Data_b.csv", 2, "2023", "6", "2", "Kaffe", None, "10,00")]
+
+
+def test_files_are_compared_with_the_line_table(spark, scratch):
+    # Made-up exports: line breaks, doubled quotes and blank lines in one, only a header in the other.
+    with open(f"{scratch}/Data_a.csv", "w", encoding="utf-8", newline="") as out:
+        out.write('\ufeffMerknad,År,Måned,Dag,Varegruppe,Antall,Beløp m/mva\r\n"a\r\n""b"", c",2023,5,1, Is ,2,"35,00"\r\n\r\n'
+                  ',2023,5,2,Kaffe,"NA","1,00"\r\n,2023,5,3,Te,1,2\r\n')
+    with open(f"{scratch}/Data_b.csv", "w", encoding="utf-8") as out:
+        out.write("År,Måned,Dag,Varegruppe,Antall,Beløp m/mva")
+    rows = [("Data_a.csv", 2, "2023", "5", "1", " Is ", "2", "35,00")] * 2 + [
+        ("Data_a.csv", 3, "2023", "5", "2", "Kaffe", None, "1,50"), ("Data_b.csv", 2, "2023", "5", "2", "Kaffe", "1", "1"),
+        ("Data_c.csv", 2, "2023", "5", "2", "Kaffe", "1", "1")]
+    got = compare_export_files(spark, scratch, spark.createDataFrame(rows, LINE_SCHEMA))
+    assert sorted(map(tuple, got.collect())) == [
+        ("Data_a.csv", 2, "2023", "5", "1", " Is ", "2", "35,00", "same"),
+        ("Data_a.csv", 3, "2023", "5", "2", "Kaffe", None, "1,00", "different"),
+        ("Data_a.csv", 4, "2023", "5", "3", "Te", "1", "2", "text_only"),
+        ("Data_b.csv", 2, None, None, None, None, None, None, "table_only")]
