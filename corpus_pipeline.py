@@ -30,7 +30,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as often as their source's share of the mix asks for."""
-    sizes = checkpointed(docs.select("source", mixing.word_count().alias("size")))
+    sizes = checkpointed(docs.select("doc_id", "source", mixing.word_count().alias("size")))
     return mixing.mix_documents(docs, queries.source_targets(sizes))
 
 

@@ -59,13 +59,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_targets(docs: DataFrame, size: str = "size") -> DataFrame:
-    """Targets for the sources of ``docs``: 150% of all words, shared 3 : 1 : 2 in the order of the sources' names.
+    """Targets and draws for the sources of ``docs`` (``doc_id``, ``source`` and a size): 150% of all words, shared 3 : 1 : 2 in the order of the sources' names.
 
     No source is taken more than twice."""
     sources = mixing.source_sizes(docs, size)
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))  # one row per source
     weighted = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, (3, 1, 2))), (place - 1) % 3 + 1))
-    return mixing.share_out(checkpointed(weighted), share=1.5, most=2.0)
+    return mixing.closest_draws(docs, mixing.share_out(checkpointed(weighted), share=1.5, most=2.0), size)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,8 +50,11 @@ def test_mixing(odd, empty):
     for docs, rows in ((odd, 11), (empty, 0)):
         sized = docs.withColumn("size", mixing.word_count())
         targets = mixing.share_out(mixing.source_sizes(sized).withColumn("weight", F.lit(1)), share=2.0)
+        targets = mixing.closest_draws(sized, targets)
         assert mixing.with_copies(docs, targets).count() == rows
         assert mixing.mix_documents(docs, targets).columns == docs.columns
+        clashing = docs.withColumn("target", F.lit("own")).withColumn("copies", F.lit("own"))
+        assert mixing.mix_documents(clashing, targets).filter("target <> 'own' or copies <> 'own'").count() == 0
 
 
 def test_packing(odd, empty, ranks):
