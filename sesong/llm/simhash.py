@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sesong.llm.columns import with_computed
 from sesong.llm.components import connected_components
-from sesong.llm.storage import checkpointed
+from sesong.llm.storage import broadcast_if_small, checkpointed
 from sesong.llm.text_arrays import mix
 
 BITS = 64
@@ -101,8 +101,24 @@ def link_group(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple
     return prints[pairs[:, 0]], prints[pairs[:, 1]]
 
 
-def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
-    """Links ``a``, ``b`` that connect the distinct fingerprints ``simhash`` within ``max_distance`` bits."""
+def split_large_groups(keyed: DataFrame, group_size: int) -> DataFrame:
+    """``keyed`` (``key``, ``simhash``) with keys of more than ``group_size`` rows cut into smaller ones.
+
+    The rows of such a key are dealt into chunks, and each two chunks get a key
+    of their own.  All pairs still meet, but in many tasks of bounded size."""
+    chunks = F.ceil(F.col("count") / group_size).cast("int")
+    large = checkpointed(keyed.groupBy("key").count().filter(F.col("count") > group_size).select("key", chunks.alias("chunks")))
+    own = F.pmod(F.xxhash64("simhash"), F.col("chunks")).cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), own)
+    pairs = F.transform(others, lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+    keys = F.when(F.col("chunks").isNull(), F.array("key")).otherwise(pairs)
+    return keyed.join(broadcast_if_small(large), "key", "left").select(F.explode(keys).alias("key"), "simhash")
+
+
+def near_links(prints: DataFrame, max_distance: int = 3, group_size: int = 10_000) -> DataFrame:
+    """Links ``a``, ``b`` that connect the distinct fingerprints ``simhash`` within ``max_distance`` bits.
+
+    No task compares more than about twice ``group_size`` fingerprints at once."""
     def run(batches):
         held_keys, held_prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
 
@@ -123,7 +139,7 @@ def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
             yield linked(held_keys, held_prints)
 
     keyed = prints.select(F.explode(F.array(*block_keys("simhash", max_distance))).alias("key"), "simhash")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    return split_large_groups(keyed, group_size).repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(prints: DataFrame, doc_id: str = "doc_id", max_distance: int = 3) -> DataFrame:
