@@ -15,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sesong.llm.columns import with_computed
+from sesong.llm.storage import sample_texts
 from sesong.llm.text_arrays import SPACE, Texts, mix, pair_hash
 
 SYMBOLS = np.zeros(256, bool)
@@ -145,20 +145,14 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: st
     """``rules`` by rejections per second on a sample of ``sample_rows`` documents, the best first.
 
     The sample only sets the order of the work; all documents are judged."""
-    def measure(batches):
-        for batch in batches:
-            texts = Texts.of(batch.column(0))
-            for i, rule in enumerate(rules):
-                fresh = Texts(texts.data, texts.offsets)
-                began = time.perf_counter()
-                rejected = int(rule.rejects(fresh).sum())
-                yield pa.RecordBatch.from_pydict({"rule": [i], "rejected": [rejected],
-                                                  "seconds": [time.perf_counter() - began]})
-
-    measured = (docs.select(text).limit(sample_rows).mapInArrow(measure, "rule long, rejected long, seconds double")
-                .groupBy("rule").agg((F.sum("rejected") / F.sum("seconds")).alias("gain")).collect())
-    gain = {row["rule"]: row["gain"] or 0.0 for row in measured}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-gain.get(i, 0.0), i))]
+    sample = Texts.of(pa.array(sample_texts(docs, text, sample_rows), pa.string()))
+    gains = []
+    for rule in rules:
+        fresh = Texts(sample.data, sample.offsets)  # without the word positions that an earlier rule has computed
+        began = time.perf_counter()
+        rejected = int(rule.rejects(fresh).sum())
+        gains.append(rejected / (time.perf_counter() - began))
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gains[i])]
 
 
 def judge_documents(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str = "text",
