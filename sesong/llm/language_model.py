@@ -1,8 +1,8 @@
 """An interpolated modified Kneser-Ney bigram model, counted in Spark and scored from memory-mapped arrays.
 
 Counting tasks add up the word pairs they see and send them on in buckets by
-the pair's first word, so one task of the next stage has a word's followers
-together.  It writes its pairs as arrays sorted by hash to the shared folder.
+the pair's first word, so one task of the next stage has most words' followers
+together; those of very frequent words are spread over all buckets.  It writes its pairs as arrays sorted by hash to the shared folder.
 A third stage does the same for the words.  Scoring tasks map these files and
 look up a slice of documents at a time; the machine's page cache holds what is
 in use, not the workers.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sesong.llm.columns import with_computed
-from sesong.llm.storage import checkpointed
+from sesong.llm.storage import checkpointed, sample_texts
 from sesong.llm.text_arrays import Texts, pair_hash
 from sesong.session import checkpoint_root
 
@@ -50,6 +50,20 @@ def bucket_of(words: np.ndarray, buckets: int) -> np.ndarray:
     return (((words >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
 
 
+def pair_bucket(before: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each pair: that of its first word, or of the pair itself if that word is ``frequent``."""
+    return bucket_of(np.where(np.isin(before, frequent), pairs, before), buckets)
+
+
+def frequent_words(docs: DataFrame, buckets: int, text: str = "text", sample_rows: int = 1000) -> np.ndarray:
+    """The words that begin more pairs than a bucket's even share, by a sample of ``sample_rows`` texts.
+
+    They only decide where pairs are counted, not what is counted."""
+    before, _, _ = token_pairs(Texts.of(pa.array(sample_texts(docs, text, sample_rows) or [""], pa.string())))
+    words, counts = np.unique(before, return_counts=True)
+    return words[counts * buckets > len(before)]
+
+
 def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in order, where each first stood, and the columns' sums per key."""
     order = np.argsort(keys, kind="stable")
@@ -99,13 +113,14 @@ def _read(folder: str, name: str) -> np.ndarray:
     return _mapped[folder, name]
 
 
-def _count_pairs(buckets: int):
+def _count_pairs(buckets: int, frequent: np.ndarray):
     def flush(parts):
         before, tokens = (np.concatenate(x) for x in zip(*parts))
-        _, first, counts = _summed(pair_hash(before, tokens), np.ones(len(tokens), np.uint32))
-        order = np.argsort(before[first])
+        pairs, first, counts = _summed(pair_hash(before, tokens), np.ones(len(tokens), np.uint32))
+        place = pair_bucket(before[first], pairs, frequent, buckets)
+        order = np.lexsort((before[first], place))  # equal words side by side take less room
         before, tokens, counts = before[first][order], tokens[first][order], counts[order].astype(np.uint32)
-        cuts = np.searchsorted(bucket_of(before, buckets), np.arange(buckets + 1))
+        cuts = np.searchsorted(place[order], np.arange(buckets + 1))
         rows = [{"bucket": i} | _packed(before=before[a:b], token=tokens[a:b], n=counts[a:b])
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         return pa.RecordBatch.from_pylist(rows, pa.schema(
@@ -135,6 +150,13 @@ def _counts_of_counts(counts: np.ndarray) -> dict:
     return dict(zip(COUNTED, np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()))
 
 
+def _dealt(buckets: int, words: np.ndarray, **columns: np.ndarray) -> list[dict]:
+    """A row for each bucket that some of the sorted ``words`` belong to, with their columns."""
+    cuts = np.searchsorted(bucket_of(words, buckets), np.arange(buckets + 1))
+    return [{"bucket": i} | _packed(word=words[a:b], **{name: column[a:b] for name, column in columns.items()})
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+
+
 def _store_pairs(folder: str, buckets: int):
     """Write a bucket's pairs; pass on what each word's row needs to know of them."""
     schema = pa.schema([("bucket", pa.int64()), ("word", pa.binary()), *((c, pa.binary()) for c in WORD_COLUMNS),
@@ -148,12 +170,10 @@ def _store_pairs(folder: str, buckets: int):
         _write(folder, f"pair-counts-{key[0].as_py()}", counts.astype(np.uint32))
         contexts, _, *sums = _summed(before, counts, *((counts == n).astype(np.int64) for n in (1, 2)),
                                      (counts > 2).astype(np.int64))
-        rows = [{"bucket": key[0].as_py(), **_counts_of_counts(counts)}
-                | _packed(word=contexts, **dict(zip(WORD_COLUMNS, [*sums, np.zeros(len(contexts), np.int64)])))]
+        rows = _dealt(buckets, contexts, **dict(zip(WORD_COLUMNS, sums)))
+        rows[0] |= _counts_of_counts(counts)
         followers, _, preceded = _summed(tokens, np.ones(len(tokens), np.int64))
-        cuts = np.searchsorted(bucket_of(followers, buckets), np.arange(buckets + 1))
-        rows += [{"bucket": i} | _packed(word=followers[a:b], preceded=preceded[a:b])
-                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        rows += _dealt(buckets, followers, preceded=preceded)
         return pa.Table.from_pylist(rows, schema)
 
     return run
@@ -195,6 +215,7 @@ class Model(NamedTuple):
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     reserve: float
+    frequent: np.ndarray
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
@@ -205,7 +226,8 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = f"{checkpoint_root(spark)}/bigrams-{uuid.uuid4().hex}"
-    counted = docs.select(text).mapInArrow(_count_pairs(buckets), "bucket long, before binary, token binary, n binary")
+    frequent = frequent_words(docs, buckets, text)
+    counted = docs.select(text).mapInArrow(_count_pairs(buckets, frequent), "bucket long, before binary, token binary, n binary")
     fields = ", ".join(["bucket long, word binary", *(f"{c} binary" for c in WORD_COLUMNS), *(f"{c} long" for c in COUNTED)])
     stored = checkpointed(counted.groupBy("bucket").applyInArrow(_store_pairs(folder, buckets), fields))
     pairs = stored.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in COUNTED)).first()
@@ -216,7 +238,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     kinds = np.array([totals["ones"], totals["twos"], totals["words"] - totals["ones"] - totals["twos"]])
     reserve = float(less[1:] @ kinds / totals["types"]) if totals["types"] else 1.0
     return Model(folder, buckets, totals["tokens"], totals["words"], totals["documents"], totals["types"],
-                 discounts(*pairs), less, reserve)
+                 discounts(*pairs), less, reserve, frequent)
 
 
 def _lookup(model: Model, file: str, values: str, keys: np.ndarray, buckets: np.ndarray, width: int) -> np.ndarray:
@@ -246,7 +268,8 @@ def token_scores(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray, np
     place_before = np.concatenate((place[-1:], place[:-2]))
     place_before[before == START] = place[-1]
     pairs, first, back = np.unique(pair_hash(before, tokens), return_index=True, return_inverse=True)
-    counts = _lookup(model, "pairs", "pair-counts", pairs, bucket_of(before[first], model.buckets), 1)[back, 0]
+    place_of_pair = pair_bucket(before[first], pairs, model.frequent, model.buckets)
+    counts = _lookup(model, "pairs", "pair-counts", pairs, place_of_pair, 1)[back, 0]
 
     seen = known[place_before, 0]
     followers = known[:, 1:4] @ model.pair_discounts[1:]
