@@ -1,11 +1,14 @@
 """Licence notices in texts: exact phrases, and notices that resemble a template.
 
-The second is an exact set-similarity join.  A line matches a template if it
-holds at least the given share of the template's words.  Words are ordered by
-how many documents have them, rare ones first.  A line that matches must then
-hold one of the first few words of the template (the prefix), must have enough
-words, and must have enough of them left after the first common one.  Few lines
-pass these filters, and only they are compared word by word.
+The second is an exact set-similarity join.  A text matches a template if some
+window of consecutive words, little longer than the template, holds at least the
+given share of the template's words; line breaks don't matter.  Texts are cut
+into overlapping passages, so that every window lies whole in one of them.
+Words are ordered by how many documents have them, rare ones first.  A passage
+with a match must then hold one of the first few words of the template (the
+prefix), must have enough words, and must have enough of them left after the
+first common one.  Few passages pass these filters, and only their windows are
+compared word by word.
 """
 
 from __future__ import annotations
@@ -19,6 +22,10 @@ from sesong.llm.storage import broadcast_if_small, checkpointed
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: How many words may stand between those of a template, as in "under the terms of the MIT license".
+INSERTED = 3
+#: A passage begins every so many words.
+STRIDE = 64
 
 #: Phrases that name a licence, and its label.
 PHRASES = {
@@ -72,38 +79,52 @@ def _strings(values) -> Column:
     return F.array(*map(F.lit, values))
 
 
+def passages(words: Column, longest: int) -> Column:
+    """``words`` cut into overlapping arrays; each window of up to ``longest`` words lies whole in one of them."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STRIDE))
+    return F.transform(starts, lambda i: F.slice(words, i + 1, STRIDE + longest - 1))
+
+
 def matching_templates(docs: DataFrame, scanned: DataFrame, templates: dict[str, str], share: float) -> DataFrame:
-    """``text_key``, ``labels`` and ``score`` of the documents with a line that matches a template.
+    """``text_key``, ``labels`` and ``score`` of the documents with a window that matches a template.
 
     ``scanned`` has each document's ``text_key`` and ``common``, its words that
     occur in any template.  ``score`` is the largest share of a template's words
-    found in one line."""
+    found in one window."""
     found = {row["word"]: row["n"] for row in
              scanned.select(F.explode("common").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
     rank = {word: i for i, word in enumerate(sorted({w for t in templates for w in t.split()},
                                                     key=lambda w: (found.get(w, 0), w)))}
-    index, prefix = [], set()
+    index, prefix, possible, longest = [], set(), F.lit(False), 1
     for template, label in templates.items():
         ordered = sorted(set(template.split()), key=rank.get)
         need = math.ceil(share * len(ordered) - 1e-9)
+        length = len(template.split()) + INSERTED
+        longest = max(longest, length)
+        possible = possible | (F.size(F.array_intersect("common", _strings(ordered))) >= need)
         for place, word in enumerate(ordered[:len(ordered) - need + 1]):
-            index.append((word, place, label, ordered, need))
+            index.append((word, place, label, ordered, need, length))
             prefix.add(word)
     index = F.broadcast(docs.sparkSession.createDataFrame(  # a row for each word of the templates at most
-        index, "word string, place int, label string, template array<string>, need int"))
+        index, "word string, place int, label string, template array<string>, need int, length int"))
 
     vocabulary = _strings(sorted(rank, key=rank.get))
-    likely = scanned.filter(F.arrays_overlap("common", _strings(sorted(prefix)))).select(F.col("text_key").alias("_key"))
-    lines = (docs.join(broadcast_if_small(likely.distinct()), F.col("text_key") == F.col("_key"), "left_semi")
-             .select("text_key", F.explode(F.split("text", "\n")).alias("line"))
-             .select("text_key", F.array_intersect(vocabulary, words_of(F.lower("line"))).alias("words"))
+    likely = scanned.filter(possible).select(F.col("text_key").alias("_key"))
+    # A text is split once: the lambda's argument stands for its words.
+    cut = F.flatten(F.transform(F.array(words_of(F.lower("text"))), lambda words: passages(words, longest)))
+    parts = (docs.join(broadcast_if_small(likely.distinct()), F.col("text_key") == F.col("_key"), "left_semi")
+             .select("text_key", F.explode(cut).alias("passage"))
+             .select("text_key", "passage", F.array_intersect(vocabulary, "passage").alias("words"))
              .filter(F.arrays_overlap("words", _strings(sorted(prefix)))))
-    pairs = lines.select("*", F.posexplode("words").alias("at", "word")).join(index, "word")
+    pairs = parts.select("*", F.posexplode("words").alias("at", "word")).join(index, "word")
     left = F.least(F.size("words") - F.col("at"), F.size("template") - F.col("place"))
-    overlap = F.size(F.array_intersect("words", "template"))
-    matches = pairs.filter((F.size("words") >= F.col("need")) & (left >= F.col("need"))).filter(overlap >= F.col("need"))
-    return matches.groupBy("text_key").agg(F.collect_set("label").alias("labels"),
-                                           F.max(overlap / F.size("template")).alias("score"))
+    near = pairs.filter((F.size("words") >= F.col("need")) & (left >= F.col("need"))).filter(
+        F.size(F.array_intersect("words", "template")) >= F.col("need"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("passage") - F.col("length") + 1, F.lit(1)))
+    overlaps = F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("passage", i, F.col("length")), "template")))
+    matches = near.select("text_key", "label", "template", "need", F.explode(F.array(F.array_max(overlaps))).alias("overlap"))
+    return matches.filter("overlap >= need").groupBy("text_key").agg(
+        F.collect_set("label").alias("labels"), F.max(F.col("overlap") / F.size("template")).alias("score"))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", phrases: dict[str, str] = PHRASES,
@@ -111,8 +132,8 @@ def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", p
     """``doc_id``, ``n_words``, ``places``, ``phrase_labels``, ``template_labels`` and ``score`` for every row.
 
     ``places`` lists where the ``phrases`` begin, counted in words.  ``score`` is
-    1 for a document with a phrase, otherwise the best match of a line with a
-    template, and 0 without one that reaches ``share``.  A null text counts as
+    1 for a document with a phrase, otherwise the best match of a few consecutive
+    words with a template, and 0 without one that reaches ``share``.  A null text counts as
     empty; repeated rows get equal results."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("doc_id", "text"))
