@@ -26,7 +26,7 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 ADDRESS = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-VALUE = re.compile(r"[=:#]\s{0,2}[\"']?([A-Za-z0-9+][^\s\"',;<>|]{5,127})")
+VALUE = re.compile(r"[=:#]\s{0,2}[\"']?([A-Za-z0-9+][^\s\"',;<>|]{5,}+)")
 NAME = re.compile(r"([^\W\d_][\w-]{1,30})[\"']?\s{0,2}$")
 SEED_SECRET = re.compile(r"(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}")
 
