@@ -107,18 +107,19 @@ def scan_documents(docs: DataFrame, text: str = "text", keep: list[str] | None =
     return with_computed(docs, text, fields, compute, keep)
 
 
-def learn_instances(mentions: DataFrame, rounds: int = 3, trust: float = 0.8, support: int = 3) -> DataFrame:
+def learn_instances(mentions: DataFrame, trust: float = 0.8, support: int = 3) -> DataFrame:
     """``instance`` and ``kind`` of the values that trusted patterns reveal.
 
     In each round a pattern's confidence is the share of its distinct instances
     that are known to be of one kind.  With a confidence of ``trust`` and at
     least ``support`` known instances it passes its kind on to its other
-    instances that hold a digit."""
+    instances.  Unknown values without a digit are ordinary words; they neither
+    count nor become known.  The rounds end when one finds nothing new."""
     edges = checkpointed(mentions.groupBy("pattern", "instance").agg(F.min("kind").alias("seed")))
     known = checkpointed(edges.filter("seed is not null").groupBy("instance").agg(F.min("seed").alias("kind")))
-    seeds = known
-    for _ in range(rounds):
-        linked = edges.join(known, "instance", "left")
+    before, size = 0, known.count()
+    while size > before:
+        linked = edges.join(known, "instance", "left").filter(F.col("kind").isNotNull() | F.col("instance").rlike("[0-9]"))
         totals = linked.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
         best = totals.groupBy("pattern").agg(
             F.sum("n").alias("instances"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("best"))
@@ -128,7 +129,8 @@ def learn_instances(mentions: DataFrame, rounds: int = 3, trust: float = 0.8, su
                  .groupBy("instance").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
                  .join(known, "instance", "left_anti"))
         known = checkpointed(known.union(found))
-    return known if rounds else seeds
+        before, size = size, known.count()
+    return known
 
 
 def learned_spans(scanned: DataFrame) -> DataFrame:
