@@ -13,6 +13,9 @@ rank tells its sequence.
 from __future__ import annotations
 
 import base64
+import json
+import os
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,12 +29,17 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def load_encoder(ranks: str):
-    """A byte-pair encoder from a rank file: per line a token's bytes in base 64 and its id."""
+    """A byte-pair encoder from a rank file: per line a token's bytes in base 64 and its id.
+
+    Tokens outside the ranks, such as an end-of-text mark, are the ``added_tokens``
+    of the tokenizer's JSON file, which has the same name but for the ending."""
     import tiktoken
 
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    with open(f"{os.path.splitext(ranks)[0]}.json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
 
 
 _encoders: dict = {}
@@ -52,7 +60,7 @@ def cut_documents(docs: DataFrame, ranks: str, capacity: int = 2048, end_id: int
     def run(batches):
         if ranks not in _encoders:
             _encoders[ranks] = load_encoder(ranks)
-        encode = _encoders[ranks].encode_ordinary
+        encode = partial(_encoders[ranks].encode, allowed_special="all")
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
