@@ -8,6 +8,7 @@ verdict: a document is kept when no rule rejects it.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -22,14 +23,37 @@ from sesong.llm.text_arrays import SPACE, Texts, mix, pair_hash
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
-CAPITAL = np.zeros(256, bool)
-CAPITAL[65:91] = True
-LETTER = CAPITAL.copy()
-LETTER[97:123] = True
+CHARACTERS = [chr(i) for i in range(sys.maxunicode + 1)]
+CAPITAL = np.fromiter(map(str.isupper, CHARACTERS), bool)
+LETTER = np.fromiter(map(str.isalpha, CHARACTERS), bool)
+del CHARACTERS
+#: Characters of scripts that put no spaces between words, with their punctuation: Thai to Burmese, Khmer,
+#: Tai, Balinese, Javanese, Chinese and Japanese.
+UNSPACED = np.zeros(sys.maxunicode + 1, bool)
+for first, last in ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+                    (0x2E80, 0x312F), (0x3190, 0x9FFF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF),
+                    (0xFE30, 0xFE4F), (0xFF00, 0xFFEF), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF)):
+    UNSPACED[first:last + 1] = True
 NOT_CONTINUATION = np.ones(256, bool)
 NOT_CONTINUATION[128:192] = False
 
 
+def character_count(texts: Texts, *tables: np.ndarray) -> list[np.ndarray]:
+    """How many characters each document has that a table marks by code point, for each of the ``tables``."""
+    data = texts.data
+    starts = np.flatnonzero(data >= 0xC0)  # the first bytes of the characters beyond ASCII
+    a, b, c, d = (data[np.minimum(starts + k, len(data) - 1)].astype(np.int64) & 63 for k in range(4))
+    lead = data[starts]
+    codes = np.select([lead < 0xE0, lead < 0xF0], [(a & 31) << 6 | b, (a & 15) << 12 | b << 6 | c],
+                      (a & 7) << 18 | b << 12 | c << 6 | d)
+    counts = []
+    for table in tables:
+        marked = np.concatenate((table[:128], np.zeros(128, bool)))[data]
+        marked[starts] = table[np.minimum(codes, sys.maxunicode)]
+        counts.append(texts.byte_totals(marked))
+    return counts
+
+
 def word_count(texts: Texts) -> np.ndarray:
     return texts.totals(texts.word_documents)
 
@@ -100,11 +124,13 @@ def _exclaiming(texts: Texts) -> np.ndarray:
 
 
 def _shouting(texts: Texts) -> np.ndarray:
-    return 2 * texts.byte_totals(CAPITAL[texts.data]) > texts.byte_totals(LETTER[texts.data])
+    capitals, letters = character_count(texts, CAPITAL, LETTER)
+    return 2 * capitals > letters
 
 
 def _long_words(texts: Texts) -> np.ndarray:
-    return word_characters(texts) > 15 * word_count(texts)
+    unspaced, = character_count(texts, UNSPACED)
+    return word_characters(texts) - unspaced > 15 * word_count(texts)
 
 
 def _copied_lines(texts: Texts) -> np.ndarray:
