@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sesong.llm import (
-    fingerprints, language_model, licenses, mixing, packing, personal_data, quality_model, quality_rules, simhash,
-    url_filter,
+    fingerprints, language_model, licenses, mixing, packing, personal_data, quality_model, quality_rules, resampling, simhash,
+    token_counts, url_filter,
 )
 from sesong.llm.storage import checkpointed
 
@@ -161,3 +161,16 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"), "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether a context of 512 tokens is too short for it."""
+    counted = token_counts.count_tokens(_documents(spark, folder, "doc_id", "text"), tokenizer_ranks())
+    return counted.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of 5% of the documents that prefers those which resemble the benchmark's texts."""
+    drawn = resampling.resample(_documents(spark, folder, "doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
