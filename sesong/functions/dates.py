@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sesong.config import DEFAULT_CALENDAR, CalendarSpec
-from sesong.functions.numbers import EXACT
+from sesong.functions.numbers import EXACT, plain_integer
 from sesong.functions.text import _col
 
 
 def whole_number(c) -> Column:
     """Integer value of a text that reads as a whole number ('2023.0' -> 2023), else null."""
     d = _col(c).try_cast(EXACT)
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    return F.coalesce(plain_integer(c), F.when(d == F.floor(d), d.try_cast("int")))
 
 
 def assemble_date(year, month, day) -> Column:

@@ -14,6 +14,17 @@ MONEY_SUM = "decimal(28,2)"
 EXACT = "decimal(38,18)"
 
 
+def plain_integer(c) -> Column:
+    """Value of a text that is an integer or ends in '.0' after one; null for any other text, numbers or not.
+
+    Nearly all dates and quantities are written so, and integers are much
+    cheaper to read than exact decimals."""
+    text = _col(c)
+    # The point goes, the zero stays: '8.0' is read as 80, while '8 .0' or '1.0.0' still fail.
+    tenfold = F.concat(F.substring(text, F.lit(1), F.length(text) - 2), F.lit("0")).try_cast("int")
+    return F.when(F.endswith(text, F.lit(".0")), (tenfold / 10).cast("int")).otherwise(text.try_cast("int"))
+
+
 def parse_amount(c) -> Column:
     """Money value of an amount text: every comma read as a decimal point,
     exponent allowed, rounded half up to cents.  Null for null or unreadable text."""
@@ -22,7 +33,7 @@ def parse_amount(c) -> Column:
 
 def parse_quantity(c) -> Column:
     """Piece count: the text read as a number and truncated toward zero; null if unreadable."""
-    return _col(c).try_cast(EXACT).try_cast("bigint")
+    return F.coalesce(plain_integer(c).cast("bigint"), _col(c).try_cast(EXACT).try_cast("bigint"))
 
 
 def format_amount(c, decimal_mark: str = ",") -> Column:

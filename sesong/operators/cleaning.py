@@ -34,7 +34,7 @@ def valid_header(header) -> F.Column:
             & (F.size(F.array_except(parts, expected)) == 0))
 
 
-# So many file names still fit into a filter; beyond them the lines are joined with the manifest.
+# So many file names still fit into a filter.
 MAX_NAMED_FILES = 1_000
 
 
@@ -54,15 +54,15 @@ def listed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines whose file the manifest lists with a valid header.
 
     Nearly all files are, so the few others are looked up first, from the
-    column of file names alone, and left out by a filter.  The manifest, which
-    grows with the lines, then never meets every line."""
-    names = lines.select("export_file").distinct()
-    others = names.join(readable_files(files), "export_file", "left_anti").limit(MAX_NAMED_FILES + 1).collect()
-    if len(others) > MAX_NAMED_FILES:
-        return lines_of(lines, files)
-    known = F.col("export_file").isNotNull()
-    left_out = [row["export_file"] for row in others if row["export_file"] is not None]
-    return lines.where(known & ~F.col("export_file").isin(left_out) if left_out else known)
+    column of file names alone, and left out.  The manifest, which grows with
+    the lines, then never meets every line: the others make a filter, or if
+    they are too many for one, a table of file names to join with."""
+    known = lines.where(F.col("export_file").isNotNull())
+    others = known.select("export_file").distinct().join(readable_files(files), "export_file", "left_anti")
+    few = [row["export_file"] for row in others.limit(MAX_NAMED_FILES + 1).collect()]
+    if len(few) > MAX_NAMED_FILES:
+        return known.join(others, "export_file", "left_anti")
+    return known.where(~F.col("export_file").isin(few)) if few else known
 
 
 def null_missing(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:

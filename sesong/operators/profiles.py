@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sesong.functions.numbers import MONEY_SUM
+
 MONTHS = tuple(range(1, 13))
-def _zero():
-    return F.lit(0).cast("decimal(28,2)")
 
 
 def monthly_profile(base: DataFrame, key: str = "Product_en") -> DataFrame:
@@ -21,7 +21,7 @@ def monthly_profile(base: DataFrame, key: str = "Product_en") -> DataFrame:
     (0.00 for a month without rows), and ``total``, over 'Normal' rows with a
     non-null price and key."""
     rows = base.where((F.col("PeriodType") == "Normal") & F.col("Price").isNotNull() & F.col(key).isNotNull())
-    sums = [F.coalesce(F.sum(F.when(F.col("Month") == m, F.col("Price"))), _zero()).alias(f"m{m}") for m in MONTHS]
+    sums = [F.coalesce(F.sum(F.when(F.col("Month") == m, F.col("Price"))), F.lit(0)).cast(MONEY_SUM).alias(f"m{m}") for m in MONTHS]
     prof = rows.groupBy(key).agg(*sums)
     total = sum((F.col(f"m{m}") for m in MONTHS[1:]), F.col("m1"))
     return prof.withColumn("total", total.cast("decimal(28,2)"))
@@ -67,9 +67,9 @@ def season_window(profile: DataFrame, key: str = "Product_en", width: int = 4) -
 
 
 def monthly_revenue(base: DataFrame) -> DataFrame:
-    """Revenue, pieces and lines per product and (year, month) of the sale date."""
+    """Revenue, pieces and lines per product and (year, month) of the sale date, from the monthly sales base."""
     return base.groupBy("Product_en", F.year("Date").alias("year"), F.month("Date").alias("month")).agg(
-        F.sum("Price").alias("revenue"), F.sum("Amount_pcs").alias("pieces"), F.count(F.lit(1)).alias("lines"))
+        F.sum("Price").cast(MONEY_SUM).alias("revenue"), F.sum("Amount_pcs").alias("pieces"), F.sum("lines").alias("lines"))
 
 
 def year_over_year(monthly: DataFrame, first_year: int = 2019, last_year: int = 2025) -> DataFrame:

@@ -1,9 +1,7 @@
 """Seasonal revenue split, share and class per product.
 
-All three sums come from one ``groupBy``: Spark aggregates partially inside
-each scan task (so a hot product costs one row per task, not a skewed
-shuffle), exchanges only per-product partial sums and finishes the
-aggregate; the report sort then ranges over products, not sales lines.
+All three sums come from one ``groupBy``, over single sales or over monthly sums
+of them; the report sort then ranges over products, not sales lines.
 """
 
 from __future__ import annotations
@@ -12,9 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from sesong.config import DEFAULT_THRESHOLDS, Thresholds
-from sesong.functions.numbers import classify_share, safe_share, share_percent
+from sesong.functions.numbers import MONEY_SUM, classify_share, safe_share, share_percent
 
 KEYS = ("Product_en", "Product_cz")
 REVENUE_NAMES = ("Total_Revenue", "Seasonal_Revenue", "Offseason_Revenue")
@@ -34,13 +33,9 @@ def seasonal_split(base: DataFrame, measure: str = "Price", keys=KEYS, names=REV
     off-season sum only when it is 0; any other row adds 0 to both.  Sums
     skip nulls and are null when only nulls are summed.  ``more`` adds aggregates."""
     m, flag, zero = F.col(measure), F.col("IsSeason"), F.lit(0)
-    total, seasonal, offseason = names
-    return base.groupBy(*keys).agg(
-        F.sum(m).alias(total),
-        F.sum(F.when(flag == 1, m).otherwise(zero)).alias(seasonal),
-        F.sum(F.when(flag == 0, m).otherwise(zero)).alias(offseason),
-        *more,
-    )
+    kind = "bigint" if isinstance(base.schema[measure].dataType, LongType) else MONEY_SUM
+    parts = m, F.when(flag == 1, m).otherwise(zero), F.when(flag == 0, m).otherwise(zero)
+    return base.groupBy(*keys).agg(*(F.sum(part).cast(kind).alias(name) for part, name in zip(parts, names)), *more)
 
 
 def seasonal_share(base: DataFrame, exclude: bool = True, measure: str = "Price",
@@ -63,9 +58,9 @@ def seasonal_share_both(base: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     seasonal = F.when(flag == 1, m).otherwise(zero)
     agg = base.groupBy(*keys).agg(
         F.count(F.when(normal, 1)).alias("_normal_rows"),
-        F.sum(m).alias("Total_Revenue_all"),
+        F.sum(m).cast(MONEY_SUM).alias("Total_Revenue_all"),
         F.sum(seasonal).alias("_seasonal_all"),
-        F.sum(F.when(normal, m)).alias("Total_Revenue_excluded"),
+        F.sum(F.when(normal, m)).cast(MONEY_SUM).alias("Total_Revenue_excluded"),
         F.sum(F.when(normal, seasonal)).alias("_seasonal_excluded"),
     )
     in_excluded = F.col("_normal_rows") > 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sesong.config import DEFAULT_CALENDAR, CalendarSpec
 from sesong.functions.dates import calendar_columns, date_parts, period_type, season_flag
+from sesong.functions.numbers import MONEY_SUM
 from sesong.operators.cleaning import checked_lines
 from sesong.operators.lookup import product_dimension, product_lookup_by_english, translate
 
@@ -51,6 +52,20 @@ def fact_from_checked(checked: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def monthly_fact(checked: DataFrame, dictionary: DataFrame, keep=(), by_day: bool = False) -> DataFrame:
+    """The fact added up per raw product name and month (or day), before any name is translated.
+
+    Columns Product_en, Amount_pcs, Price, Date and ``lines``: the sums, the first
+    sale date of the month and the number of lines.  Only these few rows meet the
+    dictionary, and a product that holds a third of all lines is down to one row
+    per month when the first scan task ends.  ``keep`` names more columns to group by."""
+    loadable = checked.where(F.col("reason").isNull())
+    sums = loadable.groupBy(*keep, "name", "y", "m", *["d"] * by_day).agg(
+        F.sum("pieces").alias("Amount_pcs"), F.sum("amount").cast(MONEY_SUM).alias("Price"),
+        F.min("sale_date").alias("Date"), F.count("*").alias("lines"))
+    return translate(sums, dictionary).select(*keep, "Product_en", "Amount_pcs", "Price", "Date", "lines")
+
+
 def sales_fact_lineage(lines: DataFrame, files: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The sales fact with ``export_file`` and ``line_no`` of each source line."""
     return fact_from_checked(checked_lines(lines, files), dictionary)

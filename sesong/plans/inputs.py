@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sesong.config import DEFAULT_CALENDAR, CalendarSpec
 from sesong.operators.cleaning import checked_lines
-from sesong.operators.warehouse import FACT_COLUMNS, fact_from_checked, sales_base
+from sesong.operators.warehouse import FACT_COLUMNS, fact_from_checked, monthly_fact, sales_base
 from sesong.sources.tables import ExportTables, read_tables
 
 
@@ -44,3 +46,12 @@ class Inputs:
     def base(self, keep=()) -> DataFrame:
         fact = self.fact_lineage() if keep else self.fact()
         return sales_base(fact, self.dictionary, self.calendar, keep)
+
+    def monthly_base(self, keep=()) -> DataFrame:
+        """The sales base with lines added up per product name and month, for reports that need no single lines.
+
+        ``Price`` and ``Amount_pcs`` are sums, ``lines`` counts the lines behind a
+        row.  A calendar that starts or ends within a month is kept by day."""
+        whole_months = self.calendar.start.day == 1 and (self.calendar.end + timedelta(1)).day == 1
+        fact = monthly_fact(self.checked(), self.dictionary, keep, by_day=not whole_months)
+        return sales_base(fact, self.dictionary, self.calendar, (*keep, "lines"))

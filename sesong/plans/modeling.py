@@ -31,7 +31,7 @@ def seasonality_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> Da
 
     Columns: Product_en, cluster, peak_month of the product, season_share
     (May to August share of its revenue) and the cluster's mean season share."""
-    profile = P.monthly_profile(Inputs(spark, data_dir).base())
+    profile = P.monthly_profile(Inputs(spark, data_dir).monthly_base())
     clustered = cluster_shapes(profile_shapes(profile), k)
     season = (F.col("s5") + F.col("s6") + F.col("s7") + F.col("s8")).alias("season_share")
     peaks = P.peak_month(profile).select("Product_en", "peak_month")
@@ -75,5 +75,5 @@ def forecast_monthly(monthly: DataFrame, target_year: int, months=(5, 6, 7, 8),
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str, target_year: int = 2026) -> DataFrame:
     """Next season's (May to August) monthly revenue per product from the normal
     years before it; pandemic years are left out of the history."""
-    base = Inputs(spark, data_dir).base().where(F.col("PeriodType") == "Normal")
+    base = Inputs(spark, data_dir).monthly_base().where(F.col("PeriodType") == "Normal")
     return forecast_monthly(P.monthly_revenue(base), target_year)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sesong.functions.numbers import safe_share
+from sesong.functions.numbers import MONEY_SUM, safe_share
 from sesong.operators import profiles as P
 from sesong.operators.warehouse import date_dimension, filter_month
 from sesong.plans.inputs import Inputs
@@ -16,23 +16,23 @@ def _zero():
 
 def monthly_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, pieces and lines per product and calendar month of the sale date."""
-    return P.monthly_revenue(Inputs(spark, data_dir).base())
+    return P.monthly_revenue(Inputs(spark, data_dir).monthly_base())
 
 
 def yearly_seasonal_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's in-season revenue share per calendar year, all years."""
-    base = Inputs(spark, data_dir).base().where(F.col("Year").isNotNull())
+    base = Inputs(spark, data_dir).monthly_base().where(F.col("Year").isNotNull())
     price = F.col("Price")
     agg = base.groupBy("Product_en", "Product_cz", "Year", "PeriodType").agg(
-        F.sum(price).alias("Total_Revenue"),
-        F.sum(F.when(F.col("IsSeason") == 1, price).otherwise(F.lit(0))).alias("Seasonal_Revenue"))
+        F.sum(price).cast(MONEY_SUM).alias("Total_Revenue"),
+        F.sum(F.when(F.col("IsSeason") == 1, price).otherwise(F.lit(0))).cast(MONEY_SUM).alias("Seasonal_Revenue"))
     return agg.select("Product_en", "Product_cz", "Year", "PeriodType", "Total_Revenue", "Seasonal_Revenue",
                       safe_share("Seasonal_Revenue", "Total_Revenue").alias("Seasonal_Share"))
 
 
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue and in-season share in normal against pandemic years."""
-    base = Inputs(spark, data_dir).base().where(F.col("PeriodType").isNotNull())
+    base = Inputs(spark, data_dir).monthly_base().where(F.col("PeriodType").isNotNull())
     price, flag, period = F.col("Price"), F.col("IsSeason"), F.col("PeriodType")
     aggs = []
     for label, p in (("Normal", "normal"), ("Pandemic", "pandemic")):
@@ -53,22 +53,22 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and month of year: revenue relative to the product's average month."""
-    return P.seasonality_index(P.monthly_profile(Inputs(spark, data_dir).base()))
+    return P.seasonality_index(P.monthly_profile(Inputs(spark, data_dir).monthly_base()))
 
 
 def peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's best-selling month of the year over normal years."""
-    return P.peak_month(P.monthly_profile(Inputs(spark, data_dir).base()))
+    return P.peak_month(P.monthly_profile(Inputs(spark, data_dir).monthly_base()))
 
 
 def season_window_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's four consecutive months holding the most revenue."""
-    return P.season_window(P.monthly_profile(Inputs(spark, data_dir).base()))
+    return P.season_window(P.monthly_profile(Inputs(spark, data_dir).monthly_base()))
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and month, revenue against the same month a year earlier."""
-    return P.year_over_year(P.monthly_revenue(Inputs(spark, data_dir).base()))
+    return P.year_over_year(P.monthly_revenue(Inputs(spark, data_dir).monthly_base()))
 
 
 def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:

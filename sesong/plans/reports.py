@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sesong.config import DEFAULT_CALENDAR, Thresholds
 from sesong.functions.dates import calendar_columns
-from sesong.functions.numbers import classify_share, safe_share, share_percent
+from sesong.functions.numbers import MONEY_SUM, classify_share, safe_share, share_percent
 from sesong.functions.text import normal_form
 from sesong.operators import seasonality as S
 from sesong.operators.lookup import translation_by_form
@@ -21,13 +21,13 @@ from sesong.plans.inputs import Inputs
 
 def seasonal_share_report(spark: SparkSession, data_dir: str, exclude: bool = True) -> DataFrame:
     """Per product: total, in-season and off-season revenue and the in-season share."""
-    return S.seasonal_share(Inputs(spark, data_dir).base(), exclude)
+    return S.seasonal_share(Inputs(spark, data_dir).monthly_base(), exclude)
 
 
 def seasonality_report(spark: SparkSession, data_dir: str, high=Decimal("0.70"), low=Decimal("0.30"),
                        exclude: bool = True) -> DataFrame:
     """Each product classed Seasonal, NonSeasonal or Mixed, in report order."""
-    return S.seasonality_report(Inputs(spark, data_dir).base(), Thresholds.of(high, low), exclude)
+    return S.seasonality_report(Inputs(spark, data_dir).monthly_base(), Thresholds.of(high, low), exclude)
 
 
 def seasonality_report_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +48,18 @@ def nonseasonal_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_season_report(spark: SparkSession, data_dir: str, months=(11, 12, 1, 2)) -> DataFrame:
     """The seasonality report for another set of season months."""
     inputs = Inputs(spark, data_dir, DEFAULT_CALENDAR.with_season(months))
-    return S.seasonality_report(inputs.base())
+    return S.seasonality_report(inputs.monthly_base())
 
 
 def seasonal_units_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split, share and class measured in pieces sold instead of revenue."""
-    return S.seasonality_report(Inputs(spark, data_dir).base(), measure="Amount_pcs", names=S.UNIT_NAMES)
+    return S.seasonality_report(Inputs(spark, data_dir).monthly_base(), measure="Amount_pcs", names=S.UNIT_NAMES)
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue per product over the pandemic-excluded sales base."""
-    base = S.exclude_period(Inputs(spark, data_dir).base(), True)
-    return base.groupBy(*S.KEYS).agg(F.sum("Price").alias("Total_Revenue"))
+    base = S.exclude_period(Inputs(spark, data_dir).monthly_base(), True)
+    return base.groupBy(*S.KEYS).agg(F.sum("Price").cast(MONEY_SUM).alias("Total_Revenue"))
 
 
 def season_share_by_header_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def season_share_by_header_layout(spark: SparkSession, data_dir: str) -> DataFra
     the order of its files' columns; a layout whose shares stand apart points
     at misaligned columns (or at layouts used only in some months)."""
     inputs = Inputs(spark, data_dir)
-    base = inputs.base(keep=("export_file",))
+    base = inputs.monthly_base(keep=("export_file",))
     layouts = inputs.files.select(F.col("file_name").alias("export_file"), "header_line")
     keys = ("header_line", *S.KEYS)
     return S.seasonal_share(base.join(layouts, "export_file"), True, keys=keys).select(
@@ -80,7 +80,7 @@ def season_share_by_header_layout(spark: SparkSession, data_dir: str) -> DataFra
 def seasonality_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was in which seasonality class, judged at every month end by its last twelve months."""
     calendar = DEFAULT_CALENDAR
-    return S.class_history(Inputs(spark, data_dir).base(), calendar.start.replace(month=12, day=31), calendar.end)
+    return S.class_history(Inputs(spark, data_dir).monthly_base(), calendar.start.replace(month=12, day=31), calendar.end)
 
 
 def corrected_seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def parameterized_seasonality_report(spark: SparkSession, data_dir: str, high=De
                                      low=Decimal("0.30"), exclude: bool = True) -> DataFrame:
     """The seasonality report with thresholds and switch bound as typed SQL parameters."""
     t = Thresholds.of(high, low)
-    sales = spark.sql(COUNTED_SALES_SQL, args={"exclude": bool(exclude)}, base=Inputs(spark, data_dir).base())
+    sales = spark.sql(COUNTED_SALES_SQL, args={"exclude": bool(exclude)}, base=Inputs(spark, data_dir).monthly_base())
     classed = spark.sql(CLASSED_SHARES_SQL, args={"high": t.high, "low": t.low}, shares=S.seasonal_share(sales, False))
     return classed.orderBy(*S.report_order()).select(
         *S.KEYS, *S.REVENUE_NAMES, share_percent("Seasonal_Share").alias("Seasonal_Share_pct"), "Seasonality_Class")
@@ -151,7 +151,7 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both reports come from one aggregation of the base; each product then
     yields one row per report it appears in, and those rows are counted."""
-    both = S.seasonal_share_both(Inputs(spark, data_dir).base())
+    both = S.seasonal_share_both(Inputs(spark, data_dir).monthly_base())
     variants = F.array(
         F.when(F.col("in_excluded"), F.struct(F.lit(True).alias("excluded"),
                                               F.col("Seasonality_Class_excluded").alias("class"),
@@ -174,7 +174,7 @@ def class_change_by_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     or that appear in only one of them (no 'Normal' row: absent when excluded).
 
     Both classes come from one aggregation of the base, so no join is needed."""
-    both = S.seasonal_share_both(Inputs(spark, data_dir).base())
+    both = S.seasonal_share_both(Inputs(spark, data_dir).monthly_base())
     excluded, every = F.col("Seasonality_Class_excluded"), F.col("Seasonality_Class_all")
     return both.where(~excluded.eqNullSafe(every)).select(
         "Product_en", "Product_cz", excluded.alias("class_excluded"), every.alias("class_all"))
@@ -198,7 +198,7 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     Each product row expands into one class per pair (a generator over the
     grid literal), then partial aggregation counts them; no cross join."""
     pairs = threshold_grid()
-    shares = S.seasonal_share(Inputs(spark, data_dir).base(), True).select("Seasonal_Share")
+    shares = S.seasonal_share(Inputs(spark, data_dir).monthly_base(), True).select("Seasonal_Share")
     grid = F.array(*[F.struct(F.lit(h).cast("decimal(5,2)").alias("high"),
                               F.lit(lo).cast("decimal(5,2)").alias("low")) for h, lo in pairs])
     share = F.col("Seasonal_Share")
@@ -221,7 +221,7 @@ def _ranked(top: DataFrame, order) -> DataFrame:
 
 def top_products_by_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k products with the highest in-season share (pandemic years excluded)."""
-    shares = S.seasonal_share(Inputs(spark, data_dir).base(), True).where(F.col("Seasonal_Share").isNotNull())
+    shares = S.seasonal_share(Inputs(spark, data_dir).monthly_base(), True).where(F.col("Seasonal_Share").isNotNull())
     order = [F.col("Seasonal_Share").desc(), F.col("Total_Revenue").desc_nulls_last(),
              F.col("Product_en").asc_nulls_first(), F.col("Product_cz").asc_nulls_first()]
     top = shares.orderBy(*order).limit(k)
@@ -230,7 +230,7 @@ def top_products_by_share(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k products with the highest total revenue, with their class."""
-    report = S.classify(S.seasonal_share(Inputs(spark, data_dir).base(), True))
+    report = S.classify(S.seasonal_share(Inputs(spark, data_dir).monthly_base(), True))
     order = [F.col("Total_Revenue").desc(), F.col("Product_en").asc_nulls_first(),
              F.col("Product_cz").asc_nulls_first()]
     top = report.where(F.col("Total_Revenue").isNotNull()).orderBy(*order).limit(k)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sesong.config import DEFAULT_CALENDAR, RAW_COLUMNS, RULE_INCOMPLETE_DATE, DEFAULT_THRESHOLDS
 from sesong.functions.dates import date_parts
+from sesong.functions.numbers import MONEY_SUM
 from sesong.operators import seasonality as S
 from sesong.operators.cleaning import quarantine
 from sesong.operators.lookup import product_dimension, translate, untranslated
@@ -173,9 +174,9 @@ def pandemic_excluded_base(spark: SparkSession, data_dir: str, exclude: bool = T
 
 def season_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, pieces and lines per (period type, season flag)."""
-    base = Inputs(spark, data_dir).base()
+    base = Inputs(spark, data_dir).monthly_base()
     return base.groupBy("PeriodType", "IsSeason").agg(
-        F.sum("Price").alias("revenue"), F.sum("Amount_pcs").alias("pieces"), F.count(F.lit(1)).alias("lines"))
+        F.sum("Price").cast(MONEY_SUM).alias("revenue"), F.sum("Amount_pcs").alias("pieces"), F.sum("lines").alias("lines"))
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

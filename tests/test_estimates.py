@@ -101,7 +101,7 @@ def test_forecast_beats_flat_forecast_on_held_out_year(spark, data_root):
     # Held out: the 2025 season.  Trained on 2023 and 2024 only.  The baseline
     # is the non-seasonal forecast from the same history (each product's
     # average month).  sf0.1 has enough lines per product and month for this.
-    base = Inputs(spark, f"{data_root}/sf0.1").base().where(F.col("PeriodType") == "Normal")
+    base = Inputs(spark, f"{data_root}/sf0.1").monthly_base().where(F.col("PeriodType") == "Normal")
     monthly = P.monthly_revenue(base)
     hist = monthly.where(F.col("year").isin(2023, 2024))
     forecast = modeling.forecast_monthly(hist, 2025, history_years=2)

@@ -104,3 +104,14 @@ def test_drop_columns_rejects_unknown(spark):
     renamed = rename_columns(df, {"a": "b", "b": "c", "zz": "q"})
     assert renamed.columns == ["b", "c"]
     assert tuple(renamed.first()) == (1, 2)
+
+
+def test_cheap_number_reading_changes_no_result(spark):
+    texts = ["8", "8.0", " 8 ", "8 .0", "1.0.0", ".0", "-.0", "-7.0", "+7", "2.7", "-2.7", "1e3", "1e3.0", "2023.00", "", "x", "5d", "0x1p3", "NaN",
+             "2147483647", "2147483647.0", "2147483648", "9223372036854775807", "1e-9", "12\t.0", "٣", "3.0 ", None]
+    exact = F.col("t").try_cast("decimal(38,18)")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", whole_number("t").alias("whole"), F.when(exact == F.floor(exact), exact.try_cast("int")).alias("exact_whole"),
+        parse_quantity("t").alias("pieces"), exact.try_cast("bigint").alias("exact_pieces")).collect()
+    for row in rows:
+        assert row["whole"] == row["exact_whole"] and row["pieces"] == row["exact_pieces"], row

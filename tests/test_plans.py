@@ -16,9 +16,11 @@ def test_report_plan(spark, data_root):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     # Dimensions are broadcast; the lines are never sort-merge joined.
     assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
-    # The exchange of line-derived rows sits directly on the partial aggregate.
-    i = next(k for k, line in enumerate(lines) if "Exchange hashpartitioning(Product_en" in line)
+    # Lines are added up by raw name and month first: no join lies between their scan and that exchange.
+    i = next(k for k, line in enumerate(lines) if "Exchange hashpartitioning(name" in line)
     assert "partial_sum" in lines[i + 1]
+    scan = next(k for k, line in enumerate(lines) if "FileScan parquet" in line and "belop_m_mva#" in line)
+    assert i < scan and not any("Join" in line for line in lines[i:scan])
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
