@@ -6,10 +6,11 @@ Spark sees its size and broadcasts it to the line scan by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sesong.functions.text import empty_as_null, normal_form
+from sesong.session import checkpointed
 
 
 def read_dictionary(dictionary: DataFrame) -> DataFrame:
@@ -125,7 +126,34 @@ def normalized_translation(names: DataFrame, dictionary: DataFrame) -> DataFrame
 ROW_BITS = 40
 
 
-def closest_entries(names: DataFrame, dictionary: DataFrame, name_col: str = "Category", blocks: int = 16) -> DataFrame:
+def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
+    """Start and length of ``edits + 1`` nearly equal segments of a text of the given length."""
+    cuts = [F.floor(length * i / (edits + 1)).cast("int") for i in range(edits + 2)]
+    return [(start, end - start) for start, end in zip(cuts, cuts[1:])]
+
+
+def near_entries(formed: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
+    """Pairs of a name (``_form``) and an entry (``_entry``) within ``edits`` edits, with their ``distance``.
+
+    Cut into one segment more than there are edits, an entry keeps at least one
+    segment unchanged, at most ``edits`` places away.  Names therefore meet only
+    entries of a like length with such a segment in common."""
+    def key(place, length, segment):
+        return F.struct(F.lit(place).alias("place"), length.alias("length"), segment.alias("segment"))
+
+    size = F.length("_entry")
+    cut = [key(i, size, F.substring("_entry", start + 1, length)) for i, (start, length) in enumerate(_segments(size, edits))]
+    own, size = F.length("_form"), F.col("_length")
+    asked = formed.withColumn("_length", F.explode(F.sequence(F.greatest(own - edits, F.lit(1)), own + edits)))
+    keys = [F.when((start + shift >= 0) & (start + shift + length <= own), key(i, size, F.substring("_form", start + shift + 1, length)))
+            for i, (start, length) in enumerate(_segments(size, edits)) for shift in range(-edits, edits + 1)]
+    met = (asked.withColumn("_key", F.explode(F.array_distinct(F.array_compact(F.array(*keys))))).drop("_length")
+           .join(entries.withColumn("_key", F.explode(F.array(*cut))), "_key").drop("_key"))
+    return met.withColumn("distance", F.levenshtein("_form", "_entry", edits)).where("distance >= 0")
+
+
+def closest_entries(names: DataFrame, dictionary: DataFrame, name_col: str = "Category", edits: int = 3,
+                    blocks: int = 16) -> DataFrame:
     """``names`` (one row per name) with the dictionary entry closest to each name.
 
     Names compare in their normal form.  The longest dictionary name that is the
@@ -133,19 +161,28 @@ def closest_entries(names: DataFrame, dictionary: DataFrame, name_col: str = "Ca
     smallest edit distance; of equals the last row.  Adds ``suggested_no``,
     ``suggested_en`` and ``distance``, null when the dictionary has no names.
 
-    Every name meets the dictionary block by block, and only the best rank of
-    each name is kept while the blocks stream by."""
+    Beginnings are looked up as they are, and entries within ``edits`` edits by
+    an index of their segments.  Only names without either, far from anything
+    the dictionary has, are compared with all of it, block by block."""
     entries = (dictionary.where(F.col("name_no").isNotNull())
                .select("row_no", "name_no", empty_as_null("name_en").alias("name_en"),
                        normal_form(F.col("name_no")).alias("_entry")).where("_entry <> ''"))
-    formed = names.withColumn("_form", normal_form(F.col(name_col)))
-    asked = formed.select(name_col, "_form", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
-    met = asked.join(entries.select("row_no", "_entry", F.pmod("row_no", F.lit(blocks)).cast("int").alias("_block")), "_block")
-    begins = (F.col("_form") == F.col("_entry")) | F.startswith("_form", F.concat("_entry", F.lit(" ")))
-    rank = F.when(begins, -F.length("_entry")).otherwise(F.levenshtein("_form", "_entry")).cast("bigint")
-    best = met.groupBy(name_col).agg(F.min(F.shiftleft(rank, ROW_BITS) - F.col("row_no")).alias("_best"))
-    chosen = best.select(name_col, F.pmod(-F.col("_best"), F.lit(1 << ROW_BITS)).alias("row_no")).join(entries, "row_no")
-    return formed.join(chosen, name_col, "left").select(
+    forms = entries.groupBy("_entry").agg(F.max("row_no").alias("row_no"))
+    formed = checkpointed(names.withColumn("_form", normal_form(F.col(name_col))))
+    asked = formed.select(name_col, "_form")
+
+    def ranked(met: DataFrame, rank: Column) -> DataFrame:
+        return met.select(name_col, (F.shiftleft(rank.cast("bigint"), ROW_BITS) - F.col("row_no")).alias("_rank"))
+
+    words = F.split("_form", " ")
+    beginnings = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " "))
+    begun = asked.withColumn("_entry", F.explode(beginnings)).join(forms, "_entry")
+    found = checkpointed(ranked(begun, -F.length("_entry")).union(ranked(near_entries(asked, forms, edits), F.col("distance"))))
+    far = (asked.join(found, name_col, "left_anti").withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+           .join(forms.withColumn("_block", F.pmod("row_no", F.lit(blocks)).cast("int")), "_block"))
+    best = (found.union(ranked(far, F.levenshtein("_form", "_entry"))).groupBy(name_col)
+            .agg(F.pmod(-F.min("_rank"), F.lit(1 << ROW_BITS)).alias("row_no")))
+    return formed.join(best.join(entries, "row_no"), name_col, "left").select(
         *names.columns, F.col("name_no").alias("suggested_no"), F.col("name_en").alias("suggested_en"),
         F.levenshtein("_form", "_entry").alias("distance"))
 

@@ -789,3 +789,80 @@ SELECT "Product_en", "Total_Revenue", "Seasonal_Revenue", "Offseason_Revenue", "
             ELSE 'Mixed' END AS "Seasonality_Class", "Removed_Revenue"
 FROM shares
 """
+
+# Of each batch only the files of the highest revision count.
+_COUNTED_FILES = """
+counted AS (
+    SELECT file_name FROM (SELECT *, max(revision) OVER (PARTITION BY batch) AS newest FROM export_files)
+    WHERE revision = newest
+)"""
+
+INCREMENTAL_SHARE_REPORT_SQL = _with(_PARSED, _CURRENT, _FACT, _DIMENSION, _calendar(), _COUNTED_FILES) + """
+SELECT "Product_en", "Product_cz", "Total_Revenue", "Seasonal_Revenue", "Offseason_Revenue",
+       CASE WHEN "Total_Revenue" = 0 THEN 0.0 ELSE CAST("Seasonal_Revenue" AS DOUBLE) / CAST("Total_Revenue" AS DOUBLE) END
+          AS "Seasonal_Share", lines
+FROM (SELECT f."Product_en", p."Product_cz", CAST(sum(f."Price") AS DECIMAL(28,2)) AS "Total_Revenue",
+             CAST(sum(CASE WHEN c."IsSeason" = 1 THEN f."Price" ELSE 0 END) AS DECIMAL(28,2)) AS "Seasonal_Revenue",
+             CAST(sum(CASE WHEN c."IsSeason" = 0 THEN f."Price" ELSE 0 END) AS DECIMAL(28,2)) AS "Offseason_Revenue", count(*) AS lines
+      FROM fact_lineage f JOIN counted ON f.export_file = counted.file_name
+      LEFT JOIN lookup_en p ON f."Product_en" = p."Product_en" JOIN calendar c ON f."Date" = c."Date"
+      WHERE c."PeriodType" = 'Normal' GROUP BY ALL)
+"""
+
+PRICE_VOLUME_CHANGE_SQL = _base_ctes() + """,
+yearly AS (
+    SELECT "Product_en", year("Date") AS y, sum("Price") AS revenue, CAST(sum("Amount_pcs") AS HUGEINT) AS pieces
+    FROM fact WHERE "Product_en" IS NOT NULL AND "Price" IS NOT NULL GROUP BY ALL
+),
+pairs AS (
+    SELECT p."Product_en", CAST(p.y AS INTEGER) AS year, coalesce(n.revenue, 0) AS revenue, coalesce(o.revenue, 0) AS prior_revenue,
+           coalesce(n.pieces, 0) AS pieces, coalesce(o.pieces, 0) AS prior_pieces
+    FROM (SELECT "Product_en", y FROM yearly UNION SELECT "Product_en", y + 1 FROM yearly) p
+    LEFT JOIN yearly n ON n."Product_en" = p."Product_en" AND n.y = p.y
+    LEFT JOIN yearly o ON o."Product_en" = p."Product_en" AND o.y = p.y - 1
+    WHERE p.y BETWEEN 2020 AND 2025 AND (n.y IS NOT NULL OR o.y BETWEEN 2019 AND 2024)
+),
+effects AS (
+    SELECT *, pieces > 0 AND prior_pieces > 0 AS sold, (pieces - prior_pieces) * CAST(prior_revenue * 100 AS HUGEINT) AS cents FROM pairs
+),
+volumes AS (
+    SELECT *, CAST(CASE WHEN sold THEN sign(cents) * ((2 * abs(cents) + prior_pieces) // (2 * prior_pieces)) ELSE 0 END AS DECIMAL(28,2)) / 100
+              AS volume
+    FROM effects
+)
+SELECT "Product_en", year, CAST(revenue AS DECIMAL(28,2)) AS revenue, CAST(prior_revenue AS DECIMAL(28,2)) AS prior_revenue,
+       CAST(volume AS DECIMAL(28,2)) AS volume_effect,
+       CAST(CASE WHEN sold THEN revenue - prior_revenue - CAST(volume AS DECIMAL(28,2)) ELSE 0 END AS DECIMAL(28,2)) AS price_effect,
+       CAST(CASE WHEN sold THEN 0 ELSE revenue - prior_revenue END AS DECIMAL(28,2)) AS range_effect
+FROM volumes
+"""
+
+REVENUE_RESTATEMENT_SQL = _base_ctes() + """,
+known AS (SELECT *, date_trunc('month', exported_at) AS month FROM export_files),
+states AS (
+    SELECT m AS sale_month, CAST(k AS INTEGER) AS months_after, m + to_months(CAST(k AS INTEGER)) AS at_month
+    FROM (SELECT unnest(generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS m), range(13) t(k)
+),
+counting AS (
+    SELECT s.at_month, f.file_name,
+           f.revision = max(f.revision) OVER (PARTITION BY s.at_month, f.batch) AS counts
+    FROM (SELECT DISTINCT at_month FROM states) s JOIN known f ON f.month <= s.at_month
+),
+sums AS (
+    SELECT export_file, date_trunc('month', CAST("Date" AS TIMESTAMP)) AS month, sum("Price") AS revenue FROM fact_lineage GROUP BY ALL
+),
+final AS (
+    SELECT month, sum(revenue) AS revenue FROM sums
+    WHERE export_file IN (SELECT file_name FROM (SELECT *, max(revision) OVER (PARTITION BY batch) AS newest FROM export_files) WHERE revision = newest)
+    GROUP BY month
+),
+totals AS (
+    SELECT s.sale_month, s.months_after, sum(x.revenue) AS revenue
+    FROM states s JOIN counting c ON c.at_month = s.at_month AND c.counts
+    JOIN sums x ON x.export_file = c.file_name AND x.month = s.sale_month GROUP BY ALL
+)
+SELECT CAST(s.sale_month AS DATE) AS sale_month, s.months_after, CAST(coalesce(t.revenue, 0) AS DECIMAL(28,2)) AS revenue,
+       CASE WHEN f.revenue <> 0 THEN CAST(coalesce(t.revenue, 0) AS DOUBLE) / CAST(f.revenue AS DOUBLE) END AS completeness
+FROM states s LEFT JOIN totals t USING (sale_month, months_after) LEFT JOIN final f ON f.month = s.sale_month
+WHERE s.at_month <= (SELECT max(month) FROM known)
+"""

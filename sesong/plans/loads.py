@@ -23,17 +23,25 @@ LINEAGE_FACT = ("export_file", "line_no", "Product_en", "Amount_pcs", "Price", "
 MERGED_FACT = ("export_file", "batch", "revision", "line_no", "Product_en", "Amount_pcs", "Price", "Date")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
-def _write_run(df: DataFrame, path: str, run: str) -> None:
+def write_run(df: DataFrame, path: str, run: str) -> None:
     df.withColumn("load_run", F.lit(run)).write.mode("append").partitionBy("load_run").parquet(path)
 
 
+def pending_files(files: DataFrame, progress: DataFrame | None, max_files: int | None = None) -> DataFrame:
+    """The files after the last one in ``progress`` by (exported_at, file_name), at most ``max_files`` of them."""
+    if progress is not None:
+        last = progress.select(F.max(F.struct("exported_at", "file_name"))).scalar()
+        files = files.where(F.struct("exported_at", "file_name") > last)
+    return files if max_files is None else files.orderBy("exported_at", "file_name").limit(max_files)
+
+
 def load_increment(spark: SparkSession, inputs: Inputs, target: str, max_files: int | None = None) -> int:
     """Load the export files not loaded before into ``target``, at most ``max_files`` of them.
 
@@ -41,19 +49,13 @@ def load_increment(spark: SparkSession, inputs: Inputs, target: str, max_files:
     recorded in ``target/_progress``.  Their fact rows go to ``target/fact``
     and their rejected lines to ``target/quarantine``.  Returns the number of
     files loaded (0 when none are left)."""
-    progress = _read_or_none(spark, f"{target}/_progress")
-    pending = inputs.files
-    if progress is not None:
-        last = progress.select(F.max(F.struct("exported_at", "file_name"))).scalar()
-        pending = pending.where(F.struct("exported_at", "file_name") > last)
-    if max_files is not None:
-        pending = pending.orderBy("exported_at", "file_name").limit(max_files)
+    pending = pending_files(inputs.files, read_or_none(spark, f"{target}/_progress"), max_files)
     n = pending.count()
     if n:
         run = uuid.uuid4().hex
         checked = with_parsed_fields(lines_of(inputs.lines, pending))
-        _write_run(fact_from_checked(checked, inputs.dictionary).select(*LINEAGE_FACT), f"{target}/fact", run)
-        _write_run(quarantine(checked), f"{target}/quarantine", run)
+        write_run(fact_from_checked(checked, inputs.dictionary).select(*LINEAGE_FACT), f"{target}/fact", run)
+        write_run(quarantine(checked), f"{target}/quarantine", run)
         pending.select("file_name", "exported_at", F.lit(run).alias("load_run")).write.mode("append").parquet(
             f"{target}/_progress")
     return n
@@ -89,7 +91,7 @@ def merge_revisions(spark: SparkSession, inputs: Inputs, files: DataFrame, targe
     is.  ``target/_state`` then points the batch to this run, which takes the
     rows of its earlier revisions, good and rejected, out of both tables."""
     incoming = current_revisions(files)
-    state = _read_or_none(spark, f"{target}/_state")
+    state = read_or_none(spark, f"{target}/_state")
     if state is not None:
         higher = state.select("batch", F.col("revision").alias("loaded"))
         incoming = incoming.join(higher, (incoming["batch"] == higher["batch"]) & (higher["loaded"] > incoming["revision"]),
@@ -98,8 +100,8 @@ def merge_revisions(spark: SparkSession, inputs: Inputs, files: DataFrame, targe
     checked = with_parsed_fields(lines_of(inputs.lines, incoming))
     tags = incoming.select(F.col("file_name").alias("export_file"), "batch", "revision")
     fact = fact_from_checked(checked, inputs.dictionary).join(tags, "export_file").select(*MERGED_FACT)
-    _write_run(fact, f"{target}/fact", run)
-    _write_run(quarantine(checked).join(tags, "export_file"), f"{target}/quarantine", run)
+    write_run(fact, f"{target}/fact", run)
+    write_run(quarantine(checked).join(tags, "export_file"), f"{target}/quarantine", run)
     incoming.select("batch", "revision", F.current_timestamp().alias("recorded_at"), F.lit(run).alias("load_run")) \
         .write.mode("append").parquet(f"{target}/_state")
 
@@ -118,7 +120,17 @@ def fact_revision_upsert(spark: SparkSession, data_dir: str, waves: int = 3,
     wave = sum((F.when(seconds > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
     for w in range(waves):
         merge_revisions(spark, inputs, inputs.files.where(wave == w), target)
-    return read_current(spark, target).select(*MERGED_FACT)
+    return spark.read.parquet(publish_current(spark, target)).select(*MERGED_FACT)
+
+
+def publish_current(spark: SparkSession, target: str) -> str:
+    """Write the fact without superseded rows to a new folder below ``target/published`` and return that folder.
+
+    Anyone can read it as it is, without the merge's state.  Folders published
+    earlier stay, so their readers are not disturbed."""
+    path = f"{target}/published/{uuid.uuid4().hex}"
+    read_current(spark, target).select(*MERGED_FACT).write.parquet(path)
+    return path
 
 
 def read_current(spark: SparkSession, target: str, table: str = "fact") -> DataFrame:

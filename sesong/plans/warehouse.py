@@ -20,7 +20,9 @@ from sesong.operators.ordering import first_rows, last_rows
 from sesong.operators.warehouse import FACT_COLUMNS, date_dimension, sales_base
 from sesong.plans.inputs import Inputs
 from sesong.session import remove_folder, run_folder
-from sesong.sources.sinks import read_csv, read_locale_fact, write_csv, write_locale_csv
+from sesong.sources.sinks import (
+    LOCALE_FACT_SCHEMA, locale_text, read_csv, read_locale_fact, write_csv, write_locale_csv, write_one_csv,
+)
 from sesong.sources.tables import register_view
 
 DIMENSION_SCHEMA = "Product_no string, Product_en string, Product_cz string"
@@ -86,7 +88,6 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locale_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact as locale CSV text and return the text read back."""
-    from sesong.sources.sinks import LOCALE_FACT_SCHEMA, locale_text
     path = f"{run_folder(spark, 'locale_csv_export')}/sales_fact"
     write_csv(locale_text(Inputs(spark, data_dir).fact()), path, sep=";")
     return read_csv(spark, path, LOCALE_FACT_SCHEMA, sep=";")
@@ -201,6 +202,24 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def release_csv(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the fact and both dimensions to ``out_dir`` as the three files that the database import reads.
+
+    Returns one row per file with its header, number of records and size."""
+    inputs = Inputs(spark, data_dir)
+    days = date_dimension(spark, inputs.calendar).drop("PeriodType")
+    return spark.createDataFrame([
+        write_one_csv(locale_text(inputs.fact()), out_dir, "Sales_Fact.csv", sep=";"),
+        write_one_csv(product_dimension(inputs.dictionary), out_dir, "Produktova_dimenze.csv"),
+        write_one_csv(days, out_dir, "Date_Dim.csv"),
+    ], "file_name string, header string, records bigint, bytes bigint")
+
+
+def warehouse_csv_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the warehouse as one CSV file per table into a fresh run folder; one row per file."""
+    return release_csv(spark, data_dir, run_folder(spark, "warehouse_csv_release"))
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole warehouse into a fresh run folder; one row per written table."""
     return refresh_warehouse(spark, data_dir, run_folder(spark, "warehouse_refresh"))

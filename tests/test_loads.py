@@ -6,7 +6,7 @@ import os
 import pytest
 
 from sesong.operators.cleaning import quarantine
-from sesong.plans import loads
+from sesong.plans import loads, running_share
 from sesong.plans.inputs import Inputs
 from tests.conftest import write_tables
 
@@ -61,7 +61,7 @@ def test_incremental_survives_a_stop_before_progress(spark, folder, scratch, mon
     target = f"{scratch}/t"
     inputs = Inputs(spark, folder)
     assert loads.load_increment(spark, inputs, target, 2) == 2
-    real = loads._write_run
+    real = loads.write_run
     calls = []
 
     def stop_after_writes(df, path, run):
@@ -70,10 +70,10 @@ def test_incremental_survives_a_stop_before_progress(spark, folder, scratch, mon
         if path.endswith("quarantine"):
             raise RuntimeError("stopped before recording progress")
 
-    monkeypatch.setattr(loads, "_write_run", stop_after_writes)
+    monkeypatch.setattr(loads, "write_run", stop_after_writes)
     with pytest.raises(RuntimeError):
         loads.load_increment(spark, inputs, target, 3)
-    monkeypatch.setattr(loads, "_write_run", real)
+    monkeypatch.setattr(loads, "write_run", real)
     while loads.load_increment(spark, inputs, target, 1) > 0:
         pass
     assert rows(loads.read_loaded(spark, target)) == rows(inputs.fact_lineage())
@@ -133,3 +133,25 @@ def test_revision_upsert_wave_count_does_not_matter(spark, folder, scratch):
     one = rows(loads.fact_revision_upsert(spark, folder, waves=1, target=f"{scratch}/a"))
     many = rows(loads.fact_revision_upsert(spark, folder, waves=4, target=f"{scratch}/b"))
     assert one == many
+
+
+def test_running_share_report(spark, folder, scratch, monkeypatch):
+    inputs, target = Inputs(spark, folder), f"{scratch}/r"
+    once = rows(running_share.incremental_share_report(spark, folder, runs=1, target=f"{scratch}/once"))
+    # Revision 2 of b3 has no lines, so coffee is left with b2 alone; ice cream counts as corrected.
+    assert [(r[0], str(r[2]), r[6]) for r in once] == [("Ice cream", "15.00", 1), ("Kaffe", "20.00", 1), ("Vaffel", "40.00", 1)]
+    assert running_share.update_share_report(spark, inputs, target, 3) == 3
+    assert [(r[0], str(r[2])) for r in rows(running_share.read_share_report(spark, target))] == [("Ice cream", "32.00"), ("Kaffe", "50.00")]
+    with monkeypatch.context() as patch:
+        patch.setattr("pyspark.sql.DataFrameWriter.parquet", _failing_progress(spark))
+        with pytest.raises(RuntimeError):
+            running_share.update_share_report(spark, inputs, target, 2)
+    while running_share.update_share_report(spark, inputs, target, 1):
+        pass
+    assert rows(running_share.read_share_report(spark, target)) == once
+
+
+def test_published_fact_is_current_without_the_merge_state(spark, folder, scratch):
+    merged = rows(loads.fact_revision_upsert(spark, folder, waves=2, target=f"{scratch}/p"))
+    (published,) = os.listdir(f"{scratch}/p/published")
+    assert rows(spark.read.parquet(f"{scratch}/p/published/{published}")) == merged

@@ -1,10 +1,14 @@
+import csv
+import io
+import os
+
 import datetime as dt
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
 from sesong.plans.warehouse import export_fact_by_year
-from sesong.sources.sinks import LOCALE_FACT_SCHEMA, locale_text, read_csv, read_locale_fact, write_locale_csv
+from sesong.sources.sinks import LOCALE_FACT_SCHEMA, locale_text, read_csv, read_locale_fact, write_locale_csv, write_one_csv
 
 FACT_SCHEMA = "Product_en string, Amount_pcs bigint, Price decimal(18,2), Date date"
 # Made-up fact rows: spaces around names, a separator and a quote in a name,
@@ -43,3 +47,17 @@ def test_by_year_rerun_replaces_only_its_years(spark, scratch):
     assert after.where(F.col("year") == 2023).select("Product_en").collect()[0][0] == "New"
     assert after.where(F.col("year") == 2023).count() == 1
     assert after.where(F.col("year") == 2019).count() == 1
+
+
+def test_one_csv_file_is_quoted_as_needed_and_replaced(spark, scratch):
+    # Made-up names with everything that needs care in a CSV file.
+    names = ["a", None, " b ", "c;d", 'e"f', "g\nh", "i\rj", "", "k,l"]
+    for rows in (names, names[:3]):
+        df = spark.createDataFrame([(n, i) for i, n in enumerate(rows)], "Name string, No int").repartition(4)
+        written = write_one_csv(df, scratch, "Names.csv", sep=";")
+        content = open(f"{scratch}/Names.csv", "rb").read().decode()
+        assert tuple(written) == ("Names.csv", "Name;No", len(rows), len(content.encode()))
+        assert content.startswith("Name;No\n") and content.endswith("\n") and os.listdir(scratch) == ["Names.csv"]
+        records = list(csv.reader(io.StringIO(content, newline=""), delimiter=";"))[1:]
+        assert sorted(records, key=lambda r: int(r[1])) == [[n or "", str(i)] for i, n in enumerate(rows)]
+        assert content.count('"') == (8 + 2 if rows == names else 0)

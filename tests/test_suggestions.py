@@ -1,8 +1,9 @@
 """Suggestions for names that the dictionary lacks, against a comparison of every pair."""
 
+import random
 import unicodedata
 
-from sesong.operators.lookup import closest_entries
+from sesong.operators.lookup import closest_entries, near_entries
 from sesong.plans.dictionary import dictionary_suggestions
 from tests.conftest import DICT_SCHEMA
 
@@ -48,3 +49,13 @@ def test_beginnings_ties_and_an_empty_dictionary(spark):
     assert got == {"Kake stor sommer": ("kake STOR ", None, 7), "Kaker": ("Kake", "Cake", 1), "Al": ("Øl", "Beer", 1),
                    " ": ("Øl", "Beer", 2)}
     assert [tuple(r)[1:] for r in closest_entries(names, dictionary.limit(0)).collect()] == [(None, None, None)] * 4
+
+
+def test_segment_index_finds_every_near_pair_and_few_others(spark):
+    rng = random.Random(1)
+    entries = {"".join(rng.choices("abcå", k=rng.randrange(1, 14))) for _ in range(150)}
+    names = {"".join(c for c in e if rng.random() > 0.1) + "".join(rng.choices("abcå", k=rng.randrange(3))) for e in entries} | {""}
+    frames = [spark.createDataFrame([(x,) for x in xs], f"{column} string") for xs, column in ((names, "_form"), (entries, "_entry"))]
+    for edits in (1, 3):
+        got = {tuple(row) for row in near_entries(*frames, edits).select("_form", "_entry", "distance").collect()}
+        assert got == {(n, e, distance(n, e)) for n in names for e in entries if distance(n, e) <= edits}
