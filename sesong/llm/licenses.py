@@ -8,7 +8,7 @@ Words are ordered by how many documents have them, rare ones first.  A passage
 with a match must then hold one of the first few words of the template (the
 prefix), must have enough words, and must have enough of them left after the
 first common one.  Few passages pass these filters, and only their windows are
-compared word by word.
+compared word by word, at last in the template's order.
 """
 
 from __future__ import annotations
@@ -49,6 +49,15 @@ TEMPLATES = {
     "associated documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "spdx license identifier agpl": "agpl",
+    "spdx license identifier apache 2 0": "apache-2.0",
+    "spdx license identifier bsd": "bsd",
+    "spdx license identifier gpl": "gpl",
+    "spdx license identifier lgpl": "lgpl",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier mpl 2 0": "mpl-2.0",
 }
 
 
@@ -85,12 +94,25 @@ def passages(words: Column, longest: int) -> Column:
     return F.transform(starts, lambda i: F.slice(words, i + 1, STRIDE + longest - 1))
 
 
+def words_in_order(words: Column, notice: Column) -> Column:
+    """How many of the ``notice``'s words stand in ``words`` in the notice's order (the longest common subsequence)."""
+    def step(best: Column, word: Column) -> Column:
+        # best[j] is the result for the notice's first j + 1 words and the words so far.
+        longer = F.transform(notice, lambda other, j: F.when(other == word, F.coalesce(F.get(best, j - 1), F.lit(0)) + 1)
+                             .otherwise(F.get(best, j)))
+        # The lambda's argument stands for the array, which is then computed once.
+        return F.flatten(F.transform(F.array(longer), lambda row: F.transform(
+            row, lambda _, j: F.array_max(F.slice(row, F.lit(1), j + 1)))))
+
+    return F.array_max(F.aggregate(words, F.transform(notice, lambda _: F.lit(0)), step))
+
+
 def matching_templates(docs: DataFrame, scanned: DataFrame, templates: dict[str, str], share: float) -> DataFrame:
     """``text_key``, ``labels`` and ``score`` of the documents with a window that matches a template.
 
     ``scanned`` has each document's ``text_key`` and ``common``, its words that
     occur in any template.  ``score`` is the largest share of a template's words
-    found in one window."""
+    found in one window in the template's order."""
     found = {row["word"]: row["n"] for row in
              scanned.select(F.explode("common").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
     rank = {word: i for i, word in enumerate(sorted({w for t in templates for w in t.split()},
@@ -103,10 +125,10 @@ def matching_templates(docs: DataFrame, scanned: DataFrame, templates: dict[str,
         longest = max(longest, length)
         possible = possible | (F.size(F.array_intersect("common", _strings(ordered))) >= need)
         for place, word in enumerate(ordered[:len(ordered) - need + 1]):
-            index.append((word, place, label, ordered, need, length))
+            index.append((word, place, label, ordered, template.split(), need, length))
             prefix.add(word)
     index = F.broadcast(docs.sparkSession.createDataFrame(  # a row for each word of the templates at most
-        index, "word string, place int, label string, template array<string>, need int, length int"))
+        index, "word string, place int, label string, template array<string>, notice array<string>, need int, length int"))
 
     vocabulary = _strings(sorted(rank, key=rank.get))
     likely = scanned.filter(possible).select(F.col("text_key").alias("_key"))
@@ -121,10 +143,13 @@ def matching_templates(docs: DataFrame, scanned: DataFrame, templates: dict[str,
     near = pairs.filter((F.size("words") >= F.col("need")) & (left >= F.col("need"))).filter(
         F.size(F.array_intersect("words", "template")) >= F.col("need"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("passage") - F.col("length") + 1, F.lit(1)))
-    overlaps = F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("passage", i, F.col("length")), "template")))
-    matches = near.select("text_key", "label", "template", "need", F.explode(F.array(F.array_max(overlaps))).alias("overlap"))
-    return matches.filter("overlap >= need").groupBy("text_key").agg(
-        F.collect_set("label").alias("labels"), F.max(F.col("overlap") / F.size("template")).alias("score"))
+    windows = F.transform(starts, lambda i: F.slice("passage", i, F.col("length")))
+    enough = F.filter(windows, lambda window: F.size(F.array_intersect(window, "template")) >= F.col("need"))
+    ordered = F.array_max(F.transform(enough, lambda window: words_in_order(window, F.col("notice"))))
+    matches = near.select("text_key", "label", "notice", F.explode(F.array(ordered)).alias("ordered")).withColumn(
+        "score", F.col("ordered") / F.size("notice"))
+    return matches.filter(F.col("score") >= share - 1e-9).groupBy("text_key").agg(
+        F.collect_set("label").alias("labels"), F.max("score").alias("score"))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", phrases: dict[str, str] = PHRASES,
