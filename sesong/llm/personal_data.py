@@ -2,10 +2,11 @@
 
 E-mail and IP addresses, card and phone numbers have formats to search for.
 Other identifiers (keys, tokens, account numbers) are found by bootstrapping.
-Texts name many values, as in ``token = "..."`` or ``account: ...``.  Each such
-mention links a pattern (the name and its delimiter) to an instance (the value).
-Known identifiers are the seeds; a pattern whose instances are mostly known is
-trusted, and its other instances become known in turn.
+Texts name many values, as in ``token = "..."``, ``account: ...`` or ``my account
+number is ...``.  Each such mention links a pattern (the name and what follows it)
+to an instance (the value).  Known identifiers are the seeds; a pattern whose
+instances are mostly known is trusted, and its other instances become known in
+turn.  A value counts as an identifier only where a trusted pattern names it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,17 @@ CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 VALUE = re.compile(r"[=:#]\s{0,2}[\"']?([A-Za-z0-9+][^\s\"',;<>|]{5,}+)")
 NAME = re.compile(r"([^\W\d_][\w-]{1,30})[\"']?\s{0,2}$")
+# In running text a verb links name and value; ordinary words are no values there.
+SAID = re.compile(r" (?:is|was) ([A-Za-z0-9+](?=\S{0,60}[0-9])[^\s\"',;<>|]{5,}+)")
 SEED_SECRET = re.compile(r"(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}")
+# Social security numbers and access key ids are known by their form alone.
+FORMED_SECRET = re.compile(r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|A[KS]IA[0-9A-Z]{16})(?![\w-])")
+#: Names whose values are secret from the start, if they hold a digit.
+SECRET_NAMES = frozenset(("password", "passwd", "passphrase", "pwd"))
+#: Names of checksums and versions, which look like keys but tell nobody's secrets.
+PUBLIC_NAMES = re.compile(r"(?:.*[_-])?(?:md5|sha-?[0-9]+|crc32|checksum|digest|hash|etag|commit|revision|rev|tree|parent|build|version|release|uuid|guid)(?:sum)?")
+
+DIGIT = re.compile("[0-9]")
 
 SPAN = "struct<kind: string, start: long, end: long>"
 MENTION = "struct<pattern: string, instance: string, kind: string, start: long, end: long>"
@@ -69,16 +80,19 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
 
 def find_mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """The named values of a text, with their kind where it is known from the start."""
-    mentions = []
-    for m in VALUE.finditer(text):
-        if name := NAME.search(text, max(0, m.start() - 36), m.start()):
+    mentions = [{"pattern": "", "instance": m[0], "kind": "secret", "start": m.start(), "end": m.end()} for m in FORMED_SECRET.finditer(text)]
+    for values in (VALUE, SAID):
+        for m in values.finditer(text):
+            name = NAME.search(text, max(0, m.start() - 36), m.start())
+            if not name or PUBLIC_NAMES.fullmatch(name[1].lower()):
+                continue
             value = m[1].rstrip(".)]}!?*&%$#:=")
             start, end = m.start(1), m.start(1) + len(value)
             kind = next((k for k, a, b in spans if a <= start and end <= b), None)
-            if kind is None and SEED_SECRET.fullmatch(value):
+            if kind is None and (SEED_SECRET.fullmatch(value) or name[1].lower() in SECRET_NAMES and DIGIT.search(value)):
                 kind = "secret"
-            mentions.append({"pattern": f"{name[1].lower()} {text[m.start()]}", "instance": value, "kind": kind,
-                             "start": start, "end": end})
+            link = "is" if values is SAID else text[m.start()]
+            mentions.append({"pattern": f"{name[1].lower()} {link}", "instance": value, "kind": kind, "start": start, "end": end})
     return mentions
 
 
@@ -108,7 +122,7 @@ def scan_documents(docs: DataFrame, text: str = "text", keep: list[str] | None =
 
 
 def learn_instances(mentions: DataFrame, trust: float = 0.8, support: int = 3) -> DataFrame:
-    """``instance`` and ``kind`` of the values that trusted patterns reveal.
+    """``pattern``, ``instance`` and ``kind`` of the values known from the start and of those that trusted patterns reveal.
 
     In each round a pattern's confidence is the share of its distinct instances
     that are known to be of one kind.  With a confidence of ``trust`` and at
@@ -118,6 +132,9 @@ def learn_instances(mentions: DataFrame, trust: float = 0.8, support: int = 3) -
     edges = checkpointed(mentions.groupBy("pattern", "instance").agg(F.min("kind").alias("seed")))
     known = checkpointed(edges.filter("seed is not null").groupBy("instance").agg(F.min("seed").alias("kind")))
     before, size = 0, known.count()
+    revealed = edges.filter("seed is not null").select("pattern", "instance", F.col("seed").alias("kind"))
+    if not size:
+        return revealed
     while size > before:
         linked = edges.join(known, "instance", "left").filter(F.col("kind").isNotNull() | F.col("instance").rlike("[0-9]"))
         totals = linked.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
@@ -130,7 +147,8 @@ def learn_instances(mentions: DataFrame, trust: float = 0.8, support: int = 3) -
                  .join(known, "instance", "left_anti"))
         known = checkpointed(known.union(found))
         before, size = size, known.count()
-    return known
+    trusted = edges.filter(F.col("seed").isNull() & F.col("instance").rlike("[0-9]")).join(patterns, "pattern")
+    return revealed.union(trusted.select("pattern", "instance", "kind"))
 
 
 def learned_spans(scanned: DataFrame) -> DataFrame:
@@ -141,7 +159,7 @@ def learned_spans(scanned: DataFrame) -> DataFrame:
     mentions = scanned.select("text_key", "spans", F.explode("mentions").alias("m")).select("text_key", "spans", "m.*")
     instances = learn_instances(mentions).withColumnRenamed("kind", "learned_kind")
     covered = F.exists("spans", lambda s: (s["start"] <= F.col("start")) & (F.col("end") <= s["end"]))
-    return (mentions.filter(~covered).join(instances, "instance")
+    return (mentions.filter(~covered).join(instances, ["pattern", "instance"])
             .groupBy("text_key").agg(F.collect_set(F.struct(F.col("learned_kind").alias("kind"), "start", "end"))
                                      .alias("learned")))
 
