@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sesong.llm import (
-    fingerprints, language_model, licenses, mixing, packing, personal_data, quality_model, quality_rules, resampling, simhash,
+    language_model, licenses, mixing, packing, personal_data, quality_model, quality_rules, resampling, simhash,
     token_counts, url_filter,
 )
 from sesong.llm.storage import checkpointed
@@ -20,28 +20,6 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return docs.withColumn("text", F.coalesce("text", F.lit("")))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and an edited version of it, and compare them.
-
-    The edited version ends with the beginning of the next document instead of
-    its own last third.  ``near_edited`` should stay well above ``near_next``,
-    the likeness to the unrelated next document."""
-    texts = _documents(spark, folder, "doc_id", "text")
-    docs = fingerprints.fingerprint_documents(texts)
-    docs = fingerprints.followed_by(docs, "doc_id", ["text", "fingerprint"], keys=texts)
-    n = F.char_length("text")
-    third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
-    docs = docs.select("doc_id", "fingerprint", "next_fingerprint", n.cast("long").alias("n_chars"),
-                       edited.alias("edited"))
-    docs = docs.withColumn("edited_sha256", F.sha2("edited", 256))
-    docs = fingerprints.fingerprint_documents(docs, "edited", "edited_fingerprint").drop("edited")
-    docs = fingerprints.compare_fingerprints(docs, "fingerprint", "edited_fingerprint", "near_edited")
-    docs = fingerprints.compare_fingerprints(docs, "fingerprint", "next_fingerprint", "near_next")
-    as_text = [F.lower(F.hex(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")]
-    return docs.select("doc_id", "n_chars", "edited_sha256", *as_text, "near_edited", "near_next")
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by the quality rules, with the counts that the verdict rests on."""
     docs = quality_rules.judge_documents(_documents(spark, folder, "doc_id", "text"), facts=True)
