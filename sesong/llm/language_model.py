@@ -1,11 +1,13 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and scored from memory-mapped arrays.
-
-Counting tasks add up the word pairs they see and send them on in buckets by
-the pair's first word, so one task of the next stage has most words' followers
-together; those of very frequent words are spread over all buckets.  It writes its pairs as arrays sorted by hash to the shared folder.
-A third stage does the same for the words.  Scoring tasks map these files and
-look up a slice of documents at a time; the machine's page cache holds what is
-in use, not the workers.
+"""An interpolated modified Kneser-Ney n-gram model, counted in Spark and scored from memory-mapped arrays.
+
+Counting tasks add up the n-grams they see and send them on in buckets by the
+word before the last.  All contexts of an n-gram end with that word and all its
+shorter forms contain it, so one task of the next stage counts every order of
+most n-grams; those of very frequent words are spread over all buckets, and a
+third stage completes what is known of their contexts, together with the counts
+of single words.  Both stages write arrays sorted by hash to the shared folder.
+Scoring tasks map these files and look up a slice of documents at a time; the
+machine's page cache holds what is in use, not the workers.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,44 +25,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sesong.llm.columns import with_computed
-from sesong.llm.storage import checkpointed, sample_texts
+from sesong.llm.storage import sample_texts
 from sesong.llm.text_arrays import Texts, pair_hash
 from sesong.session import checkpoint_root
 
 START, END = np.uint64(1), np.uint64(2)
-BUFFERED_PAIRS = 1_500_000
+BUFFERED_TOKENS = 1_500_000
+SCORED_BYTES = 4 << 20
 
 
-def token_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token its predecessor, itself and its document.
+def token_grams(texts: Texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For every token the ``order - 1`` tokens before it and itself, oldest first, and its document.
 
     Tokens are the hashes of the lower-cased words and an end after each
-    document's last; the first token's predecessor is the start."""
+    document's last; what would lie before the first is the start."""
     texts = texts.lowered()
     documents = texts.word_documents
-    ends = np.cumsum(texts.totals(documents)) + np.arange(len(texts))
+    sizes = texts.totals(documents) + 1
     tokens = np.full(len(documents) + len(texts), END)
     tokens[np.arange(len(documents)) + documents] = texts.word_hashes
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[np.concatenate(([0], ends[:-1] + 1))] = START
-    return before, tokens, np.repeat(np.arange(len(texts)), np.diff(np.concatenate(([-1], ends))))
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = [tokens]
+    for back in range(1, order):
+        earlier = np.full(len(tokens), START)
+        later = np.flatnonzero(place >= back)
+        earlier[later] = tokens[later - back]
+        grams.insert(0, earlier)
+    return grams, np.repeat(np.arange(len(texts)), sizes)
+
+
+def gram_hash(words: list[np.ndarray]) -> np.ndarray:
+    """A hash of each sequence of words, given as columns; that of a single word is its own."""
+    return reduce(lambda later, word: pair_hash(word, later), reversed(words))
 
 
 def bucket_of(words: np.ndarray, buckets: int) -> np.ndarray:
     return (((words >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
 
 
-def pair_bucket(before: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each pair: that of its first word, or of the pair itself if that word is ``frequent``."""
-    return bucket_of(np.where(np.isin(before, frequent), pairs, before), buckets)
+def gram_bucket(grams: list[np.ndarray], frequent: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each n-gram: that of the word before the last, or of the last two words if that one is ``frequent``."""
+    before = grams[-2]
+    return bucket_of(np.where(np.isin(before, frequent), gram_hash(grams[-2:]), before), buckets)
 
 
 def frequent_words(docs: DataFrame, buckets: int, text: str = "text", sample_rows: int = 1000) -> np.ndarray:
-    """The words that begin more pairs than a bucket's even share, by a sample of ``sample_rows`` texts.
+    """The words that precede more tokens than a bucket's even share, by a sample of ``sample_rows`` texts.
 
-    They only decide where pairs are counted, not what is counted."""
-    before, _, _ = token_pairs(Texts.of(pa.array(sample_texts(docs, text, sample_rows) or [""], pa.string())))
+    They only decide where n-grams are counted, not what is counted."""
+    (before, _), _ = token_grams(Texts.of(pa.array(sample_texts(docs, text, sample_rows) or [""], pa.string())), 2)
     words, counts = np.unique(before, return_counts=True)
     return words[counts * buckets > len(before)]
 
@@ -73,12 +87,19 @@ def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[order[first]], order[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in columns)
 
 
-def _packed(**columns: np.ndarray) -> dict:
-    return {name: column.tobytes() for name, column in columns.items()}
+def _narrow(array: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them."""
+    return array.astype(np.min_scalar_type(int(array.max(initial=0))))
+
 
+def _packed(array: np.ndarray) -> bytes:
+    array = _narrow(array)
+    return array.dtype.str.encode() + array.nbytes.to_bytes(8, "little") + pa.compress(array.tobytes(), "zstd", asbytes=True)
 
-def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(v for v in table.column(name).to_pylist() if v), kind)
+
+def _unpacked(value: bytes) -> np.ndarray:
+    size = int.from_bytes(value[3:11], "little")
+    return np.frombuffer(pa.decompress(value[11:], size, "zstd", asbytes=True), value[:3].decode())
 
 
 def _write(folder: str, name: str, array: np.ndarray) -> None:
@@ -113,26 +134,31 @@ def _read(folder: str, name: str) -> np.ndarray:
     return _mapped[folder, name]
 
 
-def _count_pairs(buckets: int, frequent: np.ndarray):
+def _count_grams(order: int, buckets: int, frequent: np.ndarray):
+    """Send the n-grams of some documents to their buckets, as places in a list of the words that occur there."""
+    schema = pa.schema([("bucket", pa.int64()), ("words", pa.binary()), ("places", pa.binary()), ("n", pa.binary())])
+
     def flush(parts):
-        before, tokens = (np.concatenate(x) for x in zip(*parts))
-        pairs, first, counts = _summed(pair_hash(before, tokens), np.ones(len(tokens), np.uint32))
-        place = pair_bucket(before[first], pairs, frequent, buckets)
-        order = np.lexsort((before[first], place))  # equal words side by side take less room
-        before, tokens, counts = before[first][order], tokens[first][order], counts[order].astype(np.uint32)
-        cuts = np.searchsorted(place[order], np.arange(buckets + 1))
-        rows = [{"bucket": i} | _packed(before=before[a:b], token=tokens[a:b], n=counts[a:b])
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return pa.RecordBatch.from_pylist(rows, pa.schema(
-            [("bucket", pa.int64()), ("before", pa.binary()), ("token", pa.binary()), ("n", pa.binary())]))
+        grams = [np.concatenate(column) for column in zip(*parts)]
+        _, first, counts = _summed(gram_hash(grams), np.ones(len(grams[0]), np.int64))
+        grams = [column[first] for column in grams]
+        bucket = gram_bucket(grams, frequent, buckets)
+        order = np.lexsort((*grams[:-1], bucket))  # equal contexts side by side take less room
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = []
+        for i in np.flatnonzero(np.diff(cuts)):
+            rows_of_bucket = order[cuts[i]:cuts[i + 1]]
+            words, places = np.unique(np.concatenate([column[rows_of_bucket] for column in grams]), return_inverse=True)
+            rows.append({"bucket": i, "words": _packed(words), "places": _packed(places), "n": _packed(counts[rows_of_bucket])})
+        return pa.RecordBatch.from_pylist(rows, schema)
 
     def run(batches):
         parts, size = [], 0
         for batch in batches:
             for texts in Texts.of(batch.column(0)).slices():
-                parts.append(token_pairs(texts)[:2])
+                parts.append(token_grams(texts, order)[0])
                 size += len(parts[-1][0])
-                if size >= BUFFERED_PAIRS:
+                if size >= BUFFERED_TOKENS:
                     yield flush(parts)
                     parts, size = [], 0
         if size:
@@ -141,57 +167,90 @@ def _count_pairs(buckets: int, frequent: np.ndarray):
     return run
 
 
-WORD_COLUMNS = ("count", "once", "twice", "more", "preceded")
-COUNTED = ("ones", "twos", "threes", "fours")
-TOTALS = (*COUNTED, "types", "tokens", "words", "documents")
+#: What is stored of a word or context: how often it occurs, how many words it follows, and of the
+#: n-grams that it begins the sum of their counts and how many are counted once, twice and more often.
+COUNT, PRECEDED, FOLLOWED = 0, 1, slice(2, 6)
+STORED = 6
 
 
-def _counts_of_counts(counts: np.ndarray) -> dict:
-    return dict(zip(COUNTED, np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()))
+def _counts_of_counts(counts: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
-def _dealt(buckets: int, words: np.ndarray, **columns: np.ndarray) -> list[dict]:
-    """A row for each bucket that some of the sorted ``words`` belong to, with their columns."""
-    cuts = np.searchsorted(bucket_of(words, buckets), np.arange(buckets + 1))
-    return [{"bucket": i} | _packed(word=words[a:b], **{name: column[a:b] for name, column in columns.items()})
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+def _followed(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct contexts, where each first stood, and the columns ``FOLLOWED`` of each."""
+    keys, first, *sums = _summed(contexts, counts, *(of.astype(np.int64) for of in (counts == 1, counts == 2, counts > 2)))
+    return keys, first, np.stack(sums, 1)
 
 
-def _store_pairs(folder: str, buckets: int):
-    """Write a bucket's pairs; pass on what each word's row needs to know of them."""
-    schema = pa.schema([("bucket", pa.int64()), ("word", pa.binary()), *((c, pa.binary()) for c in WORD_COLUMNS),
-                        *((c, pa.int64()) for c in COUNTED)])
+def _store_grams(folder: str, order: int, buckets: int, frequent: np.ndarray):
+    """Write a bucket's n-grams and contexts of every order; pass on what the rows of single words need to know of them.
+
+    The first row carries the counts of counts, from two words up."""
+    schema = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("stored", pa.binary()),
+                        ("counted", pa.list_(pa.int64()))])
 
     def run(key, table):
-        before, tokens = _joined(table, "before", np.uint64), _joined(table, "token", np.uint64)
-        pairs, first, counts = _summed(pair_hash(before, tokens), _joined(table, "n", np.uint32).astype(np.int64))
-        before, tokens = before[first], tokens[first]
-        _write(folder, f"pairs-{key[0].as_py()}", pairs)
-        _write(folder, f"pair-counts-{key[0].as_py()}", counts.astype(np.uint32))
-        contexts, _, *sums = _summed(before, counts, *((counts == n).astype(np.int64) for n in (1, 2)),
-                                     (counts > 2).astype(np.int64))
-        rows = _dealt(buckets, contexts, **dict(zip(WORD_COLUMNS, sums)))
-        rows[0] |= _counts_of_counts(counts)
-        followers, _, preceded = _summed(tokens, np.ones(len(tokens), np.int64))
-        rows += _dealt(buckets, followers, preceded=preceded)
+        bucket = key[0].as_py()
+        parts, counts = [], []
+        for row in table.select(["words", "places", "n"]).to_pylist():
+            parts.append(_unpacked(row["words"]).astype(np.uint64)[_unpacked(row["places"])].reshape(order, -1))
+            counts.append(_unpacked(row["n"]).astype(np.int64))
+        grams = list(np.concatenate(parts, 1))
+        hashes, first, counts = _summed(gram_hash(grams), np.concatenate(counts))
+        grams = [column[first] for column in grams]
+
+        passed, counted = [], []
+
+        def pass_on(keys, columns, values):
+            stored = np.zeros((len(keys), STORED), np.int64)
+            stored[:, columns] = values
+            passed.append((keys, stored))
+
+        words, _, seen = _summed(grams[-2], counts)
+        pass_on(words, COUNT, seen)
+        while (size := len(grams)) > 1:
+            _write(folder, f"grams-{size}-{bucket}", hashes)
+            _write(folder, f"grams-{size}-{bucket}-stored", _narrow(counts))
+            counted = _counts_of_counts(counts) + counted
+            contexts, first, followed = _followed(gram_hash(grams[:-1]), counts)
+            later = np.isin(grams[-2][first], frequent) | (size == 2)
+            pass_on(contexts[later], FOLLOWED, followed[later])
+            if size > 2:
+                _write(folder, f"contexts-{size}-{bucket}", contexts[~later])
+                _write(folder, f"contexts-{size}-{bucket}-stored", _narrow(followed[~later]))
+            grams = grams[1:]  # a shorter n-gram counts the different words before it
+            hashes, first, counts = _summed(gram_hash(grams), np.ones(len(grams[0]), np.int64))
+            grams = [column[first] for column in grams]
+        pass_on(hashes, PRECEDED, counts)
+
+        keys, stored = (np.concatenate(x) for x in zip(*passed))
+        keys, _, stored = _summed(keys, stored)
+        cuts = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
+        rows = [{"bucket": i, "keys": _packed(keys[cuts[i]:cuts[i + 1]]), "stored": _packed(stored[cuts[i]:cuts[i + 1]])}
+                for i in np.flatnonzero(np.diff(cuts))]
+        rows[0]["counted"] = counted
         return pa.Table.from_pylist(rows, schema)
 
     return run
 
 
-def _store_words(folder: str):
+def _store_words(folder: str, order: int):
+    """Write a bucket's words and the contexts that end with frequent words; return its part of the model's totals."""
     def run(key, table):
-        words, columns = [], {name: [] for name in WORD_COLUMNS}
-        for row in table.select(["word", *WORD_COLUMNS]).to_pylist():
-            words.append(np.frombuffer(row["word"], np.uint64))
-            for name in WORD_COLUMNS:
-                columns[name].append(np.frombuffer(row[name], np.int64) if row[name] else np.zeros(len(words[-1]), np.int64))
-        words, _, *sums = _summed(np.concatenate(words), *(np.concatenate(columns[name]) for name in WORD_COLUMNS))
-        _write(folder, f"words-{key[0].as_py()}", words)
-        _write(folder, f"word-counts-{key[0].as_py()}", np.stack(sums, 1))
-        stats = {"types": int(sums[4].sum()), "tokens": int(sums[0].sum()), "words": int((words != START).sum()),
-                 "documents": int(sums[0][words == START].sum())}
-        return pa.Table.from_pylist([_counts_of_counts(sums[4]) | stats], pa.schema([(c, pa.int64()) for c in TOTALS]))
+        keys, stored, counted = [], [], np.zeros(4 * (order - 1), np.int64)
+        for row in table.select(["keys", "stored", "counted"]).to_pylist():
+            keys.append(_unpacked(row["keys"]).astype(np.uint64))
+            stored.append(_unpacked(row["stored"]).astype(np.int64).reshape(-1, STORED))
+            counted += row["counted"] or 0
+        keys, _, stored = _summed(np.concatenate(keys), np.concatenate(stored))
+        _write(folder, f"words-{key[0].as_py()}", keys)
+        _write(folder, f"words-{key[0].as_py()}-stored", _narrow(stored))
+        seen, preceded = stored[:, COUNT], stored[:, PRECEDED]
+        totals = [seen.sum(), (preceded > 0).sum(), seen[keys == START].sum(), preceded.sum()]
+        return pa.table({"totals": [[*map(int, totals), *_counts_of_counts(preceded), *counted.tolist()]]},
+                        pa.schema([("totals", pa.list_(pa.int64()))]))
 
     return run
 
@@ -204,7 +263,7 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Where a model's arrays are, its totals, and the discounts for counts of 0, 1, 2 and more."""
+    """Where a model's arrays are, its totals, and for each order the discounts for counts of 0, 1, 2 and more."""
 
     folder: str
     buckets: int
@@ -212,37 +271,43 @@ class Model(NamedTuple):
     words: int
     documents: int
     types: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: np.ndarray
     reserve: float
     frequent: np.ndarray
 
+    @property
+    def order(self) -> int:
+        return len(self.discounts)
+
 
-def train(docs: DataFrame, text: str = "text") -> Model:
-    """Count the bigrams of all ``docs`` and store the model in the shared checkpoint folder.
+def train(docs: DataFrame, text: str = "text", order: int = 3, bucket_bytes: int = 16 << 20) -> Model:
+    """Count the n-grams of up to ``order`` (2 or more) words of all ``docs`` and store the model in the shared checkpoint folder.
 
-    Null texts count as empty: they consist of an end.  The number of files
-    follows the session's shuffle partitions."""
+    Null texts count as empty: they consist of an end.  A bucket, which one
+    worker holds in memory, gets the n-grams of about ``bucket_bytes`` of text,
+    or of less where that gives every core some."""
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = f"{checkpoint_root(spark)}/bigrams-{uuid.uuid4().hex}"
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // bucket_bytes)
+    folder = f"{checkpoint_root(spark)}/ngrams-{uuid.uuid4().hex}"
     frequent = frequent_words(docs, buckets, text)
-    counted = docs.select(text).mapInArrow(_count_pairs(buckets, frequent), "bucket long, before binary, token binary, n binary")
-    fields = ", ".join(["bucket long, word binary", *(f"{c} binary" for c in WORD_COLUMNS), *(f"{c} long" for c in COUNTED)])
-    stored = checkpointed(counted.groupBy("bucket").applyInArrow(_store_pairs(folder, buckets), fields))
-    pairs = stored.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in COUNTED)).first()
-    totals = (stored.select("bucket", "word", *WORD_COLUMNS).groupBy("bucket")
-              .applyInArrow(_store_words(folder), ", ".join(f"{c} long" for c in TOTALS))
-              .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTALS)).first())
-    less = discounts(*totals[:4])
-    kinds = np.array([totals["ones"], totals["twos"], totals["words"] - totals["ones"] - totals["twos"]])
-    reserve = float(less[1:] @ kinds / totals["types"]) if totals["types"] else 1.0
-    return Model(folder, buckets, totals["tokens"], totals["words"], totals["documents"], totals["types"],
-                 discounts(*pairs), less, reserve, frequent)
-
-
-def _lookup(model: Model, file: str, values: str, keys: np.ndarray, buckets: np.ndarray, width: int) -> np.ndarray:
-    """The stored values of ``keys``, a row of ``width`` each; zeros where a key isn't stored."""
+    grams = docs.select(text).mapInArrow(_count_grams(order, buckets, frequent),
+                                         "bucket long, words binary, places binary, n binary")
+    words = grams.groupBy("bucket").applyInArrow(_store_grams(folder, order, buckets, frequent),
+                                                 "bucket long, keys binary, stored binary, counted array<long>")
+    parts = words.groupBy("bucket").applyInArrow(_store_words(folder, order), "totals array<long>")
+    tokens, distinct, documents, types, *counted = parts.agg(
+        *(F.coalesce(F.sum(F.get("totals", F.lit(i))), F.lit(0)) for i in range(4 + 4 * order))).first()
+    less = np.array([discounts(*counted[i:i + 4]) for i in range(0, 4 * order, 4)])
+    kinds = np.array([counted[0], counted[1], distinct - counted[0] - counted[1]])
+    reserve = float(less[0, 1:] @ kinds / types) if types else 1.0
+    return Model(folder, buckets, tokens, distinct, documents, types, less, reserve, frequent)
+
+
+def _lookup(model: Model, file: str, keys: np.ndarray, buckets: np.ndarray, width: int) -> np.ndarray:
+    """What is stored of ``keys``, a row of ``width`` numbers each; zeros where a key isn't stored."""
     found = np.zeros((len(keys), width), np.int64)
     order = np.lexsort((keys, buckets))
     cuts = np.searchsorted(buckets[order], np.arange(model.buckets + 1))
@@ -252,31 +317,41 @@ def _lookup(model: Model, file: str, values: str, keys: np.ndarray, buckets: np.
             rows = order[cuts[i]:cuts[i + 1]]
             at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
             hit = stored[at] == keys[rows]
-            found[rows[hit]] = _read(model.folder, f"{values}-{i}").reshape(-1, width)[at[hit]]
+            found[rows[hit]] = _read(model.folder, f"{file}-{i}-stored").reshape(-1, width)[at[hit]]
     return found
 
 
-def _spread(counts: np.ndarray, less: np.ndarray) -> np.ndarray:
+def _lookup_contexts(model: Model, contexts: list[np.ndarray]) -> np.ndarray:
+    """The columns ``FOLLOWED`` of each context."""
+    keys, first, back = np.unique(gram_hash(contexts), return_index=True, return_inverse=True)
+    last = contexts[-1][first]
+    later = np.isin(last, model.frequent) | (len(contexts) == 1)
+    found = np.zeros((len(keys), 4), np.int64)
+    found[later] = _lookup(model, "words", keys[later], bucket_of(keys[later], model.buckets), STORED)[:, FOLLOWED]
+    found[~later] = _lookup(model, f"contexts-{len(contexts) + 1}", keys[~later], bucket_of(last[~later], model.buckets), 4)
+    return found[back]
+
+
+def _discounted(counts: np.ndarray, less: np.ndarray) -> np.ndarray:
     return np.maximum(counts - less[np.minimum(counts, 3)], 0)
 
 
 def token_scores(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token its probability after its predecessor, its count in training, and its document."""
-    before, tokens, documents = token_pairs(texts)
-    words, place = np.unique(np.concatenate((tokens, [START])), return_inverse=True)
-    known = _lookup(model, "words", "word-counts", words, bucket_of(words, model.buckets), len(WORD_COLUMNS))
-    place_before = np.concatenate((place[-1:], place[:-2]))
-    place_before[before == START] = place[-1]
-    pairs, first, back = np.unique(pair_hash(before, tokens), return_index=True, return_inverse=True)
-    place_of_pair = pair_bucket(before[first], pairs, model.frequent, model.buckets)
-    counts = _lookup(model, "pairs", "pair-counts", pairs, place_of_pair, 1)[back, 0]
-
-    seen = known[place_before, 0]
-    followers = known[:, 1:4] @ model.pair_discounts[1:]
-    single = _spread(known[:, 4], model.word_discounts) / max(model.types, 1) + model.reserve / (model.words + 1)
-    reserve = np.where(seen > 0, followers[place_before] / np.maximum(seen, 1), 1.0)
-    chance = _spread(counts, model.pair_discounts) / np.maximum(seen, 1) + reserve * single[place[:-1]]
-    return chance, np.where(tokens == END, model.documents, known[place[:-1], 0]), documents
+    """For every token its probability after the tokens before it, its count in training, and its document."""
+    grams, documents = token_grams(texts, model.order)
+    words, back = np.unique(grams[-1], return_inverse=True)
+    known = _lookup(model, "words", words, bucket_of(words, model.buckets), STORED)
+    single = _discounted(known[:, PRECEDED], model.discounts[0]) / max(model.types, 1) + model.reserve / (model.words + 1)
+    chance = single[back]
+    for size in range(2, model.order + 1):
+        part, less = grams[-size:], model.discounts[size - 1]
+        keys, first, place = np.unique(gram_hash(part), return_index=True, return_inverse=True)
+        buckets = gram_bucket([column[first] for column in part[-2:]], model.frequent, model.buckets)
+        counts = _lookup(model, f"grams-{size}", keys, buckets, 1)[place, 0]
+        followed = _lookup_contexts(model, part[:-1])
+        seen = np.maximum(followed[:, 0], 1)
+        chance = np.where(followed[:, 0] > 0, (_discounted(counts, less) + followed[:, 1:] @ less[1:] * chance) / seen, chance)
+    return chance, np.where(grams[-1] == END, model.documents, known[back, COUNT]), documents
 
 
 def score_documents(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -287,7 +362,7 @@ def score_documents(docs: DataFrame, model: Model, text: str = "text", keep: lis
     text counts as empty.  Words the model hasn't seen share a small reserve."""
     def compute(column):
         parts = [[np.zeros(0)] for _ in range(5)]
-        for texts in Texts.of(column).slices():
+        for texts in Texts.of(column).slices(SCORED_BYTES):
             chance, counts, documents = token_scores(model, texts)
             tokens = np.bincount(documents, minlength=len(texts))
             score = np.bincount(documents, np.log10(chance), len(texts))

@@ -100,7 +100,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The log probability of every document under a bigram model; a seventh of the documents is held out."""
+    """The log probability of every document under a trigram model; a seventh of the documents is held out."""
     docs = _documents(spark, folder, "doc_id", "text")
     model = language_model.train(docs.filter(_fold(7) != 2))
     return language_model.score_documents(docs, model, keep=["doc_id"]).select(
