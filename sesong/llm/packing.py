@@ -2,7 +2,8 @@
 
 This is the cutting-stock problem, solved by column generation.  Documents
 longer than a sequence are cut into whole sequences and a rest.  The pieces'
-lengths are counted in classes; a linear program finds how often to use which
+lengths are counted in classes of a few tokens; short pieces of equal length
+are tied into bundles that fill a class exactly.  A linear program finds how often to use which
 pattern of classes, and a knapsack recurrence prices new patterns until none
 improves the program.  The pattern counts are rounded down, and the few pieces
 left over are packed first-fit.  All of that works on a histogram of bounded
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import json
+import math
 import os
 from functools import partial
 
@@ -158,29 +160,55 @@ def plan_sequences(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
     return plan + [(pattern, 1) for pattern in bins]
 
 
+def _spreading_step(count: int) -> int:
+    """A step that visits ``count`` places once each and puts neighbours far apart."""
+    step = max(min(int(count * 0.618), 1 << 20), 1)
+    while math.gcd(step, count) > 1:
+        step += 1
+    return step
+
+
 def assign_sequences(pieces: DataFrame, capacity: int = 2048, width: int = WIDTH) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence of at most ``capacity`` tokens.
 
     ``pieces`` has ``doc_id``, ``start`` and ``length`` (1 to ``capacity``) and may
-    have more columns.  Lengths are planned in classes of ``width`` tokens, which
-    bounds both the plan and the padding it can cause.  Repeated rows are packed
-    as often as they occur; an empty table gives an empty one."""
+    have more columns.  Lengths are planned in units of ``width`` tokens, which
+    bounds the plan.  Pieces of up to 8 units are planned in bundles of equally
+    long ones, which take whole units, so that no padding comes from rounding up.
+    Repeated rows are packed as often as they occur, and apart from each other
+    where there are enough other pieces; an empty table gives an empty one."""
     parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    classed = pieces.withColumn("_class", F.ceil(F.col("length") / width)).withColumn(
-        "_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))
+    short = min(8 * width, capacity // width)
+    length = F.col("length")
+    classed = pieces.withColumn("_class", F.when(length <= short, -length).otherwise(F.ceil(length / width))).withColumn(
+        "_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))  # a short piece's class is its length, negated
     counts = classed.groupBy("_class", "_part").agg(F.count("*").alias("_rows"))
     histogram = sorted((row["_class"], row["n"]) for row in counts.groupBy("_class").agg(F.sum("_rows").alias("n")).collect())
-    plan = plan_sequences(np.array([c for c, _ in histogram], np.int64), np.array([n for _, n in histogram], np.int64),
-                          capacity // width)
 
-    # For each class, in order: the first rank that a pattern takes, how many a sequence takes, its first sequence.
-    slots: dict[int, list[tuple[int, int, int]]] = {size: [] for size, _ in histogram}
-    ranks = dict.fromkeys(slots, 0)
+    # Each class takes up stretches of items of a size in units: (first rank, number of items, size, first item).
+    demand: dict[int, int] = {}
+    items: dict[int, list[tuple[int, int, int, int]]] = {}
+    for kind, count in histogram:
+        together = width // math.gcd(kind, width)  # so many pieces of a short length take whole units
+        bundled = count // together * together if kind < 0 and count >= 8 * together else 0
+        single = -(kind // width) if kind < 0 else kind
+        items[kind] = []
+        for first, rows, per, size in ((0, bundled, together, -kind * together // width), (bundled, count - bundled, 1, single)):
+            if rows:
+                items[kind].append((first, rows // per, size, demand.get(size, 0)))
+                demand[size] = demand.get(size, 0) + rows // per
+    steps = {size: _spreading_step(count) for size, count in demand.items()}
+    sizes = sorted(demand)
+    plan = plan_sequences(np.array(sizes, np.int64), np.array([demand[size] for size in sizes], np.int64), capacity // width)
+
+    # For each size, in order: the first item that a pattern takes, how many a sequence takes, its first sequence.
+    slots: dict[int, list[tuple[int, int, int]]] = {size: [] for size in sizes}
+    placed_items = dict.fromkeys(slots, 0)
     sequences = 0
     for pattern, count in plan:
         for size, per in pattern.items():
-            slots[size].append((ranks[size], per, sequences))
-            ranks[size] += per * count
+            slots[size].append((placed_items[size], per, sequences))
+            placed_items[size] += per * count
         sequences += count
     tables = {size: np.array(rows, np.int64).T for size, rows in slots.items()}
 
@@ -188,11 +216,15 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048, width: int = WIDTH
     def sequence_of(classes: pd.Series, ranks: pd.Series) -> pd.Series:
         found = np.zeros(len(classes), np.int64)
         classes, ranks = classes.to_numpy(), ranks.to_numpy()
-        for size in np.unique(classes):
-            rows = classes == size
-            first, per, sequence = tables[size]
-            at = np.searchsorted(first, ranks[rows], "right") - 1
-            found[rows] = sequence[at] + (ranks[rows] - first[at]) // per[at]
+        for kind in np.unique(classes):
+            of_kind = np.flatnonzero(classes == kind)
+            stretch = np.searchsorted([first for first, *_ in items[kind]], ranks[of_kind], "right") - 1
+            for i, (first, number, size, first_item) in enumerate(items[kind]):
+                rows = of_kind[stretch == i]
+                item = (first_item + (ranks[rows] - first) % number) * steps[size] % demand[size]
+                starts, per, sequence = tables[size]
+                at = np.searchsorted(starts, item, "right") - 1
+                found[rows] = sequence[at] + (item - starts[at]) // per[at]
         return pd.Series(found)
 
     earlier = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
