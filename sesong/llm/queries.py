@@ -117,15 +117,15 @@ URL_RULES = {
     "com/de/": "block",
 }
 
-#: Words in host names that tell of gambling, adult and pharmacy spam.
-SPAM_WORDS = "bets|casino|poker|slots|porn|xxx|adult|pills|viagra|loans"
+#: Names of gambling, adult and pharmacy spam: whole parts of a host between dots and hyphens.
+SPAM_NAMES = "(^|-)(bets|casino|poker|slots|porn|xxx|adult|pills|viagra|loans)[0-9]*(-|$)"
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep every page, by the rules for its url or else by a list of spam domains."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     labels = F.split(url_filter.url_host(), r"\.")
-    spam = F.filter(F.sequence(F.lit(1), F.size(labels)), lambda i: F.get(labels, i - 1).rlike(SPAM_WORDS))
+    spam = F.filter(F.sequence(F.lit(1), F.size(labels)), lambda i: F.get(labels, i - 1).rlike(SPAM_NAMES))
     domains = pages.select(F.explode(F.transform(spam, lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
                            .alias("key")).distinct()
     return url_filter.judge_urls(pages, URL_RULES, domains).select("page_id", "host", "path", "rule", "verdict")
