@@ -5,7 +5,8 @@ word before the last.  All contexts of an n-gram end with that word and all its
 shorter forms contain it, so one task of the next stage counts every order of
 most n-grams; those of very frequent words are spread over all buckets, and a
 third stage completes what is known of their contexts, together with the counts
-of single words.  Both stages write arrays sorted by hash to the shared folder.
+of single words.  Both stages write arrays sorted by hash to the shared folder:
+single words by all 64 bits of it, longer n-grams by some 50 bits.
 Scoring tasks map these files and look up a slice of documents at a time; the
 machine's page cache holds what is in use, not the workers.
 """
@@ -30,7 +31,7 @@ from sesong.llm.text_arrays import Texts, pair_hash
 from sesong.session import checkpoint_root
 
 START, END = np.uint64(1), np.uint64(2)
-BUFFERED_TOKENS = 1_500_000
+BUFFERED_TOKENS = 3_000_000
 SCORED_BYTES = 4 << 20
 
 
@@ -93,13 +94,16 @@ def _narrow(array: np.ndarray) -> np.ndarray:
 
 
 def _packed(array: np.ndarray) -> bytes:
-    array = _narrow(array)
-    return array.dtype.str.encode() + array.nbytes.to_bytes(8, "little") + pa.compress(array.tobytes(), "zstd", asbytes=True)
+    """The numbers, compressed with their first bytes together, then their second bytes and so on."""
+    array = np.ascontiguousarray(_narrow(array)).ravel()
+    lanes = array.view(np.uint8).reshape(-1, array.itemsize).T
+    return array.dtype.str.encode() + array.nbytes.to_bytes(8, "little") + pa.compress(lanes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(value: bytes) -> np.ndarray:
-    size = int.from_bytes(value[3:11], "little")
-    return np.frombuffer(pa.decompress(value[11:], size, "zstd", asbytes=True), value[:3].decode())
+    kind, size = np.dtype(value[:3].decode()), int.from_bytes(value[3:11], "little")
+    lanes = np.frombuffer(pa.decompress(value[11:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(lanes.reshape(kind.itemsize, -1).T).view(kind).ravel()
 
 
 def _write(folder: str, name: str, array: np.ndarray) -> None:
@@ -134,6 +138,52 @@ def _read(folder: str, name: str) -> np.ndarray:
     return _mapped[folder, name]
 
 
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+KEYS_PER_CELL = 8
+
+
+def _cell_and_rest(keys: np.ndarray, bits: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each spread key, its first ``bits`` bits, and what is compared within the cell: all bits or the next 32."""
+    rest = keys if kind == np.uint64 else (keys >> np.uint64(32 - bits)).astype(np.uint32)
+    return (keys >> np.uint64(64 - bits)).astype(np.int64), rest
+
+
+def _write_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray, exact: bool = False) -> None:
+    """Save a row of ``values`` for each key; few rows differ, so each is saved once and the keys point to it.
+
+    Keys are sorted within cells.  Unless ``exact``, 32 bits of a key are kept
+    beside its cell: a strange key then passes for a stored one about once in
+    500 million times."""
+    keys = keys * SPREAD
+    order = np.argsort(keys)
+    bits = min(max(1, (len(keys) // KEYS_PER_CELL).bit_length()), 32)
+    cells, rest = _cell_and_rest(keys[order], bits, np.dtype(np.uint64 if exact else np.uint32))
+    _, first, row = np.unique(gram_hash(list(values.astype(np.uint64).T)), return_index=True, return_inverse=True)
+    _write(folder, f"{name}-cells", _narrow(np.searchsorted(cells, np.arange((1 << bits) + 1))))
+    _write(folder, f"{name}-rows", _narrow(row[order]))
+    _write(folder, f"{name}-values", _narrow(values[first]))
+    _write(folder, name, rest)
+
+
+def _read_rows(folder: str, name: str, keys: np.ndarray, width: int) -> np.ndarray:
+    """The row of ``width`` values of each key; zeros where a key isn't stored."""
+    found = np.zeros((len(keys), width), np.int64)
+    stored = _read(folder, name)
+    if not len(stored):
+        return found
+    starts = _read(folder, f"{name}-cells")
+    cell, rest = _cell_and_rest(keys * SPREAD, (len(starts) - 1).bit_length() - 1, stored.dtype)
+    at, end = starts[cell].astype(np.int64), starts[cell + 1].astype(np.int64)
+    last = end
+    while (at < end).any():  # halve what is left of all cells at once
+        middle = (at + end) // 2
+        before = (at < end) & (stored[np.minimum(middle, len(stored) - 1)] < rest)
+        at, end = np.where(before, middle + 1, at), np.where(before, end, np.minimum(middle, end))
+    hit = np.flatnonzero((at < last) & (stored[np.minimum(at, len(stored) - 1)] == rest))
+    found[hit] = _read(folder, f"{name}-values")[_read(folder, f"{name}-rows")[at[hit]]]
+    return found
+
+
 def _count_grams(order: int, buckets: int, frequent: np.ndarray):
     """Send the n-grams of some documents to their buckets, as places in a list of the words that occur there."""
     schema = pa.schema([("bucket", pa.int64()), ("words", pa.binary()), ("places", pa.binary()), ("n", pa.binary())])
@@ -143,13 +193,13 @@ def _count_grams(order: int, buckets: int, frequent: np.ndarray):
         _, first, counts = _summed(gram_hash(grams), np.ones(len(grams[0]), np.int64))
         grams = [column[first] for column in grams]
         bucket = gram_bucket(grams, frequent, buckets)
-        order = np.lexsort((*grams[:-1], bucket))  # equal contexts side by side take less room
+        order = np.lexsort((grams[-1], *grams[:-1], bucket))  # equal contexts side by side take less room
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         rows = []
         for i in np.flatnonzero(np.diff(cuts)):
             rows_of_bucket = order[cuts[i]:cuts[i + 1]]
             words, places = np.unique(np.concatenate([column[rows_of_bucket] for column in grams]), return_inverse=True)
-            rows.append({"bucket": i, "words": _packed(words), "places": _packed(places), "n": _packed(counts[rows_of_bucket])})
+            rows.append({"bucket": i, "words": _packed(np.diff(words, prepend=np.uint64(0))), "places": _packed(places), "n": _packed(counts[rows_of_bucket])})
         return pa.RecordBatch.from_pylist(rows, schema)
 
     def run(batches):
@@ -171,6 +221,9 @@ def _count_grams(order: int, buckets: int, frequent: np.ndarray):
 #: n-grams that it begins the sum of their counts and how many are counted once, twice and more often.
 COUNT, PRECEDED, FOLLOWED = 0, 1, slice(2, 6)
 STORED = 6
+#: The columns ``FOLLOWED`` of most contexts of two and more words: one n-gram, counted once.  They
+#: aren't stored, since the context itself is a stored n-gram, and something follows all that were seen.
+FOLLOWED_ONCE = np.array([1, 1, 0, 0])
 
 
 def _counts_of_counts(counts: np.ndarray) -> list[int]:
@@ -195,7 +248,8 @@ def _store_grams(folder: str, order: int, buckets: int, frequent: np.ndarray):
         bucket = key[0].as_py()
         parts, counts = [], []
         for row in table.select(["words", "places", "n"]).to_pylist():
-            parts.append(_unpacked(row["words"]).astype(np.uint64)[_unpacked(row["places"])].reshape(order, -1))
+            words = np.cumsum(_unpacked(row["words"]), dtype=np.uint64)
+            parts.append(words[_unpacked(row["places"])].reshape(order, -1))
             counts.append(_unpacked(row["n"]).astype(np.int64))
         grams = list(np.concatenate(parts, 1))
         hashes, first, counts = _summed(gram_hash(grams), np.concatenate(counts))
@@ -211,15 +265,14 @@ def _store_grams(folder: str, order: int, buckets: int, frequent: np.ndarray):
         words, _, seen = _summed(grams[-2], counts)
         pass_on(words, COUNT, seen)
         while (size := len(grams)) > 1:
-            _write(folder, f"grams-{size}-{bucket}", hashes)
-            _write(folder, f"grams-{size}-{bucket}-stored", _narrow(counts))
+            _write_table(folder, f"grams-{size}-{bucket}", hashes, counts[:, None])
             counted = _counts_of_counts(counts) + counted
             contexts, first, followed = _followed(gram_hash(grams[:-1]), counts)
             later = np.isin(grams[-2][first], frequent) | (size == 2)
             pass_on(contexts[later], FOLLOWED, followed[later])
             if size > 2:
-                _write(folder, f"contexts-{size}-{bucket}", contexts[~later])
-                _write(folder, f"contexts-{size}-{bucket}-stored", _narrow(followed[~later]))
+                kept = ~later & (followed != FOLLOWED_ONCE).any(1)
+                _write_table(folder, f"contexts-{size}-{bucket}", contexts[kept], followed[kept])
             grams = grams[1:]  # a shorter n-gram counts the different words before it
             hashes, first, counts = _summed(gram_hash(grams), np.ones(len(grams[0]), np.int64))
             grams = [column[first] for column in grams]
@@ -245,8 +298,8 @@ def _store_words(folder: str, order: int):
             stored.append(_unpacked(row["stored"]).astype(np.int64).reshape(-1, STORED))
             counted += row["counted"] or 0
         keys, _, stored = _summed(np.concatenate(keys), np.concatenate(stored))
-        _write(folder, f"words-{key[0].as_py()}", keys)
-        _write(folder, f"words-{key[0].as_py()}-stored", _narrow(stored))
+        kept = stored[:, [COUNT, PRECEDED]].any(1) | (stored[:, FOLLOWED] != FOLLOWED_ONCE).any(1)
+        _write_table(folder, f"words-{key[0].as_py()}", keys[kept], stored[kept], exact=True)
         seen, preceded = stored[:, COUNT], stored[:, PRECEDED]
         totals = [seen.sum(), (preceded > 0).sum(), seen[keys == START].sum(), preceded.sum()]
         return pa.table({"totals": [[*map(int, totals), *_counts_of_counts(preceded), *counted.tolist()]]},
@@ -290,7 +343,7 @@ def train(docs: DataFrame, text: str = "text", order: int = 3, bucket_bytes: int
         raise ValueError(f"order must be 2 or more, not {order}")
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // bucket_bytes)
+    buckets = max(2 * spark.sparkContext.defaultParallelism, 1 + size // bucket_bytes)
     folder = f"{checkpoint_root(spark)}/ngrams-{uuid.uuid4().hex}"
     frequent = frequent_words(docs, buckets, text)
     grams = docs.select(text).mapInArrow(_count_grams(order, buckets, frequent),
@@ -312,12 +365,8 @@ def _lookup(model: Model, file: str, keys: np.ndarray, buckets: np.ndarray, widt
     order = np.lexsort((keys, buckets))
     cuts = np.searchsorted(buckets[order], np.arange(model.buckets + 1))
     for i in np.flatnonzero(np.diff(cuts)):
-        stored = _read(model.folder, f"{file}-{i}")
-        if len(stored):
-            rows = order[cuts[i]:cuts[i + 1]]
-            at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
-            hit = stored[at] == keys[rows]
-            found[rows[hit]] = _read(model.folder, f"{file}-{i}-stored").reshape(-1, width)[at[hit]]
+        rows = order[cuts[i]:cuts[i + 1]]
+        found[rows] = _read_rows(model.folder, f"{file}-{i}", keys[rows], width)
     return found
 
 
@@ -349,6 +398,10 @@ def token_scores(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray, np
         buckets = gram_bucket([column[first] for column in part[-2:]], model.frequent, model.buckets)
         counts = _lookup(model, f"grams-{size}", keys, buckets, 1)[place, 0]
         followed = _lookup_contexts(model, part[:-1])
+        if size > 2:  # the context is the shorter n-gram that ends one token earlier, or only starts
+            known_context = np.where(part[-2] == START, model.documents, np.roll(shorter, 1)) > 0
+            followed[known_context & (followed[:, 0] == 0)] = FOLLOWED_ONCE
+        shorter = counts
         seen = np.maximum(followed[:, 0], 1)
         chance = np.where(followed[:, 0] > 0, (_discounted(counts, less) + followed[:, 1:] @ less[1:] * chance) / seen, chance)
     return chance, np.where(grams[-1] == END, model.documents, known[back, COUNT]), documents
