@@ -1,8 +1,12 @@
 """Reading raw export CSV files, each aligned by its own header."""
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
+import pytest
+from pyspark.testing import assertDataFrameEqual
+
 from sesong.operators.warehouse import sales_fact
 from sesong.plans.lines import compare_export_files
 from sesong.sources import export_csv
@@ -97,3 +101,25 @@ def test_files_are_compared_with_the_line_table(spark, scratch):
         ("Data_a.csv", 3, "2023", "5", "2", "Kaffe", None, "1,00", "different"),
         ("Data_a.csv", 4, "2023", "5", "3", "Te", "1", "2", "text_only"),
         ("Data_b.csv", 2, None, None, None, None, None, None, "table_only")]
+
+
+@pytest.mark.parametrize("piece_chars", [1, 40, 300])
+def test_large_files_are_read_in_pieces(spark, scratch, piece_chars):
+    # Made-up records: quoted line breaks, doubled and stray quotes, blank lines and short records.
+    rng = random.Random(piece_chars)
+    values = ["", "a", 'say ""x""', "two\nlines", "\r\n\n", ",", "x" * 50, "line\n\"\"\nline", "é"]
+    for name, end in (("a", "\n"), ("b", "\r\n")):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8", newline="") as out:
+            out.write(f"\ufeffkey,note,left out,more{end}")
+            for i in range(150):
+                out.write(rng.choice([f'{i},"{rng.choice(values)}",5" pipe,"{rng.choice(values)}"', f"{i},plain", "", f'{i},""']) + end)
+    columns = {"more": "more", "key": "key", "note": "note", "absent": "absent"}
+    whole = export_csv.read_records(spark, scratch, columns)
+    assert whole.count() > 200
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)  # so that each file is split
+    try:
+        pieces = export_csv.read_records(spark, scratch, columns, whole_file_bytes=100, piece_chars=piece_chars)
+        assert pieces.where("line_no > 1").count() == whole.count()
+        assertDataFrameEqual(pieces, whole)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
