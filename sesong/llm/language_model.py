@@ -80,8 +80,8 @@ def frequent_words(docs: DataFrame, buckets: int, text: str = "text", sample_row
 
 
 def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys in order, where each first stood, and the columns' sums per key."""
-    order = np.argsort(keys, kind="stable")
+    """The distinct keys in order, a place where each stood, and the columns' sums per key."""
+    order = np.argsort(keys)
     new = np.ones(len(keys), bool)
     new[1:] = keys[order[1:]] != keys[order[:-1]]
     first = np.flatnonzero(new)
@@ -193,7 +193,9 @@ def _count_grams(order: int, buckets: int, frequent: np.ndarray):
         _, first, counts = _summed(gram_hash(grams), np.ones(len(grams[0]), np.int64))
         grams = [column[first] for column in grams]
         bucket = gram_bucket(grams, frequent, buckets)
-        order = np.lexsort((grams[-1], *grams[:-1], bucket))  # equal contexts side by side take less room
+        half = np.uint64(32)  # equal contexts side by side take less room
+        order = np.argsort(grams[-2] >> half << half | grams[0] >> half)
+        order = order[np.argsort(_narrow(bucket)[order], kind="stable")]
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         rows = []
         for i in np.flatnonzero(np.diff(cuts)):
@@ -362,7 +364,7 @@ def train(docs: DataFrame, text: str = "text", order: int = 3, bucket_bytes: int
 def _lookup(model: Model, file: str, keys: np.ndarray, buckets: np.ndarray, width: int) -> np.ndarray:
     """What is stored of ``keys``, a row of ``width`` numbers each; zeros where a key isn't stored."""
     found = np.zeros((len(keys), width), np.int64)
-    order = np.lexsort((keys, buckets))
+    order = np.argsort(_narrow(buckets), kind="stable")
     cuts = np.searchsorted(buckets[order], np.arange(model.buckets + 1))
     for i in np.flatnonzero(np.diff(cuts)):
         rows = order[cuts[i]:cuts[i + 1]]
@@ -372,13 +374,12 @@ def _lookup(model: Model, file: str, keys: np.ndarray, buckets: np.ndarray, widt
 
 def _lookup_contexts(model: Model, contexts: list[np.ndarray]) -> np.ndarray:
     """The columns ``FOLLOWED`` of each context."""
-    keys, first, back = np.unique(gram_hash(contexts), return_index=True, return_inverse=True)
-    last = contexts[-1][first]
+    keys, last = gram_hash(contexts), contexts[-1]
     later = np.isin(last, model.frequent) | (len(contexts) == 1)
     found = np.zeros((len(keys), 4), np.int64)
     found[later] = _lookup(model, "words", keys[later], bucket_of(keys[later], model.buckets), STORED)[:, FOLLOWED]
     found[~later] = _lookup(model, f"contexts-{len(contexts) + 1}", keys[~later], bucket_of(last[~later], model.buckets), 4)
-    return found[back]
+    return found
 
 
 def _discounted(counts: np.ndarray, less: np.ndarray) -> np.ndarray:
@@ -394,9 +395,8 @@ def token_scores(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray, np
     chance = single[back]
     for size in range(2, model.order + 1):
         part, less = grams[-size:], model.discounts[size - 1]
-        keys, first, place = np.unique(gram_hash(part), return_index=True, return_inverse=True)
-        buckets = gram_bucket([column[first] for column in part[-2:]], model.frequent, model.buckets)
-        counts = _lookup(model, f"grams-{size}", keys, buckets, 1)[place, 0]
+        buckets = gram_bucket(part, model.frequent, model.buckets)
+        counts = _lookup(model, f"grams-{size}", gram_hash(part), buckets, 1)[:, 0]
         followed = _lookup_contexts(model, part[:-1])
         if size > 2:  # the context is the shorter n-gram that ends one token earlier, or only starts
             known_context = np.where(part[-2] == START, model.documents, np.roll(shorter, 1)) > 0
