@@ -373,9 +373,9 @@ def _lookup(model: Model, file: str, keys: np.ndarray, buckets: np.ndarray, widt
 
 
 def _lookup_contexts(model: Model, contexts: list[np.ndarray]) -> np.ndarray:
-    """The columns ``FOLLOWED`` of each context."""
+    """The columns ``FOLLOWED`` of each context of two or more words."""
     keys, last = gram_hash(contexts), contexts[-1]
-    later = np.isin(last, model.frequent) | (len(contexts) == 1)
+    later = np.isin(last, model.frequent)
     found = np.zeros((len(keys), 4), np.int64)
     found[later] = _lookup(model, "words", keys[later], bucket_of(keys[later], model.buckets), STORED)[:, FOLLOWED]
     found[~later] = _lookup(model, f"contexts-{len(contexts) + 1}", keys[~later], bucket_of(last[~later], model.buckets), 4)
@@ -389,16 +389,19 @@ def _discounted(counts: np.ndarray, less: np.ndarray) -> np.ndarray:
 def token_scores(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every token its probability after the tokens before it, its count in training, and its document."""
     grams, documents = token_grams(texts, model.order)
-    words, back = np.unique(grams[-1], return_inverse=True)
+    words, back = np.unique(np.append(grams[-1], START), return_inverse=True)
     known = _lookup(model, "words", words, bucket_of(words, model.buckets), STORED)
+    back, start = back[:-1], back[-1]
     single = _discounted(known[:, PRECEDED], model.discounts[0]) / max(model.types, 1) + model.reserve / (model.words + 1)
     chance = single[back]
     for size in range(2, model.order + 1):
         part, less = grams[-size:], model.discounts[size - 1]
         buckets = gram_bucket(part, model.frequent, model.buckets)
         counts = _lookup(model, f"grams-{size}", gram_hash(part), buckets, 1)[:, 0]
-        followed = _lookup_contexts(model, part[:-1])
-        if size > 2:  # the context is the shorter n-gram that ends one token earlier, or only starts
+        if size == 2:
+            followed = known[np.where(part[0] == START, start, np.roll(back, 1)), FOLLOWED]
+        else:  # the context is the shorter n-gram that ends one token earlier, or only starts
+            followed = _lookup_contexts(model, part[:-1])
             known_context = np.where(part[-2] == START, model.documents, np.roll(shorter, 1)) > 0
             followed[known_context & (followed[:, 0] == 0)] = FOLLOWED_ONCE
         shorter = counts
