@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sesong.operators import profiles as P
 from sesong.plans.inputs import Inputs
+from sesong.session import checkpointed
 
 
 def profile_shapes(profile: DataFrame, key: str = "Product_en") -> DataFrame:
@@ -31,7 +32,8 @@ def seasonality_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> Da
 
     Columns: Product_en, cluster, peak_month of the product, season_share
     (May to August share of its revenue) and the cluster's mean season share."""
-    profile = P.monthly_profile(Inputs(spark, data_dir).monthly_base())
+    # The clustering passes over the profiles many times, the lines are read once.
+    profile = checkpointed(P.monthly_profile(Inputs(spark, data_dir).monthly_base()))
     clustered = cluster_shapes(profile_shapes(profile), k)
     season = (F.col("s5") + F.col("s6") + F.col("s7") + F.col("s8")).alias("season_share")
     peaks = P.peak_month(profile).select("Product_en", "peak_month")

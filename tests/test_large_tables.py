@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sesong.plans import warehouse
+from sesong.plans import modeling, warehouse
 from tests.conftest import write_tables
 from tests.test_loads import DICT, FILES, LINES
 
@@ -39,3 +39,7 @@ def test_generated_methods_are_small_enough_to_compile(spark, folder, settings,
     text = plan(warehouse.pandemic_excluded_base(spark, folder), capsys, "codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text)]
     assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
+
+
+def test_clustering_reads_the_lines_once(spark, folder):
+    assert not modeling.seasonality_clustering(spark, folder, k=2).inputFiles()
