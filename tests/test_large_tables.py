@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from sesong.operators.lookup import translate
 from sesong.plans import modeling, warehouse
+from sesong.plans.inputs import Inputs
 from tests.conftest import write_tables
 from tests.test_loads import DICT, FILES, LINES
 
@@ -41,5 +43,11 @@ def test_generated_methods_are_small_enough_to_compile(spark, folder, settings,
     assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
 
 
+def test_translation_leaves_lines_in_place(spark, folder, settings, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(spark, folder)
+    assert "SortMergeJoin" not in plan(translate(inputs.checked(), inputs.dictionary), capsys)
+
+
 def test_clustering_reads_the_lines_once(spark, folder):
     assert not modeling.seasonality_clustering(spark, folder, k=2).inputFiles()
