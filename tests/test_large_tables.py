@@ -49,5 +49,10 @@ def test_translation_leaves_lines_in_place(spark, folder, settings, capsys):
     assert "SortMergeJoin" not in plan(translate(inputs.checked(), inputs.dictionary), capsys)
 
 
+def test_sales_base_leaves_lines_in_place(spark, folder, settings, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "SortMergeJoin" not in plan(Inputs(spark, folder).base(), capsys)
+
+
 def test_clustering_reads_the_lines_once(spark, folder):
     assert not modeling.seasonality_clustering(spark, folder, k=2).inputFiles()
