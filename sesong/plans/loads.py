@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sesong.operators.cleaning import lines_of, quarantine, with_parsed_fields
-from sesong.operators.warehouse import fact_from_checked
+from sesong.operators.cleaning import lines_of, with_parsed_fields
 from sesong.plans.inputs import Inputs
-from sesong.session import run_folder
+from sesong.plans.warehouse import QUARANTINE_COLUMNS, stage_checked_lines
+from sesong.session import beside_lines, remove_folder, run_folder
 
 LINEAGE_FACT = ("export_file", "line_no", "Product_en", "Amount_pcs", "Price", "Date")
 MERGED_FACT = ("export_file", "batch", "revision", "line_no", "Product_en", "Amount_pcs", "Price", "Date")
@@ -34,6 +34,19 @@ def write_run(df: DataFrame, path: str, run: str) -> None:
     df.withColumn("load_run", F.lit(run)).write.mode("append").partitionBy("load_run").parquet(path)
 
 
+def write_lines(checked: DataFrame, dictionary: DataFrame, target: str, run: str, tags: DataFrame | None = None) -> None:
+    """Write checked lines to the ``fact`` and the ``quarantine`` of ``target``, parsing each line once.
+
+    ``tags`` adds columns by export file."""
+    spark = checked.sparkSession
+    folder = run_folder(spark, "staged_lines")
+    staged = stage_checked_lines(checked, dictionary, folder)
+    for table, outcome, columns in (("fact", "loaded", LINEAGE_FACT), ("quarantine", "rejected", QUARANTINE_COLUMNS)):
+        rows = staged.where(F.col("outcome") == outcome).select(*columns)
+        write_run(rows if tags is None else rows.join(tags, "export_file"), f"{target}/{table}", run)
+    remove_folder(spark, folder)
+
+
 def pending_files(files: DataFrame, progress: DataFrame | None, max_files: int | None = None) -> DataFrame:
     """The files after the last one in ``progress`` by (exported_at, file_name), at most ``max_files`` of them."""
     if progress is not None:
@@ -49,13 +62,13 @@ def load_increment(spark: SparkSession, inputs: Inputs, target: str, max_files:
     recorded in ``target/_progress``.  Their fact rows go to ``target/fact``
     and their rejected lines to ``target/quarantine``.  Returns the number of
     files loaded (0 when none are left)."""
-    pending = pending_files(inputs.files, read_or_none(spark, f"{target}/_progress"), max_files)
+    progress = read_or_none(spark, f"{target}/_progress")
+    pending = pending_files(inputs.files, progress, max_files)
     n = pending.count()
     if n:
         run = uuid.uuid4().hex
         checked = with_parsed_fields(lines_of(inputs.lines, pending))
-        write_run(fact_from_checked(checked, inputs.dictionary).select(*LINEAGE_FACT), f"{target}/fact", run)
-        write_run(quarantine(checked), f"{target}/quarantine", run)
+        write_lines(checked, inputs.dictionary, target, run)
         pending.select("file_name", "exported_at", F.lit(run).alias("load_run")).write.mode("append").parquet(
             f"{target}/_progress")
     return n
@@ -98,10 +111,8 @@ def merge_revisions(spark: SparkSession, inputs: Inputs, files: DataFrame, targe
                                  "left_anti")
     run = uuid.uuid4().hex
     checked = with_parsed_fields(lines_of(inputs.lines, incoming))
-    tags = incoming.select(F.col("file_name").alias("export_file"), "batch", "revision")
-    fact = fact_from_checked(checked, inputs.dictionary).join(tags, "export_file").select(*MERGED_FACT)
-    write_run(fact, f"{target}/fact", run)
-    write_run(quarantine(checked).join(tags, "export_file"), f"{target}/quarantine", run)
+    tags = beside_lines(incoming.select(F.col("file_name").alias("export_file"), "batch", "revision"), files)
+    write_lines(checked, inputs.dictionary, target, run, tags)
     incoming.select("batch", "revision", F.current_timestamp().alias("recorded_at"), F.lit(run).alias("load_run")) \
         .write.mode("append").parquet(f"{target}/_state")
 
@@ -134,6 +145,12 @@ def publish_current(spark: SparkSession, target: str) -> str:
 
 
 def read_current(spark: SparkSession, target: str, table: str = "fact") -> DataFrame:
-    """The rows of ``fact`` or ``quarantine`` that belong to each batch's current revision."""
-    state = current_revisions(spark.read.parquet(f"{target}/_state")).select("batch", "load_run")
-    return spark.read.parquet(f"{target}/{table}").join(state, ["batch", "load_run"], "left_semi").drop("load_run")
+    """The rows of ``fact`` or ``quarantine`` that belong to each batch's current revision.
+
+    Few batches are exported again, so the rows of recorded runs are compared
+    with the superseded revisions, not with all current ones."""
+    state, key = spark.read.parquet(f"{target}/_state"), ["batch", "load_run"]
+    superseded = state.select(*key).join(current_revisions(state).select(*key), key, "left_anti")
+    rows = spark.read.parquet(f"{target}/{table}").where(F.col("batch").isNotNull())
+    return (rows.join(F.broadcast(state.select("load_run").distinct()), "load_run", "left_semi")
+            .join(beside_lines(superseded), key, "left_anti").drop("load_run"))

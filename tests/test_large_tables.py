@@ -5,7 +5,7 @@ import re
 import pytest
 
 from sesong.operators.lookup import translate
-from sesong.plans import modeling, warehouse
+from sesong.plans import loads, modeling, warehouse
 from sesong.plans.inputs import Inputs
 from tests.conftest import write_tables
 from tests.test_loads import DICT, FILES, LINES
@@ -56,3 +56,12 @@ def test_sales_base_leaves_lines_in_place(spark, folder, settings, capsys):
 
 def test_clustering_reads_the_lines_once(spark, folder):
     assert not modeling.seasonality_clustering(spark, folder, k=2).inputFiles()
+
+
+def test_current_revisions_are_read_in_place(spark, folder, scratch, settings, capsys):
+    loads.fact_revision_upsert(spark, folder, target=f"{scratch}/u")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = plan(loads.read_current(spark, f"{scratch}/u"), capsys)
+    # Only the small tables of revisions are sorted and joined, never the fact.
+    fact = text.index("/fact")
+    assert "SortMergeJoin" not in text[:fact]
