@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sesong.operators.cleaning import lines_of, with_parsed_fields
+from sesong.operators.cleaning import lines_of, listed_lines, with_parsed_fields
 from sesong.plans.inputs import Inputs
 from sesong.plans.warehouse import QUARANTINE_COLUMNS, stage_checked_lines
 from sesong.session import beside_lines, remove_folder, run_folder
@@ -67,7 +67,9 @@ def load_increment(spark: SparkSession, inputs: Inputs, target: str, max_files:
     n = pending.count()
     if n:
         run = uuid.uuid4().hex
-        checked = with_parsed_fields(lines_of(inputs.lines, pending))
+        # A first load of everything leaves out the few unlisted files instead of looking up every line's file.
+        lines_in = listed_lines if progress is None and max_files is None else lines_of
+        checked = with_parsed_fields(lines_in(inputs.lines, pending))
         write_lines(checked, inputs.dictionary, target, run)
         pending.select("file_name", "exported_at", F.lit(run).alias("load_run")).write.mode("append").parquet(
             f"{target}/_progress")

@@ -8,7 +8,7 @@ from sesong.operators.lookup import translate
 from sesong.plans import loads, modeling, warehouse
 from sesong.plans.inputs import Inputs
 from tests.conftest import write_tables
-from tests.test_loads import DICT, FILES, LINES
+from tests.test_loads import DICT, FILES, LINES, rows
 
 
 @pytest.fixture()
@@ -58,6 +58,11 @@ def test_clustering_reads_the_lines_once(spark, folder):
     assert not modeling.seasonality_clustering(spark, folder, k=2).inputFiles()
 
 
+def test_first_load_does_not_look_up_every_file(spark, folder, scratch, monkeypatch):
+    monkeypatch.setattr(loads, "lines_of", None)
+    assert rows(loads.incremental_fact_load(spark, folder, target=f"{scratch}/t")) == rows(Inputs(spark, folder).fact_lineage())
+
+
 def test_current_revisions_are_read_in_place(spark, folder, scratch, settings, capsys):
     loads.fact_revision_upsert(spark, folder, target=f"{scratch}/u")
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
